@@ -41,6 +41,16 @@ def tokenize(clean: Column, min_length: int = MIN_TOKEN_LENGTH) -> Column:
     return F.filter(F.split(clean, " ", -1), lambda w: F.length(w) >= min_length)
 
 
+def if_pairable(tokens: Column) -> Column:
+    """``tokens`` when the line has two or more, else NULL.
+
+    Generators over NULL emit nothing, so this replaces a row filter: a filter
+    on the token count would be pushed below the projection and evaluate the
+    cleaning expressions twice per line.
+    """
+    return F.when(F.size(tokens) >= 2, tokens)
+
+
 def adjacent_pair_structs(tokens: Column) -> Column:
     """Array of struct(word_a, word_b) for each token and its successor."""
     n = F.size(tokens)

@@ -27,8 +27,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.text import (adjacent_pair_structs, clean_line, pair_and_tail_structs,
-                                   split_lines, tokenize)
+from quarry.functions.text import (adjacent_pair_structs, clean_line, if_pairable,
+                                   pair_and_tail_structs, split_lines, tokenize)
+from quarry.session import work_dir
 
 DEFAULT_CANDIDATES = 1000
 DEFAULT_K = 100
@@ -67,16 +68,17 @@ def pairable_lines(tokenized: DataFrame) -> DataFrame:
 
 def word_occurrences(docs: DataFrame) -> DataFrame:
     """doc_id, line_no, position, word for every token of every pairable line."""
-    t = pairable_lines(tokenized_lines(docs))
-    return t.select("doc_id", "line_no", F.posexplode("tokens").alias("_pos", "word")) \
+    t = tokenized_lines(docs)
+    return t.select("doc_id", "line_no",
+                    F.posexplode(if_pairable(F.col("tokens"))).alias("_pos", "word")) \
         .select("doc_id", "line_no", (F.col("_pos") + 1).cast("int").alias("position"), "word")
 
 
 def adjacent_pairs(docs: DataFrame) -> DataFrame:
     """doc_id, line_no, position, word_a, word_b for every adjacent pair."""
-    t = pairable_lines(tokenized_lines(docs))
-    return (t.select("doc_id", "line_no",
-                     F.posexplode(adjacent_pair_structs(F.col("tokens"))).alias("_pos", "_p"))
+    t = tokenized_lines(docs)
+    pairs = adjacent_pair_structs(if_pairable(F.col("tokens")))
+    return (t.select("doc_id", "line_no", F.posexplode(pairs).alias("_pos", "_p"))
             .select("doc_id", "line_no", (F.col("_pos") + 1).cast("int").alias("position"),
                     "_p.word_a", "_p.word_b"))
 
@@ -87,11 +89,25 @@ def adjacent_pairs(docs: DataFrame) -> DataFrame:
 
 def pair_tail_counts(docs: DataFrame) -> DataFrame:
     """word_a, word_b, n: adjacent pair counts plus (last token, NULL) line-end counts."""
-    t = pairable_lines(line_tokens(docs))
-    return (t.select(F.inline(pair_and_tail_structs(F.col("tokens"))))
+    t = line_tokens(docs)
+    return (t.select(F.inline(pair_and_tail_structs(if_pairable(F.col("tokens")))))
             .groupBy("word_a", "word_b").agg(F.count(F.lit(1)).alias("n")))
 
 
+def shared_pair_tail_counts(docs: DataFrame) -> DataFrame:
+    """``pair_tail_counts`` written once to the session's checkpoint folder.
+
+    Queries that read the aggregated pair table more than once (candidates,
+    word totals, distinct counts) would otherwise re-scan and re-tokenize the
+    whole corpus per reader, because Catalyst pushes each reader's filters and
+    semi-joins below the aggregate and the branches stop sharing an exchange.
+    The checkpoint is the distinct-pair table, far smaller than the text, and
+    it also cuts the lineage so a lost executor does not re-tokenize.
+    """
+    work_dir(docs.sparkSession)
+    return pair_tail_counts(docs).checkpoint(eager=True)
+
+
 def pair_counts_from(ptc: DataFrame) -> DataFrame:
     return ptc.where(F.col("word_b").isNotNull()).select(
         "word_a", "word_b", F.col("n").alias("pair_count"))
@@ -125,7 +141,7 @@ def scored_word_pairs(docs: DataFrame) -> DataFrame:
     execution splits a skewed word_a partition or broadcasts the word table
     when its runtime size is small.
     """
-    ptc = pair_tail_counts(docs)
+    ptc = shared_pair_tail_counts(docs)
     words = word_counts_from(ptc).withColumnRenamed("word", "word_a")
     return (pair_counts_from(ptc).join(words, "word_a")
             .select("word_a", "word_b", "pair_count", "word_count",
@@ -154,7 +170,7 @@ def top_word_pairs(docs: DataFrame, candidates: int = DEFAULT_CANDIDATES,
     aggregated pair table is semi-joined with the (bounded) candidate word set
     before it is grouped by word.
     """
-    ptc = pair_tail_counts(docs)
+    ptc = shared_pair_tail_counts(docs)
     cands = (pair_counts_from(ptc)
              .orderBy(F.col("pair_count").desc(), F.col("word_a"), F.col("word_b"))
              .limit(candidates))
@@ -203,7 +219,7 @@ def corpus_token_totals(docs: DataFrame) -> DataFrame:
     """
     doc_part = docs.agg(F.count(F.lit(1)).alias("n_docs"),
                         F.count_if(F.col("text").isNull()).alias("n_null_text"))
-    lines = line_tokens(docs).withColumn("_n", F.size("tokens"))
+    lines = line_tokens(docs).select(F.size("tokens").alias("_n"))
     pairable = F.col("_n") >= 2
     line_part = lines.agg(
         F.count(F.lit(1)).alias("n_lines"),
@@ -232,15 +248,15 @@ def approx_distinct_words(docs: DataFrame, rsd: float = 0.01) -> DataFrame:
     ``approx_count_distinct`` merges fixed-size sketches from every partition,
     so memory does not grow with the vocabulary.
     """
-    words = pairable_lines(line_tokens(docs)).select(F.explode("tokens").alias("word"))
+    words = line_tokens(docs).select(F.explode(if_pairable(F.col("tokens"))).alias("word"))
     return words.agg(F.approx_count_distinct("word", rsd).cast("double")
                      .alias("est_distinct_words"))
 
 
 def approx_distinct_pairs(docs: DataFrame, rsd: float = 0.01) -> DataFrame:
     """est_distinct_pairs: HyperLogLog++ estimate of distinct ordered adjacent pairs."""
-    pairs = (pairable_lines(line_tokens(docs))
-             .select(F.inline(adjacent_pair_structs(F.col("tokens")))))
+    pairs = line_tokens(docs).select(
+        F.inline(adjacent_pair_structs(if_pairable(F.col("tokens")))))
     # The pair key joins the two words with a separator that cleaning removes.
     key = F.concat_ws("\t", F.col("word_a"), F.col("word_b"))
     return pairs.agg(F.approx_count_distinct(key, rsd).cast("double")
