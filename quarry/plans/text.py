@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.operators import cooccurrence as cooc
 from quarry.operators import word_pairs as ops
 from quarry.sources.tables import read_corpus
 
@@ -62,3 +63,15 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.approx_distinct_pairs(read_corpus(spark, tables_dir))
+
+
+def word_document_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cooc.word_document_counts(read_corpus(spark, tables_dir))
+
+
+def document_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cooc.document_pair_counts(read_corpus(spark, tables_dir))
+
+
+def top_document_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cooc.top_document_pairs(read_corpus(spark, tables_dir))
