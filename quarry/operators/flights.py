@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.ranking import HIGHEST, cumulative_totals, extremes, most_common, year_span
+from quarry.session import work_dir
 
 DEFAULT_THRESHOLD = 5
 DEFAULT_K = 3
@@ -356,7 +357,11 @@ GROUP BY year, cancellation_code
 # The three answers in one pass
 # --------------------------------------------------------------------------
 
-def flight_measures(flights: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+ROWS = "rows"
+
+
+def flight_measures(flights: DataFrame, threshold: int = DEFAULT_THRESHOLD,
+                    with_row_marker: bool = False) -> DataFrame:
     """year, section, name, n, d, minutes: every flight's contribution to the report.
 
     One generator over one scan emits up to four records per flight: its
@@ -371,7 +376,9 @@ def flight_measures(flights: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> D
                         n.alias("n"), d.alias("d"), minutes.alias("minutes"))
 
     taxi = has_taxi_data()
+    marker = [rec(ROWS, F.lit(""), one, zero, zero)] if with_row_marker else []
     records = F.array(
+        *marker,
         F.when(F.col("arr_delay").isNotNull(),
                rec(ON_TIME, F.col("unique_carrier"), one,
                    (F.col("arr_delay") > F.lit(threshold)).cast("long"), zero)),
@@ -433,13 +440,20 @@ def progressive_flight_report(flights: DataFrame, threshold: int = DEFAULT_THRES
                               k: int = DEFAULT_K) -> DataFrame:
     """through_year + flight_report columns, for every cumulative range of years.
 
-    Yearly partial sums per (section, name), a per-key running total over a
-    key-by-year grid that carries stopped keys forward, then a per-year top-k.
-    Each snapshot equals flight_report over the rows with year <= through_year.
+    One pass over the flights builds yearly partial sums per (section, name),
+    plus a per-year row marker so years that contribute no measure still
+    bound the range. That small table is checkpointed, the year range is read
+    from it, and a per-key running total over a key-by-year grid (carrying
+    stopped keys forward) feeds a per-year top-k. Each snapshot equals
+    flight_report over the rows with year <= through_year.
     """
-    _, last = year_span(flights)
-    yearly = _aggregate_measures(flight_measures(flights, threshold), ["year"])
-    running = cumulative_totals(yearly, ["section", "name"], ["n", "d", "minutes"],
+    work_dir(flights.sparkSession)
+    yearly = (_aggregate_measures(flight_measures(flights, threshold, with_row_marker=True),
+                                  ["year"])
+              .checkpoint(eager=True))
+    _, last = year_span(yearly.where(F.col("year").isNotNull()))
+    measures = yearly.where(F.col("section") != ROWS)
+    running = cumulative_totals(measures, ["section", "name"], ["n", "d", "minutes"],
                                 last if last is not None else 0)
     return _rank_report(running, k, ["through_year"])
 
