@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.text import clean_line, split_lines, tokenize
+from quarry.sources.tables import spread
 
 DEFAULT_DOC_SHARE = 0.1
 DEFAULT_BLOCK_SIZE = 512
@@ -43,7 +44,7 @@ DEFAULT_K = 100
 
 def document_words(docs: DataFrame) -> DataFrame:
     """doc_id, word: the distinct tokens of each document over all its lines."""
-    lines = docs.select("doc_id", F.explode(split_lines(F.col("text"))).alias("_line"))
+    lines = spread(docs).select("doc_id", F.explode(split_lines(F.col("text"))).alias("_line"))
     return (lines.select("doc_id", F.explode(tokenize(clean_line(F.col("_line")))).alias("word"))
             .distinct())
 

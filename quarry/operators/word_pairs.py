@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import (adjacent_pair_structs, clean_line, if_pairable,
                                    pair_and_tail_structs, split_lines, tokenize)
 from quarry.session import work_dir
+from quarry.sources.tables import spread
 
 DEFAULT_CANDIDATES = 1000
 DEFAULT_K = 100
@@ -42,7 +43,8 @@ DEFAULT_MIN_COUNT = 5
 
 def normalized_lines(docs: DataFrame) -> DataFrame:
     """doc_id, line_no (from 1), clean."""
-    return docs.select("doc_id", F.posexplode(split_lines(F.col("text"))).alias("_pos", "_line")) \
+    return spread(docs).select("doc_id",
+                               F.posexplode(split_lines(F.col("text"))).alias("_pos", "_line")) \
         .select("doc_id", (F.col("_pos") + 1).cast("int").alias("line_no"),
                 clean_line(F.col("_line")).alias("clean"))
 
@@ -57,7 +59,7 @@ def tokenized_lines(docs: DataFrame) -> DataFrame:
 
 def line_tokens(docs: DataFrame) -> DataFrame:
     """tokens of every line, without line numbers: the input of all counts."""
-    lines = docs.select(F.explode(split_lines(F.col("text"))).alias("_line"))
+    lines = spread(docs).select(F.explode(split_lines(F.col("text"))).alias("_line"))
     return lines.select(tokenize(clean_line(F.col("_line"))).alias("tokens"))
 
 

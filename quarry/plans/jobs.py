@@ -114,17 +114,19 @@ def run_missing_cards_job(spark: SparkSession, lines: DataFrame, output: str, qu
                           mode: str = "drop") -> DataFrame:
     """Missing ranks per deck file and suit from raw card lines.
 
-    Writes one folder per deck with lines 'suit<TAB>missing' in ascending suit
-    order; refuses an existing output folder.
+    Writes lines 'deck_file<TAB>suit<TAB>missing', sorted by deck and then
+    suit, so each deck's groups are contiguous and in ascending suit order; it
+    refuses an existing output folder. The deck key leads each line instead of
+    naming a folder per deck, which would create one file per deck.
     """
     work_dir(spark)
     run_id = new_run_id()
     cards = raw_lines.parse_deck_lines(lines, mode)
     report = completeness.missing_cards_report(cards, deck="deck_file").checkpoint(eager=True)
     write_quarantine(raw_lines.deck_line_rejects(lines), quarantine, run_id)
-    (report.repartition("deck_file").sortWithinPartitions("deck_file", "suit")
-     .select("deck_file", F.concat_ws("\t", "suit", "missing").alias("value"))
-     .write.mode("errorifexists").partitionBy("deck_file").text(output))
+    (report.orderBy("deck_file", "suit")
+     .select(F.concat_ws("\t", "deck_file", "suit", "missing").alias("value"))
+     .write.mode("errorifexists").text(output))
     return report
 
 

@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.sources.tables import FLIGHT_FIELDS
+from quarry.sources.tables import FLIGHT_FIELDS, spread
 
 GOOD, BAD, BLANK, HEADER = "good", "bad", "blank", "header"
 FIELD_COUNT, BAD_INTEGER, BAD_RANK = "field_count", "bad_integer", "bad_rank"
@@ -56,12 +56,13 @@ def _pinned_split(lines: DataFrame, keep: list[str], sep: str) -> DataFrame:
     Catalyst will not inline the split into every check of the line.
     """
     body = strip_one_cr(F.col("line"))
-    return lines.select(*keep, "line", F.inline(F.array(F.struct(
+    return spread(lines).select(*keep, "line", F.inline(F.array(F.struct(
         body.alias("_body"), F.split(body, sep, -1).alias("fields")))))
 
 
 def _is_na(field: Column) -> Column:
-    return F.upper(field) == F.lit("NA")
+    """NA in any letter case (the length test keeps the case mapping off most fields)."""
+    return (F.length(field) == 2) & (F.upper(field) == F.lit("NA"))
 
 
 def _check_mode(mode: str) -> None:
@@ -133,8 +134,9 @@ def _typed_flight_columns() -> list[Column]:
     for i, (name, dtype) in enumerate(FLIGHT_FIELDS):
         f = F.get(F.col("fields"), i)
         if dtype.typeName() == "integer":
-            # Validated: NA in any case (cast gives NULL) or a 32-bit integer.
-            cols.append(f.try_cast("int").alias(name))
+            # Validated: NA in any case or a 32-bit integer. The plain cast
+            # cannot fail here; a failing cast (as for NA) is far slower.
+            cols.append(F.when(~_is_na(f), f.cast("int")).alias(name))
         elif name in VERBATIM_COLUMNS:
             cols.append(f.alias(name))
         else:

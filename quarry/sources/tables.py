@@ -114,3 +114,18 @@ def read_deck_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_deck_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "deck_lines")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer input splits than cores before CPU-heavy row work.
+
+    A small table stored as one Parquet row group is read by a single task,
+    which would tokenize or parse every row on one core. Such an input is
+    redistributed round-robin over the session's default parallelism. A large
+    input already has at least that many splits and passes through untouched,
+    so this never adds a shuffle of a big table.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
