@@ -6,10 +6,10 @@ at least one row. Each deck is checked for the four standard suits and for
 every other suit string it contains, verbatim, so 'hearts' and ' HEARTS' are
 groups of their own.
 
-Held ranks are gathered with ``collect_set`` restricted to ranks 1 to 13, so
-a group's partial state never exceeds 13 values whatever its row count; a deck
-that holds a third of all rows is combined on each partition before the
-shuffle like any other.
+Held ranks are gathered as a 14-bit mask (a bitwise-OR aggregate), so a
+group's partial state is one integer whatever its row count; a deck that
+holds a third of all rows is combined on each partition before the shuffle
+like any other.
 """
 
 from __future__ import annotations
@@ -46,24 +46,39 @@ def deck_groups(cards: DataFrame, deck: str = "deck_id") -> DataFrame:
     return standard.unionByName(observed).distinct()
 
 
-def held_ranks(cards: DataFrame, deck: str = "deck_id") -> DataFrame:
-    """deck, suit, held: distinct ranks 1 to 13 held by each observed group, ascending."""
-    return (cards.where(in_rank_range(F.col("card_rank")))
-            .groupBy(deck, "suit")
-            .agg(F.array_sort(F.collect_set("card_rank")).alias("held")))
+def suit_masks(cards: DataFrame, deck: str = "deck_id") -> DataFrame:
+    """deck, suit, mask: bit r set when rank r (1 to 13) is held, per observed group.
 
+    A bitwise-OR aggregate: its state is one integer per group whatever the
+    row count, it merges partially before the shuffle, and it works as the
+    state of a streaming aggregation. Other ranks and NULL set no bit but
+    still make the suit a group of its deck.
+    """
+    bit = F.when(in_rank_range(F.col("card_rank")),
+                 F.call_function("shiftleft", F.lit(1), F.col("card_rank")))
+    return cards.groupBy(deck, "suit").agg(F.coalesce(F.bit_or(bit), F.lit(0)).alias("mask"))
 
-def missing_ranks(cards: DataFrame, deck: str = "deck_id") -> DataFrame:
-    """deck, suit, missing (ascending array), n_missing, for every group of every deck."""
-    groups = deck_groups(cards, deck)
-    held = held_ranks(cards, deck)
+
+def missing_from_masks(masks: DataFrame, deck: str = "deck_id") -> DataFrame:
+    """deck, suit, missing, n_missing for every group, from ``suit_masks`` rows."""
+    decks = masks.select(deck).distinct()
+    standard = decks.select(deck, F.explode(F.array(*[F.lit(s) for s in STANDARD_SUITS]))
+                            .alias("suit"))
+    groups = standard.unionByName(masks.select(deck, "suit")).distinct()
     full = F.sequence(F.lit(LOW_RANK), F.lit(HIGH_RANK))
-    missing = F.array_except(full, F.coalesce(F.col("held"), F.array().cast("array<int>")))
-    return (groups.join(held, [deck, "suit"], "left")
+    mask = F.coalesce(F.col("mask"), F.lit(0))
+    missing = F.filter(
+        full, lambda r: F.call_function("shiftright", mask, r).bitwiseAND(F.lit(1)) == 0)
+    return (groups.join(masks, [deck, "suit"], "left")
             .select(deck, "suit", missing.alias("missing"))
             .withColumn("n_missing", F.size("missing")))
 
 
+def missing_ranks(cards: DataFrame, deck: str = "deck_id") -> DataFrame:
+    """deck, suit, missing (ascending array), n_missing, for every group of every deck."""
+    return missing_from_masks(suit_masks(cards, deck), deck)
+
+
 def format_missing(missing: Column) -> Column:
     """Ranks joined by two spaces with one trailing space, or the all-present message."""
     return F.when(F.size(missing) == 0, F.lit(NOTHING_MISSING)).otherwise(
@@ -73,8 +88,13 @@ def format_missing(missing: Column) -> Column:
 
 def missing_cards_report(cards: DataFrame, deck: str = "deck_id") -> DataFrame:
     """deck, suit, missing as text: '7  8  10  11 ' or 'None of the cards are missing'."""
-    return missing_ranks(cards, deck).select(deck, "suit",
-                                             format_missing(F.col("missing")).alias("missing"))
+    return report_from_masks(suit_masks(cards, deck), deck)
+
+
+def report_from_masks(masks: DataFrame, deck: str = "deck_id") -> DataFrame:
+    """The missing-cards text report from ``suit_masks`` rows."""
+    return missing_from_masks(masks, deck).select(
+        deck, "suit", format_missing(F.col("missing")).alias("missing"))
 
 
 def expected_cards(cards: DataFrame, deck: str = "deck_id") -> DataFrame:

@@ -418,11 +418,24 @@ def _rank_report(totals: DataFrame, k: int, by: list[str]) -> DataFrame:
     return out
 
 
+def flight_totals(flights: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """section, name, n, d, minutes: additive totals behind the flight report.
+
+    Works on streaming DataFrames too, where it is the state a running report
+    keeps.
+    """
+    return _aggregate_measures(flight_measures(flights, threshold), [])
+
+
+def rank_flight_totals(totals: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """The flight report from ``flight_totals``."""
+    return _rank_report(totals, k, [])
+
+
 def flight_report(flights: DataFrame, threshold: int = DEFAULT_THRESHOLD,
                   k: int = DEFAULT_K) -> DataFrame:
     """section, side, position, name, metric: the three flight answers from one scan."""
-    totals = _aggregate_measures(flight_measures(flights, threshold), [])
-    return _rank_report(totals, k, [])
+    return rank_flight_totals(flight_totals(flights, threshold), k)
 
 
 FLIGHT_REPORT_SQL = f"""

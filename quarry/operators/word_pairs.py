@@ -172,7 +172,12 @@ def top_word_pairs(docs: DataFrame, candidates: int = DEFAULT_CANDIDATES,
     aggregated pair table is semi-joined with the (bounded) candidate word set
     before it is grouped by word.
     """
-    ptc = shared_pair_tail_counts(docs)
+    return top_word_pairs_from_counts(shared_pair_tail_counts(docs), candidates, k)
+
+
+def top_word_pairs_from_counts(ptc: DataFrame, candidates: int = DEFAULT_CANDIDATES,
+                               k: int = DEFAULT_K) -> DataFrame:
+    """``top_word_pairs`` from an existing pair-and-tail count table (word_a, word_b, n)."""
     cands = (pair_counts_from(ptc)
              .orderBy(F.col("pair_count").desc(), F.col("word_a"), F.col("word_b"))
              .limit(candidates))

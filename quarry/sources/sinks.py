@@ -86,3 +86,22 @@ def read_published(spark: SparkSession, root: str, commit_root: str) -> DataFram
     if run_id is None:
         return None
     return spark.read.text(os.path.join(root, f"run={run_id}"))
+
+
+def publish_table(df: DataFrame, root: str, run_id: str | None = None) -> str:
+    """Write ``df`` as Parquet version ``<root>/run=<run_id>`` and commit it."""
+    run_id = run_id or new_run_id()
+    df.write.mode("errorifexists").parquet(os.path.join(root, f"run={run_id}"))
+    marker = df.sparkSession.createDataFrame([(run_id, [root])],
+                                             "run_id string, outputs array<string>")
+    marker.coalesce(1).write.mode("errorifexists").json(
+        os.path.join(root, COMMITS, f"run={run_id}"))
+    return run_id
+
+
+def read_latest_table(spark: SparkSession, root: str) -> DataFrame | None:
+    """The newest committed version written by ``publish_table``, or None."""
+    run_id = latest_committed_run(spark, root)
+    if run_id is None:
+        return None
+    return spark.read.parquet(os.path.join(root, f"run={run_id}"))

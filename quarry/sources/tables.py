@@ -125,6 +125,8 @@ def spread(df: DataFrame) -> DataFrame:
     input already has at least that many splits and passes through untouched,
     so this never adds a shuffle of a big table.
     """
+    if df.isStreaming:
+        return df
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)

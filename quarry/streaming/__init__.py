@@ -1,0 +1 @@
+"""Structured Streaming versions of the flight, word-pair and card jobs."""
