@@ -22,7 +22,7 @@ STANDARD_SUITS = ["CLUBS", "DIAMONDS", "HEARTS", "SPADES"]
 LOW_RANK, HIGH_RANK = 1, 13
 DECK_SIZE = len(STANDARD_SUITS) * (HIGH_RANK - LOW_RANK + 1)
 
-# The reference verdict: a suit is complete when its ranks sum to more than
+# The checksum verdict: a suit counts as complete when its ranks sum to more than
 # this (a full suit sums to 91).
 CHECKSUM_LIMIT = 90
 
@@ -176,7 +176,7 @@ def deck_completeness_summary(cards: DataFrame, deck: str = "deck_id") -> DataFr
         (F.col("n_cards") == DECK_SIZE).alias("complete"))
 
 
-# Reference SQL over a ``deck_cards`` view, one constant per query.
+# Equivalent DuckDB SQL over a ``deck_cards`` view, one constant per query.
 
 _GROUPS_SQL = """groups AS (
   SELECT DISTINCT deck_id, suit FROM (

@@ -271,7 +271,7 @@ def approx_distinct_pairs(docs: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL over a ``corpus_docs`` view
+# Equivalent DuckDB SQL over a ``corpus_docs`` view
 # --------------------------------------------------------------------------
 
 _TOKENS_SQL = r"""lines AS (

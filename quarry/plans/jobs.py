@@ -193,7 +193,7 @@ def rendered_flight_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return render_flight_report(fl.flight_report(read_ontime(spark, tables_dir)))
 
 
-# Reference SQL: the job results equal the typed queries over the parsed lines.
+# Equivalent DuckDB SQL: the job results equal the typed queries over the parsed lines.
 _PARSED = f"ontime AS ({raw_lines.LOAD_FLIGHT_LINES_SQL})"
 ON_TIME_JOB_SQL = f"WITH {_PARSED} SELECT * FROM ({fl.CARRIER_ON_TIME_EXTREMES_SQL}) q"
 TAXI_TIME_JOB_SQL = f"WITH {_PARSED} SELECT * FROM ({fl.AIRPORT_TAXI_EXTREMES_SQL}) q"

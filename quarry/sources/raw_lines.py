@@ -212,7 +212,7 @@ def deck_line_rejects(lines: DataFrame) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL over ``ontime_lines`` and ``deck_lines`` views
+# Equivalent DuckDB SQL over ``ontime_lines`` and ``deck_lines`` views
 # --------------------------------------------------------------------------
 
 def _int_ok_sql(f: str) -> str:
