@@ -71,7 +71,7 @@ def test_flight_line_edges(spark):
 
 def test_strict_mode_fails_on_bad_line(spark):
     lines = _lines(spark, [_flight(), _flight(delay="5.0")])
-    with pytest.raises(Exception, match="f.csv:2"):
+    with pytest.raises(Exception, match=r"bad flight line f\.csv:2 \(bad_integer\)"):
         rl.parse_flight_lines(lines, mode="strict").collect()
     assert rl.parse_flight_lines(lines, mode="drop").count() == 1
 
@@ -86,5 +86,7 @@ def test_deck_line_edges(spark):
     assert good == [(1, "HEARTS", 7), (2, "HEARTS", 7), (10, "hearts", 5), (11, "JOKER", -1)]
     bad = {r["line_no"]: r["reason"] for r in rl.deck_line_rejects(lines).collect()}
     assert bad == {3: "field_count", 4: "bad_rank", 5: "bad_rank", 6: "bad_rank", 7: "bad_rank"}
-    with pytest.raises(Exception, match="d.txt:3"):
+    # Tasks run in parallel, so the failing line is whichever bad one a task
+    # meets first; it must be one of them.
+    with pytest.raises(Exception, match=r"bad card line d\.txt:[34567] "):
         rl.parse_deck_lines(lines, mode="strict").collect()
