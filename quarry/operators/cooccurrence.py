@@ -216,3 +216,43 @@ TOP_DOCUMENT_PAIRS_SQL = f"""WITH {_DOC_WORDS_SQL}
 SELECT d.word_a, d.word_b, d.pair_count, w.a_total, d.pair_count / w.a_total AS rel_freq
 FROM dpc d JOIN wdc w ON w.word = d.word_a
 ORDER BY rel_freq DESC, d.word_a, d.word_b LIMIT 100"""
+
+
+DEFAULT_SAMPLE_FLOOR = 2500
+
+
+def documents_with_tokens(docs: DataFrame) -> int:
+    """Number of documents holding at least one token (no shuffle: a filtered count)."""
+    tokens = F.flatten(F.transform(split_lines(F.col("text")),
+                                   lambda line: tokenize(clean_line(line))))
+    return spread(docs).where(F.size(tokens) > 0).count()
+
+
+def approx_document_pair_counts(docs: DataFrame, min_docs: int | None = None,
+                                sample_floor: int = DEFAULT_SAMPLE_FLOOR) -> DataFrame:
+    """word_a, word_b, est_docs for ordered pairs seen in about min_docs documents or more.
+
+    Documents are sampled by a hash of doc_id at rate
+    p = min(1, sample_floor / (0.8 * min_docs)), so a pair at the lower edge
+    (0.8 * min_docs documents) still has about ``sample_floor`` sampled
+    documents and a relative standard error of 1 / sqrt(sample_floor), 2% by
+    default: the 10% bound holds at five standard errors. The exact blocked
+    co-occurrence then runs on the sample only, with its threshold scaled by
+    p, and est_docs = sampled count / p; a pair and its reverse share one
+    estimate. The sample, and so the work, stops growing with the corpus once
+    min_docs exceeds sample_floor / 0.8; below that p = 1 and the counts are
+    exact.
+    """
+    if min_docs is None:
+        min_docs = int(math.ceil(Fraction(str(DEFAULT_DOC_SHARE)) * documents_with_tokens(docs)))
+    min_docs = max(int(min_docs), 1)
+    p = min(Fraction(1), Fraction(sample_floor) / (Fraction(4, 5) * min_docs))
+    if p < 1:
+        scale = 1 << 30
+        cut = int(p * scale)
+        docs = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(scale)) < F.lit(cut))
+        p = Fraction(cut, scale)
+    sample_min = max(int(math.ceil(min_docs * p)), 1)
+    counts = document_pair_counts(docs, min_docs=sample_min)
+    return counts.select("word_a", "word_b",
+                         (F.col("pair_count") / F.lit(float(p))).alias("est_docs"))

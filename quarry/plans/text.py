@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import cooccurrence as cooc
+from quarry.operators import heavy_hitters as heavy
 from quarry.operators import word_pairs as ops
 from quarry.sources.tables import read_corpus
 
@@ -75,3 +76,11 @@ def document_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_document_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cooc.top_document_pairs(read_corpus(spark, tables_dir))
+
+
+def approx_top_pairs_by_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return heavy.approx_top_pairs_by_count(read_corpus(spark, tables_dir))
+
+
+def approx_document_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cooc.approx_document_pair_counts(read_corpus(spark, tables_dir))

@@ -57,3 +57,26 @@ def test_small_blocks_match_brute_force(spark):
                for r in ops.document_pair_counts(df, min_docs=1, block_size=block,
                                                  salts=3).collect()}
         assert got == dict(expected), block
+
+
+def test_approx_document_pairs_bounds(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/corpus_docs.parquet")
+    md = ops.default_min_docs(docs)
+    assert ops.documents_with_tokens(docs) == ops.document_words(docs).select("doc_id").distinct().count()
+    exact = {(r["word_a"], r["word_b"]): r["pair_count"]
+             for r in ops.document_pair_counts(docs, min_docs=max(int(0.8 * md), 1)).collect()}
+    got = {(r["word_a"], r["word_b"]): r["est_docs"]
+           for r in ops.approx_document_pair_counts(docs).collect()}
+    for pair, est in got.items():
+        assert got[(pair[1], pair[0])] == est
+        assert pair in exact and abs(est - exact[pair]) <= 0.1 * exact[pair]
+    for pair, c in exact.items():
+        if c >= 1.2 * md:
+            assert pair in got
+
+
+def test_approx_document_pairs_sampling_path(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/corpus_docs.parquet")
+    got = ops.approx_document_pair_counts(docs, min_docs=25, sample_floor=10).collect()
+    est = {(r["word_a"], r["word_b"]): r["est_docs"] for r in got}
+    assert all(est[(b, a)] == v for (a, b), v in est.items())
