@@ -15,3 +15,11 @@ Parquet scan and plans partial aggregation before every shuffle.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python functions shipped to executors (pandas UDFs, mapInPandas kernels)
+# travel by value, so executors need no installed copy of this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.ranking import HIGHEST, cumulative_totals, extremes, most_common, year_span
-from quarry.session import work_dir
+from quarry.session import materialize
 
 DEFAULT_THRESHOLD = 5
 DEFAULT_K = 3
@@ -455,15 +455,14 @@ def progressive_flight_report(flights: DataFrame, threshold: int = DEFAULT_THRES
 
     One pass over the flights builds yearly partial sums per (section, name),
     plus a per-year row marker so years that contribute no measure still
-    bound the range. That small table is checkpointed, the year range is read
+    bound the range. That small table is written once, the year range is read
     from it, and a per-key running total over a key-by-year grid (carrying
     stopped keys forward) feeds a per-year top-k. Each snapshot equals
     flight_report over the rows with year <= through_year.
     """
-    work_dir(flights.sparkSession)
-    yearly = (_aggregate_measures(flight_measures(flights, threshold, with_row_marker=True),
-                                  ["year"])
-              .checkpoint(eager=True))
+    yearly = materialize(
+        _aggregate_measures(flight_measures(flights, threshold, with_row_marker=True), ["year"]),
+        "yearly-flight-totals")
     _, last = year_span(yearly.where(F.col("year").isNotNull()))
     measures = yearly.where(F.col("section") != ROWS)
     running = cumulative_totals(measures, ["section", "name"], ["n", "d", "minutes"],

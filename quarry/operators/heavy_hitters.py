@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 
 from quarry.functions.text import adjacent_pair_structs, if_pairable
 from quarry.operators.word_pairs import DEFAULT_CANDIDATES, line_tokens
-from quarry.session import work_dir
+from quarry.session import materialize
 
 DEFAULT_EPSILON = "0.0001"
 
@@ -79,9 +79,8 @@ def approx_top_pairs_by_count(docs: DataFrame, n: int = DEFAULT_CANDIDATES,
     pairs = line_tokens(docs).select(
         F.inline(adjacent_pair_structs(if_pairable(F.col("tokens")))))
     keyed = pairs.select("word_a", "word_b", F.xxhash64("word_a", "word_b").alias("h"))
-    work_dir(docs.sparkSession)
-    local = keyed.mapInPandas(_local_heavy(eps.numerator, eps.denominator),
-                              _LOCAL_SCHEMA).checkpoint(eager=True)
+    local = materialize(keyed.mapInPandas(_local_heavy(eps.numerator, eps.denominator),
+                                          _LOCAL_SCHEMA), "local-heavy-pairs")
     is_marker = F.col("word_a").isNull()
     total_t = local.where(is_marker).agg(F.coalesce(F.sum("t"), F.lit(0))).first()[0]
     merged = (local.where(~is_marker).groupBy("word_a", "word_b")

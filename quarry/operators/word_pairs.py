@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import (adjacent_pair_structs, clean_line, if_pairable,
                                    pair_and_tail_structs, split_lines, tokenize)
-from quarry.session import work_dir
+from quarry.session import materialize
 from quarry.sources.tables import spread
 
 DEFAULT_CANDIDATES = 1000
@@ -97,17 +97,16 @@ def pair_tail_counts(docs: DataFrame) -> DataFrame:
 
 
 def shared_pair_tail_counts(docs: DataFrame) -> DataFrame:
-    """``pair_tail_counts`` written once to the session's checkpoint folder.
+    """``pair_tail_counts`` written once as a table in the session's work folder.
 
     Queries that read the aggregated pair table more than once (candidates,
     word totals, distinct counts) would otherwise re-scan and re-tokenize the
     whole corpus per reader, because Catalyst pushes each reader's filters and
     semi-joins below the aggregate and the branches stop sharing an exchange.
-    The checkpoint is the distinct-pair table, far smaller than the text, and
-    it also cuts the lineage so a lost executor does not re-tokenize.
+    The table holds the distinct pairs, far smaller than the text, and it
+    also cuts the lineage so a lost executor does not re-tokenize.
     """
-    work_dir(docs.sparkSession)
-    return pair_tail_counts(docs).checkpoint(eager=True)
+    return materialize(pair_tail_counts(docs), "pair-tail-counts")
 
 
 def pair_counts_from(ptc: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from quarry.functions.formatting import shortest_decimal
 from quarry.operators import completeness, flights as fl, word_pairs
 from quarry.operators.reports import render_flight_report
-from quarry.session import scratch_path, work_dir
+from quarry.session import materialize, scratch_path, work_dir
 from quarry.sources import raw_lines
 from quarry.sources.sinks import new_run_id, publish_outputs, write_text_lines
 from quarry.sources.tables import read_corpus, read_deck_lines, read_ontime, read_ontime_lines
@@ -55,7 +55,7 @@ def _report_rows(section: str, typed: DataFrame) -> DataFrame:
 
 def _publish_sections(report: DataFrame, sections: list[str], prefix: str,
                       run_id: str, k: int) -> None:
-    rendered = render_flight_report(report, k=k).checkpoint(eager=True)
+    rendered = materialize(render_flight_report(report, k=k), "rendered-report")
     outputs = {prefix + SUFFIXES[s]: rendered.where(F.col("section") == s)
                .orderBy("line_no").select("line") for s in sections}
     publish_outputs(report.sparkSession, outputs, prefix, run_id)
@@ -74,7 +74,7 @@ def run_flight_job(spark: SparkSession, lines: DataFrame, section: str, prefix:
         typed = fl.airport_taxi_extremes(flights, k)
     else:
         typed = fl.top_cancellation_reason(flights)
-    typed = typed.checkpoint(eager=True)
+    typed = materialize(typed, f"{section}-report")
     write_quarantine(raw_lines.flight_line_rejects(lines), quarantine, run_id)
     _publish_sections(_report_rows(section, typed), [section], prefix, run_id, k)
     return typed
@@ -87,7 +87,7 @@ def run_flight_workflow(spark: SparkSession, lines: DataFrame, prefix: str, quar
     work_dir(spark)
     run_id = new_run_id()
     flights = raw_lines.parse_flight_lines(lines, mode)
-    report = fl.flight_report(flights, threshold, k).checkpoint(eager=True)
+    report = materialize(fl.flight_report(flights, threshold, k), "flight-report")
     write_quarantine(raw_lines.flight_line_rejects(lines), quarantine, run_id)
     _publish_sections(report, [fl.ON_TIME, fl.TAXI, fl.CANCELLATION], prefix, run_id, k)
     return report
@@ -100,7 +100,8 @@ def run_progressive_flight_workflow(spark: SparkSession, lines: DataFrame, outpu
     work_dir(spark)
     run_id = new_run_id()
     flights = raw_lines.parse_flight_lines(lines, mode)
-    report = fl.progressive_flight_report(flights, threshold, k).checkpoint(eager=True)
+    report = materialize(fl.progressive_flight_report(flights, threshold, k),
+                         "progressive-report")
     write_quarantine(raw_lines.flight_line_rejects(lines), quarantine, run_id)
     rendered = render_flight_report(report, by=["through_year"], k=k)
     (rendered.repartition("through_year")
@@ -122,7 +123,8 @@ def run_missing_cards_job(spark: SparkSession, lines: DataFrame, output: str, qu
     work_dir(spark)
     run_id = new_run_id()
     cards = raw_lines.parse_deck_lines(lines, mode)
-    report = completeness.missing_cards_report(cards, deck="deck_file").checkpoint(eager=True)
+    report = materialize(completeness.missing_cards_report(cards, deck="deck_file"),
+                         "missing-cards")
     write_quarantine(raw_lines.deck_line_rejects(lines), quarantine, run_id)
     (report.orderBy("deck_file", "suit")
      .select(F.concat_ws("\t", "deck_file", "suit", "missing").alias("value"))
@@ -135,7 +137,7 @@ def run_word_pair_job(spark: SparkSession, docs: DataFrame, output: str,
                       k: int = word_pairs.DEFAULT_K) -> DataFrame:
     """Top pairs by the odds-like score; writes 'score<TAB>word_a word_b' in rank order."""
     work_dir(spark)
-    top = word_pairs.top_word_pairs(docs, candidates, k).checkpoint(eager=True)
+    top = materialize(word_pairs.top_word_pairs(docs, candidates, k), "top-word-pairs")
     lines = (top.orderBy(F.col("score").desc(), "word_a", "word_b")
              .select(F.concat(shortest_decimal(F.col("score"), float32=True), F.lit("\t"),
                               F.col("word_a"), F.lit(" "), F.col("word_b")).alias("line")))

@@ -61,3 +61,17 @@ def work_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path below the work folder for one run's output."""
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as a Parquet table in the work folder and read it back.
+
+    Cuts the lineage like a checkpoint, but computes the plan exactly once (a
+    reliable checkpoint of an unpersisted plan runs it a second time to write
+    the files) and stores compressed columns. A lost executor then rereads
+    the table instead of recomputing its inputs.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
