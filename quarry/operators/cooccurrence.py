@@ -16,13 +16,15 @@ min_docs = 10% of the documents, F is at most ten times the mean document
 vocabulary. That bound is what makes the frequent-word index safe to broadcast.
 
 The counts are the matrix product C = A^T A of the document-by-frequent-word
-incidence matrix A. Frequent words are cut into index blocks of
-``block_size``; each document sends one row per pair of blocks it touches,
-salted by a hash of the document id so no block pair lands in one task.
-Within a task, rows sharing a (block pair, salt) key are turned into dense
-0/1 matrices and multiplied with numpy (BLAS), so the work is vectorized and
-the only rows that leave a task are its non-zero partial counts. A final
-grouped sum over (i, j) adds the salts together, with partial aggregation.
+incidence matrix A. Each document becomes one row of its sorted frequent-word
+indices. When the frequent vocabulary is small enough, every task multiplies
+its own documents' dense 0/1 rows with numpy (BLAS) into one accumulator.
+Otherwise words are cut into index blocks of ``block_size``; each document
+sends one row per pair of blocks it touches, salted by a hash of the document
+id so no block pair lands in one task, and each (block pair, salt) group is
+multiplied the same way. Either way the only rows that leave a task are its
+non-zero partial counts, and a grouped sum over (i, j) adds them up with
+partial aggregation.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.text import clean_line, split_lines, tokenize
+from quarry.session import materialize
 from quarry.sources.tables import spread
 
 DEFAULT_DOC_SHARE = 0.1
@@ -49,9 +52,22 @@ def document_words(docs: DataFrame) -> DataFrame:
             .distinct())
 
 
-def word_document_counts(docs: DataFrame) -> DataFrame:
-    """word, n_docs, a_total: documents holding the word and their co-occurrence total."""
-    dw = document_words(docs)
+def shared_document_words(docs: DataFrame) -> DataFrame:
+    """``document_words`` written once as a table in the work folder.
+
+    Co-occurrence queries read the (document, word) table three or four
+    times (threshold, frequent words, incidence rows, marginals); writing it
+    once keeps the corpus from being re-tokenized for each.
+    """
+    return materialize(document_words(docs), "document-words")
+
+
+def word_document_counts(docs: DataFrame, words: DataFrame | None = None) -> DataFrame:
+    """word, n_docs, a_total: documents holding the word and their co-occurrence total.
+
+    ``words`` may pass a precomputed ``document_words`` table.
+    """
+    dw = words if words is not None else document_words(docs)
     sizes = dw.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_n_words"))
     return (dw.join(sizes, "doc_id")
             .groupBy("word")
@@ -59,10 +75,15 @@ def word_document_counts(docs: DataFrame) -> DataFrame:
                  F.sum(F.col("_n_words") - 1).alias("a_total")))
 
 
+def min_docs_from_words(words: DataFrame, share: float = DEFAULT_DOC_SHARE) -> int:
+    """ceil(share x documents holding a token), from a ``document_words`` table."""
+    n = words.select("doc_id").distinct().count()
+    return int(math.ceil(Fraction(str(share)) * n))
+
+
 def default_min_docs(docs: DataFrame, share: float = DEFAULT_DOC_SHARE) -> int:
     """ceil(share x documents with at least one token), as a plain integer."""
-    n = document_words(docs).select("doc_id").distinct().count()
-    return int(math.ceil(Fraction(str(share)) * n))
+    return min_docs_from_words(document_words(docs), share)
 
 
 def _frequent_word_index(dw: DataFrame, min_docs: int) -> DataFrame:
@@ -133,41 +154,87 @@ def _block_products(block_size: int):
     return run
 
 
+# Frequent vocabularies up to this size are multiplied whole inside each task
+# (a 2048 x 2048 float64 accumulator is 32 MB); larger ones go block by block.
+MAX_LOCAL_WORDS = 2048
+
+
+def _local_products(n_words: int, chunk: int = 2048):
+    """Per-task kernel: sums A^T A over the task's documents (rows of sorted indices)."""
+
+    def run(batches):
+        import numpy as np
+        import pandas as pd
+
+        acc = np.zeros((n_words, n_words), dtype=np.float64)
+        for pdf in batches:
+            lists = list(pdf["idxs"])
+            for start in range(0, len(lists), chunk):
+                part = lists[start:start + chunk]
+                lens = np.fromiter((len(x) for x in part), dtype=np.int64, count=len(part))
+                if not lens.sum():
+                    continue
+                m = np.zeros((len(part), n_words), dtype=np.float32)
+                m[np.repeat(np.arange(len(part)), lens),
+                  np.concatenate([np.asarray(x, dtype=np.int64) for x in part])] = 1.0
+                acc += (m.T @ m).astype(np.float64)
+        r, c = np.nonzero(np.triu(acc, 1))
+        if len(r):
+            yield pd.DataFrame({"i": r.astype("int32"), "j": c.astype("int32"),
+                                "n": acc[r, c].astype("int64")})
+
+    return run
+
+
 def document_pair_counts(docs: DataFrame, min_docs: int | None = None,
                          block_size: int = DEFAULT_BLOCK_SIZE,
-                         salts: int | None = None) -> DataFrame:
-    """word_a, word_b, pair_count for ordered pairs of different words in >= min_docs documents."""
+                         salts: int | None = None,
+                         words: DataFrame | None = None,
+                         max_local_words: int = MAX_LOCAL_WORDS) -> DataFrame:
+    """word_a, word_b, pair_count for ordered pairs of different words in >= min_docs documents.
+
+    ``words`` may pass a precomputed ``document_words`` table. Each document
+    becomes one row of its sorted frequent-word indices (one grouping by
+    document). If the frequent vocabulary has at most ``max_local_words``
+    words, every task multiplies its own documents' incidence matrix whole;
+    otherwise rows are split into salted block pairs first.
+    """
     spark = docs.sparkSession
+    dw = words if words is not None else document_words(docs)
     if min_docs is None:
-        min_docs = default_min_docs(docs)
+        min_docs = min_docs_from_words(dw)
     min_docs = max(int(min_docs), 1)
     if salts is None:
         salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dw = document_words(docs)
-    index = F.broadcast(_frequent_word_index(dw, min_docs))
-    doc_idx = dw.join(index, "word").select(
-        "doc_id", "idx", (F.col("idx") / block_size).cast("int").alias("block"))
-    per_block = (doc_idx.groupBy("doc_id", "block")
-                 .agg(F.array_sort(F.collect_list("idx")).alias("idxs")))
-    per_doc = per_block.groupBy("doc_id").agg(
-        F.collect_list(F.struct("block", "idxs")).alias("blocks"))
-    pairs_of_blocks = F.flatten(F.transform(
-        F.col("blocks"),
-        lambda x: F.transform(
-            F.filter(F.col("blocks"), lambda y: y["block"] >= x["block"]),
-            lambda y: F.struct(x["block"].alias("bi"), y["block"].alias("bj"),
-                               x["idxs"].alias("ia"), y["idxs"].alias("ib")))))
-    rows = (per_doc.select(
-                F.pmod(F.xxhash64("doc_id"), F.lit(salts)).cast("int").alias("salt"),
-                F.inline(pairs_of_blocks))
-            .repartition(salts, "bi", "bj", "salt")
-            .sortWithinPartitions("bi", "bj", "salt"))
-    partial = rows.select("bi", "bj", "salt", "ia", "ib").mapInPandas(
-        _block_products(block_size), _PARTIAL_SCHEMA)
+    index = materialize(_frequent_word_index(dw, min_docs), "frequent-words")
+    n_words = index.count()
+    per_doc = (dw.join(F.broadcast(index), "word")
+               .groupBy("doc_id").agg(F.array_sort(F.collect_list("idx")).alias("idxs")))
+    if n_words <= max_local_words:
+        partial = per_doc.select("idxs").mapInPandas(_local_products(max(n_words, 1)),
+                                                     _PARTIAL_SCHEMA)
+    else:
+        blocks = F.array_distinct(F.transform("idxs", lambda i: (i / block_size).cast("int")))
+
+        def in_block(b):
+            return F.filter(F.col("idxs"), lambda i: (i / block_size).cast("int") == b)
+
+        pairs_of_blocks = F.flatten(F.transform(
+            blocks, lambda x: F.transform(
+                F.filter(blocks, lambda y: y >= x),
+                lambda y: F.struct(x.alias("bi"), y.alias("bj"),
+                                   in_block(x).alias("ia"), in_block(y).alias("ib")))))
+        rows = (per_doc.select(
+                    F.pmod(F.xxhash64("doc_id"), F.lit(salts)).cast("int").alias("salt"),
+                    F.inline(pairs_of_blocks))
+                .repartition(salts, "bi", "bj", "salt")
+                .sortWithinPartitions("bi", "bj", "salt"))
+        partial = rows.select("bi", "bj", "salt", "ia", "ib").mapInPandas(
+            _block_products(block_size), _PARTIAL_SCHEMA)
     counts = (partial.groupBy("i", "j").agg(F.sum("n").alias("pair_count"))
               .where(F.col("pair_count") >= min_docs))
-    ia = index.select(F.col("idx").alias("i"), F.col("word").alias("wi"))
-    ja = index.select(F.col("idx").alias("j"), F.col("word").alias("wj"))
+    ia = F.broadcast(index.select(F.col("idx").alias("i"), F.col("word").alias("wi")))
+    ja = F.broadcast(index.select(F.col("idx").alias("j"), F.col("word").alias("wj")))
     named = counts.join(ia, "i").join(ja, "j")
     forward = named.select(F.col("wi").alias("word_a"), F.col("wj").alias("word_b"), "pair_count")
     backward = named.select(F.col("wj").alias("word_a"), F.col("wi").alias("word_b"), "pair_count")
@@ -177,10 +244,12 @@ def document_pair_counts(docs: DataFrame, min_docs: int | None = None,
 def top_document_pairs(docs: DataFrame, min_docs: int | None = None,
                        k: int = DEFAULT_K) -> DataFrame:
     """word_a, word_b, pair_count, a_total, rel_freq: the k pairs with the largest rel_freq."""
+    dw = shared_document_words(docs)
     if min_docs is None:
-        min_docs = default_min_docs(docs)
-    pairs = document_pair_counts(docs, min_docs)
-    totals = word_document_counts(docs).select(F.col("word").alias("word_a"), "a_total")
+        min_docs = min_docs_from_words(dw)
+    pairs = document_pair_counts(docs, min_docs, words=dw)
+    totals = word_document_counts(docs, words=dw).select(F.col("word").alias("word_a"),
+                                                         "a_total")
     return (pairs.join(totals, "word_a")
             .select("word_a", "word_b", "pair_count", "a_total",
                     (F.col("pair_count") / F.col("a_total")).alias("rel_freq"))

@@ -52,11 +52,11 @@ def test_small_blocks_match_brute_force(spark):
                  .split(" ") if len(w) >= 2}
         for a, b in itertools.permutations(sorted(words), 2):
             expected[(a, b)] += 1
-    for block in (2, 3, 512):
+    for block, local in ((2, 0), (3, 0), (512, 0), (512, 2048)):
         got = {(r["word_a"], r["word_b"]): r["pair_count"]
-               for r in ops.document_pair_counts(df, min_docs=1, block_size=block,
-                                                 salts=3).collect()}
-        assert got == dict(expected), block
+               for r in ops.document_pair_counts(df, min_docs=1, block_size=block, salts=3,
+                                                 max_local_words=local).collect()}
+        assert got == dict(expected), (block, local)
 
 
 def test_approx_document_pairs_bounds(spark, sf001):
@@ -80,3 +80,11 @@ def test_approx_document_pairs_sampling_path(spark, sf001):
     got = ops.approx_document_pair_counts(docs, min_docs=25, sample_floor=10).collect()
     est = {(r["word_a"], r["word_b"]): r["est_docs"] for r in got}
     assert all(est[(b, a)] == v for (a, b), v in est.items())
+
+
+def test_blocked_path_matches_local_path(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/corpus_docs.parquet")
+    local = ops.document_pair_counts(docs, min_docs=20)
+    blocked = ops.document_pair_counts(docs, min_docs=20, block_size=64, max_local_words=0)
+    assert local.count() == blocked.count()
+    assert local.exceptAll(blocked).count() == 0
