@@ -434,8 +434,14 @@ def rank_flight_totals(totals: DataFrame, k: int = DEFAULT_K) -> DataFrame:
 
 def flight_report(flights: DataFrame, threshold: int = DEFAULT_THRESHOLD,
                   k: int = DEFAULT_K) -> DataFrame:
-    """section, side, position, name, metric: the three flight answers from one scan."""
-    return rank_flight_totals(flight_totals(flights, threshold), k)
+    """section, side, position, name, metric: the three flight answers from one scan.
+
+    The (section, name) totals are written once as a small table before
+    ranking: left lazy, Catalyst would push each section's filter below the
+    shared aggregate and prune different sums per section, and the three
+    sections would each scan the whole flight table.
+    """
+    return rank_flight_totals(materialize(flight_totals(flights, threshold), "flight-totals"), k)
 
 
 FLIGHT_REPORT_SQL = f"""
