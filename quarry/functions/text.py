@@ -30,9 +30,24 @@ def split_lines(text: Column) -> Column:
     return F.split(text, LINE_BREAK, -1)
 
 
+# Characters whose Unicode lower-case form contains a letter a-z: A-Z, U+0130
+# (capital I with dot above, lower-cased to i plus a combining dot) and U+212A
+# (Kelvin sign, lower-cased to k); each maps to the ASCII letter it keeps.
+UPPER_TO_ASCII = "ABCDEFGHIJKLMNOPQRSTUVWXYZ\u0130\u212a"
+ASCII_LOWER = "abcdefghijklmnopqrstuvwxyzik"
+
+
 def clean_line(line: Column, disallowed: str = DISALLOWED) -> Column:
-    """Trim control characters and spaces, lower-case, delete disallowed characters."""
+    """Trim control characters and spaces, lower-case, delete disallowed characters.
+
+    With the default allowed set (a-z, space, '_', '+'), lower-casing by
+    Unicode rules and then deleting everything else keeps exactly what a
+    ``translate`` of the characters above keeps, so the line is never run
+    through a full Unicode case mapping. Other allowed sets use ``lower``.
+    """
     trimmed = F.regexp_replace(line, EDGE_CONTROL, "")
+    if disallowed == DISALLOWED:
+        return F.regexp_replace(F.translate(trimmed, UPPER_TO_ASCII, ASCII_LOWER), disallowed, "")
     return F.regexp_replace(F.lower(trimmed), disallowed, "")
 
 

@@ -60,9 +60,18 @@ def _pinned_split(lines: DataFrame, keep: list[str], sep: str) -> DataFrame:
         body.alias("_body"), F.split(body, sep, -1).alias("fields")))))
 
 
+# No character outside ASCII upper- or lower-cases to a letter of 'NA' or
+# 'year', so comparing after an ASCII-only translate is exactly a
+# case-insensitive comparison, without a Unicode case mapping per field.
+
 def _is_na(field: Column) -> Column:
-    """NA in any letter case (the length test keeps the case mapping off most fields)."""
-    return (F.length(field) == 2) & (F.upper(field) == F.lit("NA"))
+    """NA in any letter case."""
+    return (F.length(field) == 2) & (F.translate(field, "na", "NA") == F.lit("NA"))
+
+
+def _is_header(first_field: Column) -> Column:
+    """'year' in any letter case."""
+    return F.translate(first_field, "YEAR", "year") == F.lit("year")
 
 
 def _check_mode(mode: str) -> None:
@@ -118,7 +127,7 @@ def classify_flight_lines(lines: DataFrame) -> DataFrame:
             in_range = in_range & ((F.length(f) < 10) | f.try_cast("int").isNotNull())
     shape_ok = F.col("_body").rlike(FLIGHT_SHAPE)
     kind = (F.when(F.col("_body") == "", F.lit(BLANK))
-            .when(F.lower(F.get(F.col("fields"), 0)) == "year", F.lit(HEADER))
+            .when(_is_header(F.get(F.col("fields"), 0)), F.lit(HEADER))
             .when(n != FLIGHT_FIELD_COUNT, F.lit(BAD))
             .when(~shape_ok, F.lit(BAD))
             .when(~in_range, F.lit(BAD))

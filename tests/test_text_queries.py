@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import types as T
 
 from quarry.operators import word_pairs as ops
+from quarry.operators import word_pairs as wp
 from quarry.plans import text as plans
 from tests.oracle import assert_matches_sql, duck
 
@@ -34,3 +35,16 @@ def test_matches_sql_sf001(spark, sf001, query, sql):
 @pytest.mark.parametrize("query,sql", CASES, ids=IDS)
 def test_matches_sql_odd(spark, odd, query, sql):
     assert_matches_sql(query(spark, odd), sql, odd)
+
+
+def test_cleaning_matches_unicode_lowercasing(spark):
+    # Made-up lines covering letters whose lower-case forms are unusual.
+    lines = ["New York, a new-york NEW york!", "c++ image_width\tpx 42", "new café",
+             "İstanbul Kelvin ÉCOLE STRASSE ẞ Ⅰ ＡBC",
+             "  \t trimmed \x01", "ǅemal ǈjubljana ﬁne"]
+    df = spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")
+    got = [r["clean"] for r in wp.normalized_lines(df).orderBy("line_no").collect()]
+    allowed = set("abcdefghijklmnopqrstuvwxyz _+")
+    expected = ["".join(ch for ch in line.strip("".join(map(chr, range(33)))).lower()
+                        if ch in allowed) for line in lines]
+    assert got == expected
