@@ -132,6 +132,24 @@ def run_missing_cards_job(spark: SparkSession, lines: DataFrame, output: str, qu
     return report
 
 
+def run_load_flight_lines(spark: SparkSession, lines: DataFrame, table: str, quarantine: str,
+                          mode: str = "drop") -> DataFrame:
+    """Parse raw flight lines into a typed Parquet flight table plus a quarantine."""
+    run_id = new_run_id()
+    raw_lines.parse_flight_lines(lines, mode).write.mode("errorifexists").parquet(table)
+    write_quarantine(raw_lines.flight_line_rejects(lines), quarantine, run_id)
+    return spark.read.parquet(table)
+
+
+def run_load_deck_lines(spark: SparkSession, lines: DataFrame, table: str, quarantine: str,
+                        mode: str = "drop") -> DataFrame:
+    """Parse raw card lines into a typed Parquet card table plus a quarantine."""
+    run_id = new_run_id()
+    raw_lines.parse_deck_lines(lines, mode).write.mode("errorifexists").parquet(table)
+    write_quarantine(raw_lines.deck_line_rejects(lines), quarantine, run_id)
+    return spark.read.parquet(table)
+
+
 def run_word_pair_job(spark: SparkSession, docs: DataFrame, output: str,
                       candidates: int = word_pairs.DEFAULT_CANDIDATES,
                       k: int = word_pairs.DEFAULT_K) -> DataFrame:
@@ -186,6 +204,18 @@ def missing_cards_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  os.path.join(root, "report"), os.path.join(root, "quarantine"))
 
 
+def load_flight_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = scratch_path(spark, "flight-load")
+    return run_load_flight_lines(spark, read_ontime_lines(spark, tables_dir),
+                                 os.path.join(root, "flights"), os.path.join(root, "quarantine"))
+
+
+def load_deck_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = scratch_path(spark, "deck-load")
+    return run_load_deck_lines(spark, read_deck_lines(spark, tables_dir),
+                               os.path.join(root, "cards"), os.path.join(root, "quarantine"))
+
+
 def word_pair_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = scratch_path(spark, "word-pairs")
     return run_word_pair_job(spark, read_corpus(spark, tables_dir), os.path.join(root, "top100"))

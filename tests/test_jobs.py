@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quarry.operators import flights as fl
 from quarry.operators.reports import render_flight_report
 from quarry.plans import jobs
+from quarry.sources import raw_lines
 from quarry.sources.sinks import read_published
 from quarry.sources.tables import read_corpus, read_deck_lines, read_ontime_lines
 from tests.oracle import assert_matches_sql
@@ -22,6 +23,8 @@ CASES = [
     (jobs.progressive_flight_workflow, jobs.PROGRESSIVE_FLIGHT_WORKFLOW_SQL),
     (jobs.missing_cards_job, jobs.MISSING_CARDS_JOB_SQL),
     (jobs.word_pair_job, jobs.WORD_PAIR_JOB_SQL),
+    (jobs.load_flight_lines, raw_lines.LOAD_FLIGHT_LINES_SQL),
+    (jobs.load_deck_lines, raw_lines.LOAD_DECK_LINES_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
