@@ -219,24 +219,27 @@ def corpus_token_totals(docs: DataFrame) -> DataFrame:
     """One row: n_docs, n_null_text, n_lines, n_pairable_lines, n_tokens, n_pairs,
     n_distinct_words, n_distinct_pairs.
 
-    Three global aggregates at different grains (documents, lines, distinct
-    pair records) are unioned as tagged partial rows and folded into one row
-    by a final global aggregate, so no join is needed.
+    The corpus is tokenized once: every token count follows from the
+    pair-and-tail aggregate (each pairable line has exactly one line-end
+    record, every token starts a pair or ends a line). Document and line
+    counts need no cleaning at all. The partial results are unioned as
+    tagged rows and folded into one row by a final global aggregate, so no
+    join is needed.
     """
-    doc_part = docs.agg(F.count(F.lit(1)).alias("n_docs"),
-                        F.count_if(F.col("text").isNull()).alias("n_null_text"))
-    lines = line_tokens(docs).select(F.size("tokens").alias("_n"))
-    pairable = F.col("_n") >= 2
-    line_part = lines.agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count_if(pairable).alias("n_pairable_lines"),
-        F.coalesce(F.sum(F.when(pairable, F.col("_n"))), F.lit(0)).cast("long").alias("n_tokens"),
-        F.coalesce(F.sum(F.when(pairable, F.col("_n") - 1)), F.lit(0)).cast("long")
-        .alias("n_pairs"))
+    docs_in = spread(docs)
+    doc_part = docs_in.agg(
+        F.count(F.lit(1)).alias("n_docs"),
+        F.count_if(F.col("text").isNull()).alias("n_null_text"),
+        F.coalesce(F.sum(F.size(split_lines(F.col("text")))), F.lit(0)).cast("long")
+        .alias("n_lines"))
     ptc = pair_tail_counts(docs)
-    distinct_part = ptc.agg(
+    is_pair = F.col("word_b").isNotNull()
+    count_part = ptc.agg(
+        F.coalesce(F.sum(F.when(~is_pair, F.col("n"))), F.lit(0)).alias("n_pairable_lines"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_tokens"),
+        F.coalesce(F.sum(F.when(is_pair, F.col("n"))), F.lit(0)).alias("n_pairs"),
         F.count_distinct("word_a").alias("n_distinct_words"),
-        F.count_if(F.col("word_b").isNotNull()).alias("n_distinct_pairs"))
+        F.count_if(is_pair).alias("n_distinct_pairs"))
     names = ["n_docs", "n_null_text", "n_lines", "n_pairable_lines", "n_tokens", "n_pairs",
              "n_distinct_words", "n_distinct_pairs"]
 
@@ -244,7 +247,7 @@ def corpus_token_totals(docs: DataFrame) -> DataFrame:
         return df.select(*[(F.col(c) if c in df.columns else F.lit(None)).cast("long").alias(c)
                            for c in names])
 
-    stacked = tagged(doc_part).unionByName(tagged(line_part)).unionByName(tagged(distinct_part))
+    stacked = tagged(doc_part).unionByName(tagged(count_part))
     return stacked.agg(*[F.coalesce(F.max(c), F.lit(0).cast("long")).alias(c) for c in names])
 
 
