@@ -5,9 +5,9 @@ any source; the ``(spark, tables_dir)`` functions below bind it to a folder of
 tables and write under a fresh folder of the session's work area.
 
 Flight jobs parse the raw lines once (``mode='drop'`` skips bad lines,
-``'strict'`` fails on the first), write the rejected lines to a quarantine,
-compute their (small) answer once and checkpoint it, then publish the
-rendered text. Published outputs are versioned and committed together (see
+``'strict'`` fails on the first), writing typed rows and rejected lines in
+the same pass, copy the rejected lines to a quarantine, compute their (small)
+answer once and write it, then publish the rendered text. Published outputs are versioned and committed together (see
 :mod:`quarry.sources.sinks`), so a failing step leaves the previous outputs
 current and nothing partial becomes visible.
 """
@@ -18,6 +18,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.functions.formatting import shortest_decimal
 from quarry.operators import completeness, flights as fl, word_pairs
@@ -25,7 +26,8 @@ from quarry.operators.reports import render_flight_report
 from quarry.session import materialize, scratch_path, work_dir
 from quarry.sources import raw_lines
 from quarry.sources.sinks import new_run_id, publish_outputs, write_text_lines
-from quarry.sources.tables import read_corpus, read_deck_lines, read_ontime, read_ontime_lines
+from quarry.sources.tables import (FLIGHT_FIELDS, read_corpus, read_deck_lines, read_ontime,
+                                  read_ontime_lines)
 
 # Output folder suffixes of the three flight reports.
 SUFFIXES = {fl.ON_TIME: "_onScheduled", fl.TAXI: "_avgTaxiTime",
@@ -39,6 +41,33 @@ def write_quarantine(rejects: DataFrame, quarantine: str, run_id: str) -> str:
     return path
 
 
+_PARSED_SCHEMA = T.StructType(
+    [T.StructField("source_file", T.StringType()), T.StructField("line_no", T.LongType()),
+     T.StructField("loaded_at", T.TimestampType())]
+    + [T.StructField(n, t) for n, t in FLIGHT_FIELDS]
+    + [T.StructField("line", T.StringType()), T.StructField("reason", T.StringType()),
+       T.StructField("kind", T.StringType())])
+
+
+def parse_once(spark: SparkSession, lines: DataFrame, quarantine: str, run_id: str,
+               mode: str = "drop") -> DataFrame:
+    """Parse raw flight lines in one pass; return the typed good rows.
+
+    Good rows and bad lines are written together, partitioned by kind, to a
+    table in the work folder; the bad lines (rare) are then copied to the
+    quarantine, and the caller reads only the typed good rows back, pruned to
+    the columns it uses.
+    """
+    path = scratch_path(spark, "parsed-flight-lines")
+    (raw_lines.flight_lines_by_kind(lines, mode)
+     .write.mode("errorifexists").partitionBy("kind").parquet(path))
+    parsed = spark.read.schema(_PARSED_SCHEMA).parquet(path)
+    write_quarantine(parsed.where(F.col("kind") == raw_lines.BAD)
+                     .select("source_file", "line_no", "line", "reason"), quarantine, run_id)
+    return (parsed.where(F.col("kind") == raw_lines.GOOD)
+            .select("source_file", "line_no", "loaded_at", *[n for n, _ in FLIGHT_FIELDS]))
+
+
 def _report_rows(section: str, typed: DataFrame) -> DataFrame:
     """flight_report rows of one section from that section's typed result."""
     if section == fl.ON_TIME:
@@ -67,7 +96,7 @@ def run_flight_job(spark: SparkSession, lines: DataFrame, section: str, prefix:
     """One of the three flight reports over raw lines; returns its typed rows."""
     work_dir(spark)
     run_id = new_run_id()
-    flights = raw_lines.parse_flight_lines(lines, mode)
+    flights = parse_once(spark, lines, quarantine, run_id, mode)
     if section == fl.ON_TIME:
         typed = fl.carrier_on_time_extremes(flights, threshold, k)
     elif section == fl.TAXI:
@@ -75,7 +104,6 @@ def run_flight_job(spark: SparkSession, lines: DataFrame, section: str, prefix:
     else:
         typed = fl.top_cancellation_reason(flights)
     typed = materialize(typed, f"{section}-report")
-    write_quarantine(raw_lines.flight_line_rejects(lines), quarantine, run_id)
     _publish_sections(_report_rows(section, typed), [section], prefix, run_id, k)
     return typed
 
@@ -86,9 +114,8 @@ def run_flight_workflow(spark: SparkSession, lines: DataFrame, prefix: str, quar
     """All three reports from one parse; the three outputs are committed together."""
     work_dir(spark)
     run_id = new_run_id()
-    flights = raw_lines.parse_flight_lines(lines, mode)
+    flights = parse_once(spark, lines, quarantine, run_id, mode)
     report = materialize(fl.flight_report(flights, threshold, k), "flight-report")
-    write_quarantine(raw_lines.flight_line_rejects(lines), quarantine, run_id)
     _publish_sections(report, [fl.ON_TIME, fl.TAXI, fl.CANCELLATION], prefix, run_id, k)
     return report
 
@@ -99,10 +126,9 @@ def run_progressive_flight_workflow(spark: SparkSession, lines: DataFrame, outpu
     """The flight report for every cumulative range of years, one folder per through_year."""
     work_dir(spark)
     run_id = new_run_id()
-    flights = raw_lines.parse_flight_lines(lines, mode)
+    flights = parse_once(spark, lines, quarantine, run_id, mode)
     report = materialize(fl.progressive_flight_report(flights, threshold, k),
                          "progressive-report")
-    write_quarantine(raw_lines.flight_line_rejects(lines), quarantine, run_id)
     rendered = render_flight_report(report, by=["through_year"], k=k)
     (rendered.repartition("through_year")
      .sortWithinPartitions("through_year", "section", "line_no")

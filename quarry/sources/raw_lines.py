@@ -139,17 +139,21 @@ def classify_flight_lines(lines: DataFrame) -> DataFrame:
 
 
 def _typed_flight_columns() -> list[Column]:
+    return [v.alias(name) for v, (name, _) in zip(_typed_flight_values(), FLIGHT_FIELDS)]
+
+
+def _typed_flight_values() -> list[Column]:
     cols = []
     for i, (name, dtype) in enumerate(FLIGHT_FIELDS):
         f = F.get(F.col("fields"), i)
         if dtype.typeName() == "integer":
             # Validated: NA in any case or a 32-bit integer. The plain cast
             # cannot fail here; a failing cast (as for NA) is far slower.
-            cols.append(F.when(~_is_na(f), f.cast("int")).alias(name))
+            cols.append(F.when(~_is_na(f), f.cast("int")))
         elif name in VERBATIM_COLUMNS:
-            cols.append(f.alias(name))
+            cols.append(f)
         else:
-            cols.append(F.when(~_is_na(f), f).alias(name))
+            cols.append(F.when(~_is_na(f), f))
     return cols
 
 
@@ -163,6 +167,24 @@ def parse_flight_lines(lines: DataFrame, mode: str = "drop") -> DataFrame:
     return good.select("source_file", "line_no", "loaded_at", *_typed_flight_columns())
 
 
+def flight_lines_by_kind(lines: DataFrame, mode: str = "drop") -> DataFrame:
+    """kind ('good' | 'bad'), the typed columns (good lines), line and reason (bad lines).
+
+    One pass over the lines yields both the typed rows and the quarantine;
+    written partitioned by ``kind``, either side is read back alone.
+    """
+    _check_mode(mode)
+    classified = classify_flight_lines(lines)
+    if mode == "strict":
+        classified = _fail_on_bad(classified, "source_file", "flight")
+    good = F.col("kind") == GOOD
+    cols = [F.when(good, c).alias(name)
+            for c, (name, _) in zip(_typed_flight_values(), FLIGHT_FIELDS)]
+    return (classified.where(F.col("kind").isin(GOOD, BAD))
+            .select("kind", "source_file", "line_no", "loaded_at", *cols,
+                    F.when(~good, F.col("line")).alias("line"), "reason"))
+
+
 def flight_line_rejects(lines: DataFrame) -> DataFrame:
     """source_file, line_no, line (unchanged), reason for every bad line."""
     return (classify_flight_lines(lines).where(F.col("kind") == BAD)
