@@ -84,7 +84,9 @@ def _report_rows(section: str, typed: DataFrame) -> DataFrame:
 
 def _publish_sections(report: DataFrame, sections: list[str], prefix: str,
                       run_id: str, k: int) -> None:
-    rendered = materialize(render_flight_report(report, k=k), "rendered-report")
+    # The report is a small written table; rendering it again per output is
+    # cheaper than writing the rendered lines once more.
+    rendered = render_flight_report(report, k=k)
     outputs = {prefix + SUFFIXES[s]: rendered.where(F.col("section") == s)
                .orderBy("line_no").select("line") for s in sections}
     publish_outputs(report.sparkSession, outputs, prefix, run_id)
