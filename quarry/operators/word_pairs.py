@@ -174,20 +174,39 @@ def top_word_pairs(docs: DataFrame, candidates: int = DEFAULT_CANDIDATES,
     return top_word_pairs_from_counts(shared_pair_tail_counts(docs), candidates, k)
 
 
+def top_pairs_by_count_from(ptc: DataFrame, n: int = DEFAULT_CANDIDATES) -> DataFrame:
+    """The n most frequent pairs (ties by word_a, word_b), as a top-n cut."""
+    return (pair_counts_from(ptc)
+            .orderBy(F.col("pair_count").desc(), F.col("word_a"), F.col("word_b"))
+            .limit(n))
+
+
+def attach_word_counts(pairs: DataFrame, ptc: DataFrame) -> DataFrame:
+    """pairs + word_count of word_a, for a bounded set of pairs.
+
+    The pair-and-tail table is semi-joined with the pairs' first words (a
+    broadcast of at most as many rows as ``pairs``) before it is grouped by
+    word, so only those words are summed.
+    """
+    first_words = F.broadcast(pairs.select("word_a").distinct())
+    counts = (ptc.join(first_words, "word_a", "left_semi")
+              .groupBy("word_a").agg(F.sum("n").alias("word_count")))
+    return F.broadcast(pairs).join(counts, "word_a")
+
+
+def top_pairs_by_score(scored: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """The k pairs with the largest score, ties by word_a then word_b."""
+    return scored.orderBy(F.col("score").desc(), F.col("word_a"), F.col("word_b")).limit(k)
+
+
 def top_word_pairs_from_counts(ptc: DataFrame, candidates: int = DEFAULT_CANDIDATES,
                                k: int = DEFAULT_K) -> DataFrame:
     """``top_word_pairs`` from an existing pair-and-tail count table (word_a, word_b, n)."""
-    cands = (pair_counts_from(ptc)
-             .orderBy(F.col("pair_count").desc(), F.col("word_a"), F.col("word_b"))
-             .limit(candidates))
-    first_words = F.broadcast(cands.select("word_a").distinct())
-    cand_counts = (ptc.join(first_words, "word_a", "left_semi")
-                   .groupBy("word_a").agg(F.sum("n").alias("word_count")))
-    scored = (F.broadcast(cands).join(cand_counts, "word_a")
-              .select("word_a", "word_b", "pair_count", "word_count",
-                      odds_score(F.col("pair_count"), F.col("word_count")).alias("score")))
-    return (scored.orderBy(F.col("score").desc(), F.col("word_a"), F.col("word_b"))
-            .limit(k))
+    cands = top_pairs_by_count_from(ptc, candidates)
+    scored = attach_word_counts(cands, ptc).select(
+        "word_a", "word_b", "pair_count", "word_count",
+        odds_score(F.col("pair_count"), F.col("word_count")).alias("score"))
+    return top_pairs_by_score(scored, k)
 
 
 def pair_relative_frequency(docs: DataFrame) -> DataFrame:

@@ -82,14 +82,21 @@ def _report_rows(section: str, typed: DataFrame) -> DataFrame:
                         F.col("n_cancelled").cast("double").alias("metric"))
 
 
-def _publish_sections(report: DataFrame, sections: list[str], prefix: str,
-                      run_id: str, k: int) -> None:
+def publish_flight_report(report: DataFrame, prefix: str, sections: list[str] | None = None,
+                          run_id: str | None = None, k: int = fl.DEFAULT_K) -> str:
+    """Publish rendered report sections as new versions of their outputs, committed together.
+
+    Outputs are ``prefix`` plus '_onScheduled', '_avgTaxiTime' and
+    '_flightCancellationReason'; returns the run id.
+    """
+    sections = sections or [fl.ON_TIME, fl.TAXI, fl.CANCELLATION]
+    run_id = run_id or new_run_id()
     # The report is a small written table; rendering it again per output is
     # cheaper than writing the rendered lines once more.
     rendered = render_flight_report(report, k=k)
     outputs = {prefix + SUFFIXES[s]: rendered.where(F.col("section") == s)
                .orderBy("line_no").select("line") for s in sections}
-    publish_outputs(report.sparkSession, outputs, prefix, run_id)
+    return publish_outputs(report.sparkSession, outputs, prefix, run_id)
 
 
 def run_flight_job(spark: SparkSession, lines: DataFrame, section: str, prefix: str,
@@ -106,7 +113,7 @@ def run_flight_job(spark: SparkSession, lines: DataFrame, section: str, prefix:
     else:
         typed = fl.top_cancellation_reason(flights)
     typed = materialize(typed, f"{section}-report")
-    _publish_sections(_report_rows(section, typed), [section], prefix, run_id, k)
+    publish_flight_report(_report_rows(section, typed), prefix, [section], run_id, k)
     return typed
 
 
@@ -118,7 +125,7 @@ def run_flight_workflow(spark: SparkSession, lines: DataFrame, prefix: str, quar
     run_id = new_run_id()
     flights = parse_once(spark, lines, quarantine, run_id, mode)
     report = materialize(fl.flight_report(flights, threshold, k), "flight-report")
-    _publish_sections(report, [fl.ON_TIME, fl.TAXI, fl.CANCELLATION], prefix, run_id, k)
+    publish_flight_report(report, prefix, run_id=run_id, k=k)
     return report
 
 
