@@ -5,7 +5,6 @@ from __future__ import annotations
 from fractions import Fraction
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators import heavy_hitters as hh

@@ -7,7 +7,6 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators import flights as fl
 from quarry.operators.reports import render_flight_report
 from quarry.plans import jobs
 from quarry.sources import raw_lines

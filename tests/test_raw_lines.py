@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import types as T
 
 from quarry.plans import raw as plans
 from quarry.sources import raw_lines as rl
