@@ -51,15 +51,21 @@ def new_run_id() -> str:
 
 
 def publish_outputs(spark: SparkSession, outputs: dict[str, DataFrame], commit_root: str,
-                    run_id: str | None = None, single_file: bool = True) -> str:
-    """Write each ``root -> lines`` as a new version, then commit them together.
+                    run_id: str | None = None, single_file: bool = True,
+                    fmt: str = "text") -> str:
+    """Write each ``root -> frame`` as a new version, then commit them together.
 
-    Returns the run id. The data must already be computed cheaply (a bounded
-    report), since each output is written by its own job.
+    ``fmt='text'`` writes a ``line`` column as text lines, ``'parquet'`` the
+    frame as is. Returns the run id. Each output is written by its own job,
+    so the frames should be cheap to compute (bounded reports or state).
     """
     run_id = run_id or new_run_id()
-    for root, lines in outputs.items():
-        write_text_lines(lines, os.path.join(root, f"run={run_id}"), single_file=single_file)
+    for root, frame in outputs.items():
+        path = os.path.join(root, f"run={run_id}")
+        if fmt == "parquet":
+            frame.write.mode("errorifexists").parquet(path)
+        else:
+            write_text_lines(frame, path, single_file=single_file)
     marker = spark.createDataFrame([(run_id, sorted(outputs))], "run_id string, outputs array<string>")
     marker.coalesce(1).write.mode("errorifexists").json(
         os.path.join(commit_root, COMMITS, f"run={run_id}"))
