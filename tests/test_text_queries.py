@@ -47,3 +47,26 @@ def test_cleaning_matches_unicode_lowercasing(spark):
     expected = ["".join(ch for ch in line.strip("".join(map(chr, range(33)))).lower()
                         if ch in allowed) for line in lines]
     assert got == expected
+
+
+def _worked_docs(spark):
+    # Made-up lines: punctuation, a hyphen, a single-token line, a tab, digits,
+    # an accented letter and an empty line.
+    text = "\n".join(["New York, a new-york NEW york!", "new", "c++ image_width\tpx 42",
+                      "new café", ""])
+    return spark.createDataFrame([(1, text)], "doc_id long, text string")
+
+
+def test_hand_worked_pairs(spark):
+    docs = _worked_docs(spark)
+    scored = {(r.word_a, r.word_b): (r.pair_count, r.word_count, r.score)
+              for r in wp.scored_word_pairs(docs).collect()}
+    assert scored == {("new", "york"): (2, 3, 2.0), ("york", "newyork"): (1, 2, 1.0),
+                      ("new", "caf"): (1, 3, 0.5), ("c++", "image_widthpx"): (1, 1, 0.0),
+                      ("newyork", "new"): (1, 1, 0.0)}
+    rel = {(r.word_a, r.word_b): r.rel_freq for r in wp.pair_relative_frequency(docs).collect()}
+    assert rel == pytest.approx({("new", "york"): 2 / 3, ("york", "newyork"): 1.0,
+                                 ("new", "caf"): 1 / 3, ("c++", "image_widthpx"): 1.0,
+                                 ("newyork", "new"): 1.0})
+    top = [(r.word_a, r.word_b) for r in wp.top_word_pairs(docs, candidates=2).collect()]
+    assert top == [("new", "york"), ("c++", "image_widthpx")]
