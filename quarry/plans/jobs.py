@@ -124,9 +124,9 @@ def run_flight_workflow(spark: SparkSession, lines: DataFrame, prefix: str, quar
     work_dir(spark)
     run_id = new_run_id()
     flights = parse_once(spark, lines, quarantine, run_id, mode)
-    # flight_report writes its (section, name) totals once; ranking them
-    # again for each output reads only that small table.
-    report = fl.flight_report(flights, threshold, k)
+    # The ranked report is tiny; writing it once is cheaper than re-ranking
+    # it for each output and for the caller.
+    report = materialize(fl.flight_report(flights, threshold, k), "flight-report")
     publish_flight_report(report, prefix, run_id=run_id, k=k)
     return report
 
@@ -138,7 +138,8 @@ def run_progressive_flight_workflow(spark: SparkSession, lines: DataFrame, outpu
     work_dir(spark)
     run_id = new_run_id()
     flights = parse_once(spark, lines, quarantine, run_id, mode)
-    report = fl.progressive_flight_report(flights, threshold, k)
+    report = materialize(fl.progressive_flight_report(flights, threshold, k),
+                         "progressive-report")
     rendered = render_flight_report(report, by=["through_year"], k=k)
     (rendered.repartition("through_year")
      .sortWithinPartitions("through_year", "section", "line_no")
