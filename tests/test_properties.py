@@ -85,3 +85,11 @@ def test_tokens_match_plain_python(spark, texts):
         for n, line in enumerate(lines, start=1):
             expected[(i, n)] = _clean(line)
     assert got == expected
+
+
+def test_spread_leaves_split_inputs_alone(spark, sf001):
+    from quarry.sources.tables import spread
+    small = read_corpus(spark, sf001)
+    assert spread(small).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    wide = small.repartition(spark.sparkContext.defaultParallelism + 3)
+    assert spread(wide) is wide
