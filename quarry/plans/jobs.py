@@ -68,6 +68,26 @@ def parse_once(spark: SparkSession, lines: DataFrame, quarantine: str, run_id: s
             .select("source_file", "line_no", "loaded_at", *[n for n, _ in FLIGHT_FIELDS]))
 
 
+_PARSED_DECK_SCHEMA = T.StructType([
+    T.StructField("deck_file", T.StringType()), T.StructField("line_no", T.IntegerType()),
+    T.StructField("suit", T.StringType()), T.StructField("card_rank", T.IntegerType()),
+    T.StructField("line", T.StringType()), T.StructField("reason", T.StringType()),
+    T.StructField("kind", T.StringType())])
+
+
+def parse_decks_once(spark: SparkSession, lines: DataFrame, quarantine: str, run_id: str,
+                     mode: str = "drop") -> DataFrame:
+    """Parse raw card lines in one pass; return the typed good rows (see ``parse_once``)."""
+    path = scratch_path(spark, "parsed-deck-lines")
+    (raw_lines.deck_lines_by_kind(lines, mode)
+     .write.mode("errorifexists").partitionBy("kind").parquet(path))
+    parsed = spark.read.schema(_PARSED_DECK_SCHEMA).parquet(path)
+    write_quarantine(parsed.where(F.col("kind") == raw_lines.BAD)
+                     .select("deck_file", "line_no", "line", "reason"), quarantine, run_id)
+    return (parsed.where(F.col("kind") == raw_lines.GOOD)
+            .select("deck_file", "line_no", "suit", "card_rank"))
+
+
 def _report_rows(section: str, typed: DataFrame) -> DataFrame:
     """flight_report rows of one section from that section's typed result."""
     if section == fl.ON_TIME:
@@ -159,10 +179,9 @@ def run_missing_cards_job(spark: SparkSession, lines: DataFrame, output: str, qu
     """
     work_dir(spark)
     run_id = new_run_id()
-    cards = raw_lines.parse_deck_lines(lines, mode)
+    cards = parse_decks_once(spark, lines, quarantine, run_id, mode)
     report = materialize(completeness.missing_cards_report(cards, deck="deck_file"),
                          "missing-cards")
-    write_quarantine(raw_lines.deck_line_rejects(lines), quarantine, run_id)
     (report.orderBy("deck_file", "suit")
      .select(F.concat_ws("\t", "deck_file", "suit", "missing").alias("value"))
      .write.mode("errorifexists").text(output))

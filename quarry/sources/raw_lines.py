@@ -236,6 +236,21 @@ def parse_deck_lines(lines: DataFrame, mode: str = "drop") -> DataFrame:
                     F.get(F.col("fields"), 1).cast("int").alias("card_rank")))
 
 
+def deck_lines_by_kind(lines: DataFrame, mode: str = "drop") -> DataFrame:
+    """kind ('good' | 'bad'), deck_file, line_no, suit and card_rank (good lines),
+    line and reason (bad lines): typed cards and quarantine from one pass."""
+    _check_mode(mode)
+    classified = classify_deck_lines(lines)
+    if mode == "strict":
+        classified = _fail_on_bad(classified, "deck_file", "card")
+    good = F.col("kind") == GOOD
+    return (classified.where(F.col("kind").isin(GOOD, BAD))
+            .select("kind", "deck_file", "line_no",
+                    F.when(good, F.get(F.col("fields"), 0)).alias("suit"),
+                    F.when(good, F.get(F.col("fields"), 1).cast("int")).alias("card_rank"),
+                    F.when(~good, F.col("line")).alias("line"), "reason"))
+
+
 def deck_line_rejects(lines: DataFrame) -> DataFrame:
     """deck_file, line_no, line (unchanged), reason for every bad line."""
     return (classify_deck_lines(lines).where(F.col("kind") == BAD)

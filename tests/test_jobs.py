@@ -107,3 +107,11 @@ def test_missing_cards_job_files(spark, sf001, scratch):
                                         os.path.join(scratch, "q"))
     written = spark.read.text(out)
     assert written.count() == report.count()
+
+
+def test_strict_card_job_fails_without_output(spark, sf0001, scratch):
+    out = os.path.join(scratch, "cards")
+    with pytest.raises(Exception, match="bad card line"):
+        jobs.run_missing_cards_job(spark, read_deck_lines(spark, sf0001), out,
+                                   os.path.join(scratch, "q"), mode="strict")
+    assert not os.path.exists(out)
