@@ -64,3 +64,11 @@ def test_per_year_extremes_limit_rows_per_partition(spark, sf0001):
     df = flights.yearly_on_time_extremes(spark, sf0001)
     df.collect()
     assert "WindowGroupLimit" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_top_word_pairs_reads_the_written_pair_table_only(spark, sf0001):
+    df = text.top_word_pairs(spark, sf0001)
+    plan = plan_of(df)
+    assert "corpus_docs.parquet" not in plan, plan
+    assert "pair-tail-counts" in plan, plan
+    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan, plan
