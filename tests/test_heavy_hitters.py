@@ -51,3 +51,14 @@ def test_small_corpus_is_exact(spark):
     got = {(r["word_a"], r["word_b"]): r["est_count"]
            for r in hh.approx_top_pairs_by_count(docs, 3).collect()}
     assert got == {("new", "york"): 3.0, ("the", "cat"): 2.0, ("cat", "the"): 2.0}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_distinct_estimates_within_five_percent(spark, folder):
+    import os
+    docs = read_corpus(spark, os.path.join(os.environ["TEST_DATA_DIR"], folder))
+    totals = wp.corpus_token_totals(docs).first()
+    words = wp.approx_distinct_words(docs).first()["est_distinct_words"]
+    pairs = wp.approx_distinct_pairs(docs).first()["est_distinct_pairs"]
+    assert abs(words - totals["n_distinct_words"]) <= 0.05 * totals["n_distinct_words"]
+    assert abs(pairs - totals["n_distinct_pairs"]) <= 0.05 * totals["n_distinct_pairs"]
