@@ -74,11 +74,14 @@ def _rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def name_values(blocks: DataFrame) -> DataFrame:
     """Replace the binary ``value`` by an integer ``name``, equal for equal values only.
 
-    Sorts the values over all tasks and counts the distinct ones. A value that
-    runs over the end of a partition keeps its number in the next one.
+    Sorts the values over all tasks, by hash and then by content, and counts the
+    distinct ones. A value that runs over the end of a partition keeps its number
+    in the next one. Range boundaries hold hashes, not texts, so the sample
+    behind them stays small.
     """
-    keys = ["value", "row", "at"]
-    ranked = blocks.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    hashed = F.xxhash64("value")
+    ranked = (blocks.repartitionByRange(hashed, "row", "at")
+              .sortWithinPartitions(hashed, "value", "row", "at"))
     kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in blocks.schema if f.name != "value"]
     ranked = materialize(ranked.mapInArrow(
         _rank, ", ".join([*kept, "part long", "rank long", "first binary", "last binary"])), "named-blocks")
