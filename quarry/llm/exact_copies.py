@@ -30,18 +30,18 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows (row, id, text) to one row per block, the id and digest on the first."""
     for batch in batches:
         texts = pc.fill_null(pc.ascii_lower(batch["text"]), "")
-        out: dict[str, list] = {k: [] for k in ("row", "id", "sha256", "at", "blocks", "value")}
-        for row, doc, text in zip(batch["row"].to_pylist(), batch["id"].to_pylist(), texts):
+        out: dict[str, list] = {k: [] for k in ("row", "id", "hash", "sha256", "at", "blocks", "value")}
+        for row, doc, mark, text in zip(*(batch[c].to_pylist() for c in ("row", "id", "hash")), texts):
             data = memoryview(text.as_buffer())
             n = max(1, -(-len(data) // BLOCK))
             digest = hashlib.sha256(data).hexdigest()
             for at in range(n):
-                for k, v in zip(out, (row, doc, digest, at, n, bytes(data[at * BLOCK:(at + 1) * BLOCK]))):
+                for k, v in zip(out, (row, doc, mark, digest, at, n, bytes(data[at * BLOCK:(at + 1) * BLOCK]))):
                     out[k].append(v)
-                doc = digest = None
+                doc = mark = digest = None
         yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
-            ("row", pa.int64()), ("id", batch.schema.field("id").type), ("sha256", pa.string()),
-            ("at", pa.int64()), ("blocks", pa.int64()), ("value", pa.binary())]))
+            ("row", pa.int64()), ("id", batch.schema.field("id").type), ("hash", pa.int64()),
+            ("sha256", pa.string()), ("at", pa.int64()), ("blocks", pa.int64()), ("value", pa.binary())]))
 
 
 def _rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,20 +98,21 @@ def name_values(blocks: DataFrame) -> DataFrame:
 
 
 def equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per row of ``docs``: its id, ``text_sha256``, ``keep_id``, ``group_size``, ``kept``.
+    """One row per row of ``docs``: id, ``text_sha256``, ``keep_id``, ``group_size``, ``kept``, ``text_hash``.
 
     Texts are equal when they match after lower-casing A-Z; null counts as
     empty. The row with the largest id of a group is ``kept``, and of rows that
     repeat that id exactly one. Null ids come last; other columns are not read.
+    ``text_hash`` is xxhash64 of the text as it was, to find the row again.
     """
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
-                       F.col(text_col).alias("text"))
+                       F.xxhash64(text_col).alias("hash"), F.col(text_col).alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()
     first = name_values(rows.mapInArrow(
-        _cut, f"row long, id {kind}, sha256 string, at long, blocks long, value binary"))
+        _cut, f"row long, id {kind}, hash long, sha256 string, at long, blocks long, value binary"))
     most = first.agg(F.max("blocks")).first()[0] or 1
     heads = first.where("at = 0")
-    named = [heads.where("blocks = 1").select("row", "id", "sha256", F.lit(0).alias("level"), "name")]
+    named = [heads.where("blocks = 1").select("row", "id", "hash", "sha256", F.lit(0).alias("level"), "name")]
     level, longer = 0, first.where("blocks > 1").select("row", "at", "blocks", "name")
     while most > 1:
         level, most = level + 1, -(-most // 2)
@@ -121,8 +122,8 @@ def equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                  .agg(F.concat_ws(" ", *side).cast("binary").alias("value"))
                  .withColumnRenamed("half", "at"))
         longer = name_values(pairs)
-        named.append(longer.where("blocks = 1").join(heads.select("row", "id", "sha256"), "row")
-                     .select("row", "id", "sha256", F.lit(level).alias("level"), "name"))
+        named.append(longer.where("blocks = 1").join(heads.select("row", "id", "hash", "sha256"), "row")
+                     .select("row", "id", "hash", "sha256", F.lit(level).alias("level"), "name"))
         longer = longer.where("blocks > 1")
     every = named[0]
     for more in named[1:]:
@@ -135,7 +136,8 @@ def equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         F.col("id").alias(id_col), F.col("sha256").alias("text_sha256"),
         F.when(F.col("keep").isNull(), F.col("id")).otherwise(F.col("keep.id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        F.coalesce(F.col("keep.row") == F.col("row"), F.lit(True)).alias("kept"))
+        F.coalesce(F.col("keep.row") == F.col("row"), F.lit(True)).alias("kept"),
+        F.col("hash").alias("text_hash"))
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -146,7 +146,8 @@ def join_near_copies(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc
     is at least ``threshold``; ``n_links`` counts the other documents linked
     directly. Texts without words, null and empty ones too, link with nothing.
     Rows that repeat an id are documents of their own. ``kept`` marks one row of
-    each component, that with the smallest id. Other columns are not read.
+    each component, that with the smallest id, and ``text_hash`` is xxhash64 of
+    the text, to find the row again. Other columns are not read.
     """
     text = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
                        F.xxhash64(text_col).alias("print"), F.col(text_col).alias("text"))
@@ -179,7 +180,7 @@ def join_near_copies(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc
              .groupBy("task", "low", "high").applyInArrow(compare_texts(threshold), links.FOUND))
     # Equal documents link to each other and share the links of their first.
     first_of = firsts.select(*equal, F.col("row").alias("first"), "copies")
-    every = materialize(signed.select("row", "id", *equal).join(first_of, equal, "left"), "documents-with-first")
+    every = materialize(signed.select("row", "id", "print", *equal).join(first_of, equal, "left"), "documents-with-first")
     least = every.where("first is not null").groupBy(F.col("first").alias("row")).agg(
         F.min("id").alias("id"), F.min(F.struct("id", "row"))["row"].alias("least_row"), F.first("copies").alias("copies"))
     linked = materialize(links.classes(least, found), "linked-documents")
@@ -190,9 +191,10 @@ def join_near_copies(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc
         F.col("id").alias(id_col),
         F.coalesce(F.col("n_links") + F.col("copies") - 1, F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("component_id", "id").alias("component_id"),
-        F.coalesce(F.col("stays") == F.col("row"), F.lit(True)).alias("kept"))
+        F.coalesce(F.col("stays") == F.col("row"), F.lit(True)).alias("kept"),
+        F.col("print").alias("text_hash"))
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classes of documents that share at least 0.8 of their five-word runs."""
-    return join_near_copies(tables.read(spark, tables_dir, "documents"))
+    return join_near_copies(tables.read(spark, tables_dir, "documents")).drop("text_hash")
