@@ -36,7 +36,8 @@ def keep_rows(docs: DataFrame, decided: DataFrame) -> DataFrame:
         F.max("kept").alias("stays"), F.count("*").alias("rows")), "decisions")
     dropped = decided.where("not stays")
     same = docs["doc_id"].eqNullSafe(dropped["doc_id"]) & (F.xxhash64(docs["text"]) == dropped["text_hash"])
-    left = docs.join(dropped, same, "left_anti")
+    # Hash tables per partition at every size: no step from one plan to another as the list grows.
+    left = docs.join(dropped.hint("shuffle_hash"), same, "left_anti")
     # Ids are unique as a rule; only a table that repeats rows takes this step.
     if not decided.where("stays and rows > 1").isEmpty():
         left = left.dropDuplicates(["doc_id", "text"])
