@@ -170,7 +170,8 @@ def join_near_copies(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc
         .withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("row"), "blocks").cast("int")), "group-members")
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("print"), F.col(text_col).alias("text"))
     # Small groups share a task; a large one has a task for every two of its blocks.
-    tiles = (members.join(texts, members["id"].eqNullSafe(texts["id"]) & (members["print"] == texts["print"]))
+    # Whole texts meet their group by a shuffle at every size, so disk use follows the input.
+    tiles = (texts.join(members.hint("shuffle_hash"), members["id"].eqNullSafe(texts["id"]) & (members["print"] == texts["print"]))
              .select("component", "row", "copies", "blocks", "block", "text",
                      F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
              .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
