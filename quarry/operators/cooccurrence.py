@@ -46,10 +46,12 @@ DEFAULT_K = 100
 
 
 def document_words(docs: DataFrame) -> DataFrame:
-    """doc_id, word: the distinct tokens of each document over all its lines."""
-    lines = spread(docs).select("doc_id", F.explode(split_lines(F.col("text"))).alias("_line"))
-    return (lines.select("doc_id", F.explode(tokenize(clean_line(F.col("_line")))).alias("word"))
-            .distinct())
+    """doc_id, word: the distinct tokens of each document over all its lines.
+
+    ``doc_id`` is unique, so repeats are removed within each row.
+    """
+    tokens = F.flatten(F.transform(split_lines(F.col("text")), lambda line: tokenize(clean_line(line))))
+    return spread(docs).select("doc_id", F.explode(F.array_distinct(tokens)).alias("word"))
 
 
 def shared_document_words(docs: DataFrame) -> DataFrame:
@@ -154,87 +156,48 @@ def _block_products(block_size: int):
     return run
 
 
-# Frequent vocabularies up to this size are multiplied whole inside each task
-# (a 2048 x 2048 float64 accumulator is 32 MB); larger ones go block by block.
-MAX_LOCAL_WORDS = 2048
-
-
-def _local_products(n_words: int, chunk: int = 2048):
-    """Per-task kernel: sums A^T A over the task's documents (rows of sorted indices)."""
-
-    def run(batches):
-        import numpy as np
-        import pandas as pd
-
-        acc = np.zeros((n_words, n_words), dtype=np.float64)
-        for pdf in batches:
-            lists = list(pdf["idxs"])
-            for start in range(0, len(lists), chunk):
-                part = lists[start:start + chunk]
-                lens = np.fromiter((len(x) for x in part), dtype=np.int64, count=len(part))
-                if not lens.sum():
-                    continue
-                m = np.zeros((len(part), n_words), dtype=np.float32)
-                m[np.repeat(np.arange(len(part)), lens),
-                  np.concatenate([np.asarray(x, dtype=np.int64) for x in part])] = 1.0
-                acc += (m.T @ m).astype(np.float64)
-        r, c = np.nonzero(np.triu(acc, 1))
-        if len(r):
-            yield pd.DataFrame({"i": r.astype("int32"), "j": c.astype("int32"),
-                                "n": acc[r, c].astype("int64")})
-
-    return run
-
-
 def document_pair_counts(docs: DataFrame, min_docs: int | None = None,
                          block_size: int = DEFAULT_BLOCK_SIZE,
                          salts: int | None = None,
-                         words: DataFrame | None = None,
-                         max_local_words: int = MAX_LOCAL_WORDS) -> DataFrame:
+                         words: DataFrame | None = None) -> DataFrame:
     """word_a, word_b, pair_count for ordered pairs of different words in >= min_docs documents.
 
     ``words`` may pass a precomputed ``document_words`` table. Each document
     becomes one row of its sorted frequent-word indices (one grouping by
-    document). If the frequent vocabulary has at most ``max_local_words``
-    words, every task multiplies its own documents' incidence matrix whole;
-    otherwise rows are split into salted block pairs first.
+    document), which is split into salted pairs of vocabulary blocks.
     """
     spark = docs.sparkSession
-    dw = words if words is not None else document_words(docs)
+    dw = words if words is not None else shared_document_words(docs)
     if min_docs is None:
         min_docs = min_docs_from_words(dw)
     min_docs = max(int(min_docs), 1)
     if salts is None:
         salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     index = materialize(_frequent_word_index(dw, min_docs), "frequent-words")
-    n_words = index.count()
-    per_doc = (dw.join(F.broadcast(index), "word")
+    # The index is as large as min_docs lets it be, so Spark checks its size before broadcasting.
+    per_doc = (dw.join(index, "word")
                .groupBy("doc_id").agg(F.array_sort(F.collect_list("idx")).alias("idxs")))
-    if n_words <= max_local_words:
-        partial = per_doc.select("idxs").mapInPandas(_local_products(max(n_words, 1)),
-                                                     _PARTIAL_SCHEMA)
-    else:
-        blocks = F.array_distinct(F.transform("idxs", lambda i: (i / block_size).cast("int")))
-
-        def in_block(b):
-            return F.filter(F.col("idxs"), lambda i: (i / block_size).cast("int") == b)
-
-        pairs_of_blocks = F.flatten(F.transform(
-            blocks, lambda x: F.transform(
-                F.filter(blocks, lambda y: y >= x),
-                lambda y: F.struct(x.alias("bi"), y.alias("bj"),
-                                   in_block(x).alias("ia"), in_block(y).alias("ib")))))
-        rows = (per_doc.select(
-                    F.pmod(F.xxhash64("doc_id"), F.lit(salts)).cast("int").alias("salt"),
-                    F.inline(pairs_of_blocks))
-                .repartition(salts, "bi", "bj", "salt")
-                .sortWithinPartitions("bi", "bj", "salt"))
-        partial = rows.select("bi", "bj", "salt", "ia", "ib").mapInPandas(
-            _block_products(block_size), _PARTIAL_SCHEMA)
+    blocks = F.array_distinct(F.transform("idxs", lambda i: (i / block_size).cast("int")))
+
+    def in_block(b):
+        return F.filter(F.col("idxs"), lambda i: (i / block_size).cast("int") == b)
+
+    pairs_of_blocks = F.flatten(F.transform(
+        blocks, lambda x: F.transform(
+            F.filter(blocks, lambda y: y >= x),
+            lambda y: F.struct(x.alias("bi"), y.alias("bj"),
+                               in_block(x).alias("ia"), in_block(y).alias("ib")))))
+    rows = (per_doc.select(
+                F.pmod(F.xxhash64("doc_id"), F.lit(salts)).cast("int").alias("salt"),
+                F.inline(pairs_of_blocks))
+            .repartition(salts, "bi", "bj", "salt")
+            .sortWithinPartitions("bi", "bj", "salt"))
+    partial = rows.select("bi", "bj", "salt", "ia", "ib").mapInPandas(
+        _block_products(block_size), _PARTIAL_SCHEMA)
     counts = (partial.groupBy("i", "j").agg(F.sum("n").alias("pair_count"))
               .where(F.col("pair_count") >= min_docs))
-    ia = F.broadcast(index.select(F.col("idx").alias("i"), F.col("word").alias("wi")))
-    ja = F.broadcast(index.select(F.col("idx").alias("j"), F.col("word").alias("wj")))
+    ia = index.select(F.col("idx").alias("i"), F.col("word").alias("wi"))
+    ja = index.select(F.col("idx").alias("j"), F.col("word").alias("wj"))
     named = counts.join(ia, "i").join(ja, "j")
     forward = named.select(F.col("wi").alias("word_a"), F.col("wj").alias("word_b"), "pair_count")
     backward = named.select(F.col("wj").alias("word_a"), F.col("wi").alias("word_b"), "pair_count")
@@ -287,41 +250,12 @@ FROM dpc d JOIN wdc w ON w.word = d.word_a
 ORDER BY rel_freq DESC, d.word_a, d.word_b LIMIT 100"""
 
 
-DEFAULT_SAMPLE_FLOOR = 2500
-
+def approx_document_pair_counts(docs: DataFrame, min_docs: int | None = None) -> DataFrame:
+    """word_a, word_b, est_docs for ordered pairs of frequent words, as a number for dashboards.
 
-def documents_with_tokens(docs: DataFrame) -> int:
-    """Number of documents holding at least one token (no shuffle: a filtered count)."""
-    tokens = F.flatten(F.transform(split_lines(F.col("text")),
-                                   lambda line: tokenize(clean_line(line))))
-    return spread(docs).where(F.size(tokens) > 0).count()
-
-
-def approx_document_pair_counts(docs: DataFrame, min_docs: int | None = None,
-                                sample_floor: int = DEFAULT_SAMPLE_FLOOR) -> DataFrame:
-    """word_a, word_b, est_docs for ordered pairs seen in about min_docs documents or more.
-
-    Documents are sampled by a hash of doc_id at rate
-    p = min(1, sample_floor / (0.8 * min_docs)), so a pair at the lower edge
-    (0.8 * min_docs documents) still has about ``sample_floor`` sampled
-    documents and a relative standard error of 1 / sqrt(sample_floor), 2% by
-    default: the 10% bound holds at five standard errors. The exact blocked
-    co-occurrence then runs on the sample only, with its threshold scaled by
-    p, and est_docs = sampled count / p; a pair and its reverse share one
-    estimate. The sample, and so the work, stops growing with the corpus once
-    min_docs exceeds sample_floor / 0.8; below that p = 1 and the counts are
-    exact.
+    Pairs are counted over all documents by the block products of
+    ``document_pair_counts``, which never list a document's pairs. They are
+    cheap enough that no sample is needed, so the estimate has no error.
     """
-    if min_docs is None:
-        min_docs = int(math.ceil(Fraction(str(DEFAULT_DOC_SHARE)) * documents_with_tokens(docs)))
-    min_docs = max(int(min_docs), 1)
-    p = min(Fraction(1), Fraction(sample_floor) / (Fraction(4, 5) * min_docs))
-    if p < 1:
-        scale = 1 << 30
-        cut = int(p * scale)
-        docs = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(scale)) < F.lit(cut))
-        p = Fraction(cut, scale)
-    sample_min = max(int(math.ceil(min_docs * p)), 1)
-    counts = document_pair_counts(docs, min_docs=sample_min)
-    return counts.select("word_a", "word_b",
-                         (F.col("pair_count") / F.lit(float(p))).alias("est_docs"))
+    counts = document_pair_counts(docs, min_docs)
+    return counts.select("word_a", "word_b", F.col("pair_count").cast("double").alias("est_docs"))

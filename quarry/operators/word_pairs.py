@@ -138,12 +138,11 @@ def odds_score(pair_count, word_count):
 def scored_word_pairs(docs: DataFrame) -> DataFrame:
     """word_a, word_b, pair_count, word_count, score for every distinct pair.
 
-    The join on word_a is a shuffle join between two aggregates; adaptive
-    execution splits a skewed word_a partition or broadcasts the word table
-    when its runtime size is small.
+    Both sides of the join on word_a are written tables, which lets adaptive
+    execution split a word that begins very many pairs over several tasks.
     """
     ptc = shared_pair_tail_counts(docs)
-    words = word_counts_from(ptc).withColumnRenamed("word", "word_a")
+    words = materialize(word_counts_from(ptc).withColumnRenamed("word", "word_a"), "word-counts")
     return (pair_counts_from(ptc).join(words, "word_a")
             .select("word_a", "word_b", "pair_count", "word_count",
                     odds_score(F.col("pair_count"), F.col("word_count")).alias("score")))
@@ -152,15 +151,13 @@ def scored_word_pairs(docs: DataFrame) -> DataFrame:
 def top_pairs_by_count(docs: DataFrame, n: int = DEFAULT_CANDIDATES) -> DataFrame:
     """position, word_a, word_b, pair_count: the n most frequent pairs.
 
-    ``row_number() <= n`` over one global ordering runs as a per-partition
-    ``WindowGroupLimit`` first, so at most n rows per partition reach the
-    final single-partition ranking.
+    The cut to n rows comes first, so that only they meet in one task for
+    numbering, however large n is.
     """
     order = Window.orderBy(F.col("pair_count").desc(), F.col("word_a"), F.col("word_b"))
-    return (pair_counts(docs)
-            .withColumn("position", F.row_number().over(order).cast("int"))
-            .where(F.col("position") <= n)
-            .select("position", "word_a", "word_b", "pair_count"))
+    return (top_pairs_by_count_from(pair_tail_counts(docs), n)
+            .select(F.row_number().over(order).cast("int").alias("position"),
+                    "word_a", "word_b", "pair_count"))
 
 
 def top_word_pairs(docs: DataFrame, candidates: int = DEFAULT_CANDIDATES,
@@ -209,10 +206,19 @@ def top_word_pairs_from_counts(ptc: DataFrame, candidates: int = DEFAULT_CANDIDA
     return top_pairs_by_score(scored, k)
 
 
+def first_word_totals(pairs: DataFrame) -> DataFrame:
+    """word_a, a_total: all pairs of each first word, written once.
+
+    A join with a written table can be split at a very frequent word; one
+    straight behind the aggregation cannot.
+    """
+    return materialize(pairs.groupBy("word_a").agg(F.sum("pair_count").alias("a_total")), "first-words")
+
+
 def pair_relative_frequency(docs: DataFrame) -> DataFrame:
     """word_a, word_b, pair_count, a_total, rel_freq = pair_count / a_total."""
-    pairs = pair_counts(docs)
-    totals = pairs.groupBy("word_a").agg(F.sum("pair_count").alias("a_total"))
+    pairs = pair_counts_from(shared_pair_tail_counts(docs))
+    totals = first_word_totals(pairs)
     return (pairs.join(totals, "word_a")
             .select("word_a", "word_b", "pair_count", "a_total",
                     (F.col("pair_count") / F.col("a_total")).alias("rel_freq")))
@@ -225,8 +231,8 @@ def top_conditional_pairs(docs: DataFrame, min_count: int = DEFAULT_MIN_COUNT,
     a_total covers every pair of word_a, so it is computed before the filter;
     the filter then shrinks the join's big side to the frequent pairs.
     """
-    pairs = pair_counts(docs)
-    totals = pairs.groupBy("word_a").agg(F.sum("pair_count").alias("a_total"))
+    pairs = pair_counts_from(shared_pair_tail_counts(docs))
+    totals = first_word_totals(pairs)
     frequent = pairs.where(F.col("pair_count") >= min_count)
     scored = (frequent.join(totals, "word_a")
               .select("word_a", "word_b", "pair_count", "a_total",

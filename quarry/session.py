@@ -27,6 +27,7 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app_name)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions or cores)
+    conf["spark.quarry.inputPartitions"] = str(cores)
     conf["spark.driver.memory"] = "16g"
     conf.update(extra or {})
     for key, value in conf.items():

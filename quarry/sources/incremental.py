@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import flights as fl
 from quarry.sources import raw_lines
-from quarry.sources.sinks import new_run_id
+from quarry.sources.sinks import new_run_id, read_if_present
 
 COMMITS = "_commits"
 MARKER_SCHEMA = "run_id string, kind string, key string"
@@ -40,10 +40,8 @@ def _commit(spark: SparkSession, root: str, run_id: str, kind: str, key: str = "
 
 def _commits(spark: SparkSession, root: str) -> DataFrame | None:
     path = os.path.join(root, COMMITS)
-    try:
-        return spark.read.schema(MARKER_SCHEMA).option("recursiveFileLookup", "true").json(path)
-    except Exception:
-        return None
+    return read_if_present(
+        spark.read.schema(MARKER_SCHEMA).option("recursiveFileLookup", "true"), path)
 
 
 def _committed_runs(spark: SparkSession, root: str) -> list[str]:

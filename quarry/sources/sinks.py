@@ -17,12 +17,23 @@ import datetime as dt
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 COMMITS = "_commits"
 
 
+def read_if_present(reader: DataFrameReader, path: str) -> DataFrame | None:
+    """The JSON files of ``path``, or None if there is no such path; other errors are raised."""
+    try:
+        return reader.json(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def write_text_lines(lines: DataFrame, path: str, column: str = "line",
                      single_file: bool = False) -> None:
     """Write one string column as text lines; fails if ``path`` exists.
@@ -76,9 +87,8 @@ def latest_committed_run(spark: SparkSession, commit_root: str,
                          output: str | None = None) -> str | None:
     """The newest committed run id under ``commit_root`` (that wrote ``output``), or None."""
     path = os.path.join(commit_root, COMMITS)
-    try:
-        runs = spark.read.schema("run_id string, outputs array<string>").json(path)
-    except Exception:
+    runs = read_if_present(spark.read.schema("run_id string, outputs array<string>"), path)
+    if runs is None:
         return None
     if output is not None:
         runs = runs.where(F.array_contains("outputs", output))

@@ -117,22 +117,14 @@ def read_deck_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer input splits than cores before CPU-heavy row work.
+    """Redistribute an input before CPU-heavy row work, if the session asks for it.
 
-    A small table stored as one Parquet row group is read by a single task,
-    which would tokenize or parse every row on one core. Such an input is
-    redistributed round-robin over the session's default parallelism. A large
-    input already has at least that many splits and passes through untouched,
-    so this never adds a shuffle of a big table.
+    A small table stored as one Parquet row group is read by a single task.
+    ``spark.quarry.inputPartitions`` names the number of partitions to deal such
+    inputs into; local sessions set it to their cores. Without the setting, as on
+    a cluster reading tables of many splits, inputs stay as they are.
     """
-    if df.isStreaming:
+    partitions = df.sparkSession.conf.get("spark.quarry.inputPartitions", None)
+    if df.isStreaming or not partitions:
         return df
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # A remote session exposes neither; its scan is left as it is.
-        return df
-    if splits < target:
-        return df.repartition(target)
-    return df
+    return df.repartition(int(partitions))

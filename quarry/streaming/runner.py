@@ -35,7 +35,11 @@ def start_published(aggregate: DataFrame, output: str, checkpoint: str,
     def publish(batch: DataFrame, batch_id: int) -> None:
         # A batch replayed after a restart gets a fresh suffix; both versions
         # hold the same complete totals.
-        publish_table(finish(batch), output, run_id=f"{batch_id:012d}-{uuid.uuid4().hex[:8]}")
+        batch = batch.persist()  # ``finish`` may read the totals several times
+        try:
+            publish_table(finish(batch), output, run_id=f"{batch_id:012d}-{uuid.uuid4().hex[:8]}")
+        finally:
+            batch.unpersist()
 
     writer = (aggregate.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint)

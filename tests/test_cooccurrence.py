@@ -52,17 +52,16 @@ def test_small_blocks_match_brute_force(spark):
                  .split(" ") if len(w) >= 2}
         for a, b in itertools.permutations(sorted(words), 2):
             expected[(a, b)] += 1
-    for block, local in ((2, 0), (3, 0), (512, 0), (512, 2048)):
+    for block in (2, 3, 512):
         got = {(r["word_a"], r["word_b"]): r["pair_count"]
-               for r in ops.document_pair_counts(df, min_docs=1, block_size=block, salts=3,
-                                                 max_local_words=local).collect()}
-        assert got == dict(expected), (block, local)
+               for r in ops.document_pair_counts(df, min_docs=1, block_size=block,
+                                                 salts=3).collect()}
+        assert got == dict(expected), block
 
 
 def test_approx_document_pairs_bounds(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/corpus_docs.parquet")
     md = ops.default_min_docs(docs)
-    assert ops.documents_with_tokens(docs) == ops.document_words(docs).select("doc_id").distinct().count()
     exact = {(r["word_a"], r["word_b"]): r["pair_count"]
              for r in ops.document_pair_counts(docs, min_docs=max(int(0.8 * md), 1)).collect()}
     got = {(r["word_a"], r["word_b"]): r["est_docs"]
@@ -75,16 +74,9 @@ def test_approx_document_pairs_bounds(spark, sf001):
             assert pair in got
 
 
-def test_approx_document_pairs_sampling_path(spark, sf001):
+def test_block_size_does_not_change_counts(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/corpus_docs.parquet")
-    got = ops.approx_document_pair_counts(docs, min_docs=25, sample_floor=10).collect()
-    est = {(r["word_a"], r["word_b"]): r["est_docs"] for r in got}
-    assert all(est[(b, a)] == v for (a, b), v in est.items())
-
-
-def test_blocked_path_matches_local_path(spark, sf001):
-    docs = spark.read.parquet(f"{sf001}/corpus_docs.parquet")
-    local = ops.document_pair_counts(docs, min_docs=20)
-    blocked = ops.document_pair_counts(docs, min_docs=20, block_size=64, max_local_words=0)
-    assert local.count() == blocked.count()
-    assert local.exceptAll(blocked).count() == 0
+    whole = ops.document_pair_counts(docs, min_docs=20)
+    blocked = ops.document_pair_counts(docs, min_docs=20, block_size=64)
+    assert whole.count() == blocked.count() > 0
+    assert whole.exceptAll(blocked).count() == 0

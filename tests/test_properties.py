@@ -87,9 +87,13 @@ def test_tokens_match_plain_python(spark, texts):
     assert got == expected
 
 
-def test_spread_leaves_split_inputs_alone(spark, sf001):
+def test_inputs_are_spread_only_on_request(spark):
     from quarry.sources.tables import spread
-    small = read_corpus(spark, sf001)
-    assert spread(small).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    wide = small.repartition(spark.sparkContext.defaultParallelism + 3)
-    assert spread(wide) is wide
+    small, setting = spark.range(10, numPartitions=1), "spark.quarry.inputPartitions"
+    cores = spark.conf.get(setting)
+    assert spread(small).rdd.getNumPartitions() == int(cores)
+    spark.conf.unset(setting)
+    try:
+        assert spread(small) is small
+    finally:
+        spark.conf.set(setting, cores)

@@ -34,3 +34,14 @@ def test_published_tables_switch_together(spark, scratch):
     assert sinks.latest_committed_run(spark, scratch, os.path.join(scratch, "y")) == "000010"
     assert [r.value for r in sinks.read_published(spark, os.path.join(scratch, "x"),
                                                   scratch).collect()] == ["a"]
+
+
+def test_unreadable_commits_fail_instead_of_counting_as_none(spark, scratch):
+    from quarry.sources import incremental
+    from quarry.streaming import text
+    assert incremental.loaded_files(spark, scratch + "/new") is None
+    for read in (lambda root: incremental.loaded_files(spark, root),
+                 lambda root: sinks.latest_committed_run(spark, root),
+                 lambda root: text._previous(spark, root, 1)):
+        with pytest.raises(Exception, match="(?i)nostore"):
+            read("nostore://bucket/table")
