@@ -251,11 +251,10 @@ ORDER BY rel_freq DESC, d.word_a, d.word_b LIMIT 100"""
 
 
 def approx_document_pair_counts(docs: DataFrame, min_docs: int | None = None) -> DataFrame:
-    """word_a, word_b, est_docs for ordered pairs of frequent words, as a number for dashboards.
+    """word_a, word_b, est_docs for ordered pairs of frequent words.
 
-    Pairs are counted over all documents by the block products of
-    ``document_pair_counts``, which never list a document's pairs. They are
-    cheap enough that no sample is needed, so the estimate has no error.
+    Counts all documents by the block products of ``document_pair_counts``,
+    which never list a document's pairs, so the estimate has no error.
     """
     counts = document_pair_counts(docs, min_docs)
     return counts.select("word_a", "word_b", F.col("pair_count").cast("double").alias("est_docs"))

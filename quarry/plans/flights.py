@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.operators import delays
 from quarry.operators import flights as ops
 from quarry.sources.tables import FLIGHT_COLUMNS, read_ontime
 
@@ -94,3 +95,15 @@ def airport_cumulative_totals(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def ontime_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.ontime_duplicates(read_ontime(spark, tables_dir), FLIGHT_COLUMNS)
+
+
+def carrier_delay_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delays.carrier_delay_causes(read_ontime(spark, tables_dir))
+
+
+def route_on_time_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delays.route_on_time_ranking(read_ontime(spark, tables_dir))
+
+
+def best_time_to_fly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delays.best_time_to_fly(read_ontime(spark, tables_dir))

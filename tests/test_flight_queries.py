@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from quarry.operators import delays
 from quarry.operators import flights as ops
 from quarry.plans import flights as plans
 from tests.oracle import assert_matches_sql
@@ -30,6 +31,9 @@ CASES = [
     (plans.carrier_cumulative_totals, ops.CARRIER_CUMULATIVE_TOTALS_SQL),
     (plans.airport_cumulative_totals, ops.AIRPORT_CUMULATIVE_TOTALS_SQL),
     (plans.ontime_duplicates, ops.ONTIME_DUPLICATES_SQL),
+    (plans.carrier_delay_causes, delays.CARRIER_DELAY_CAUSES_SQL),
+    (plans.route_on_time_ranking, delays.ROUTE_ON_TIME_RANKING_SQL),
+    (plans.best_time_to_fly, delays.BEST_TIME_TO_FLY_SQL),
 ]
 
 
