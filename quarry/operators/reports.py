@@ -48,8 +48,13 @@ def fixed_lines(k: int = 3) -> list[tuple[str, int, str, str, str]]:
     ]
 
 
-def render_flight_report(report: DataFrame, by: Sequence[str] = (), k: int = 3) -> DataFrame:
-    """*by, section, line_no, line from the rows of ``flight_report`` (optionally per group)."""
+def report_lines(report: DataFrame, by: Sequence[str] = (), k: int = 3,
+                 groups: DataFrame | None = None) -> DataFrame:
+    """*by, section, line_no, name, value (text) from the rows of ``flight_report``.
+
+    With ``by``, every group has a report of its own. ``groups`` lists the groups to
+    report, those without any rows included; by default they are those of the rows.
+    """
     by = list(by)
     spark = report.sparkSession
     value = (F.when(F.col("section") == CANCELLATION,
@@ -61,7 +66,8 @@ def render_flight_report(report: DataFrame, by: Sequence[str] = (), k: int = 3)
         F.col("position").cast("int").alias("position"),
         F.col("name"), value.alias("value"))
 
-    groups = report.select(*by).distinct() if by else spark.range(1).select()
+    if groups is None:
+        groups = report.select(*by).distinct() if by else spark.range(1).select()
     structs = [F.struct(F.lit(s).alias("section"), F.lit(b).alias("block"),
                         F.lit(0).alias("position"), F.lit(n).alias("name"),
                         F.lit(v).alias("value"), F.lit(w).alias("when"))
@@ -80,5 +86,11 @@ def render_flight_report(report: DataFrame, by: Sequence[str] = (), k: int = 3)
     order = Window.partitionBy(*keys).orderBy("block", "position")
     return lines.select(
         *by, "section",
-        F.row_number().over(order).cast("int").alias("line_no"),
-        F.concat(F.col("name"), F.lit("\t"), F.col("value")).alias("line"))
+        F.row_number().over(order).cast("int").alias("line_no"), "name", "value")
+
+
+def render_flight_report(report: DataFrame, by: Sequence[str] = (), k: int = 3,
+                         groups: DataFrame | None = None) -> DataFrame:
+    """*by, section, line_no, line: ``report_lines`` as ``name<TAB>value``."""
+    return report_lines(report, by, k, groups).select(
+        *by, "section", "line_no", F.concat("name", F.lit("\t"), "value").alias("line"))

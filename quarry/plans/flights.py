@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.operators import delays
+from quarry.operators import delays, forecast
 from quarry.operators import flights as ops
 from quarry.sources.tables import FLIGHT_COLUMNS, read_ontime
 
@@ -107,3 +107,7 @@ def route_on_time_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def best_time_to_fly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delays.best_time_to_fly(read_ontime(spark, tables_dir))
+
+
+def late_arrival_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.late_arrival_forecast(read_ontime(spark, tables_dir))

@@ -15,20 +15,29 @@ current and nothing partial becomes visible.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quarry.functions.formatting import shortest_decimal
 from quarry.operators import completeness, flights as fl, word_pairs
-from quarry.operators.reports import render_flight_report
+from quarry.operators.ranking import year_span
+from quarry.operators.reports import render_flight_report, report_lines
 from quarry.session import materialize, scratch_path, work_dir
 from quarry.sources import raw_lines
-from quarry.sources.sinks import new_run_id, publish_outputs, write_text_lines
-from quarry.sources.tables import (FLIGHT_FIELDS, read_corpus, read_deck_lines, read_ontime,
+from quarry.sources.sinks import (commit_run, new_run_id, publish_outputs, write_key_value,
+                                  write_reports)
+from quarry.sources.tables import (FLIGHT_COLUMNS, read_corpus, read_deck_lines, read_ontime,
                                   read_ontime_lines)
 
+# The columns that each flight report needs.
+REPORT_COLUMNS = {fl.ON_TIME: ["unique_carrier", "arr_delay"],
+                  fl.TAXI: ["year", "origin", "dest", "taxi_in", "taxi_out"],
+                  fl.CANCELLATION: ["cancelled", "cancellation_code"]}
+ALL_REPORT_COLUMNS = list(chain.from_iterable(REPORT_COLUMNS.values()))
+
 # Output folder suffixes of the three flight reports.
 SUFFIXES = {fl.ON_TIME: "_onScheduled", fl.TAXI: "_avgTaxiTime",
             fl.CANCELLATION: "_flightCancellationReason"}
@@ -41,51 +50,32 @@ def write_quarantine(rejects: DataFrame, quarantine: str, run_id: str) -> str:
     return path
 
 
-_PARSED_SCHEMA = T.StructType(
-    [T.StructField("source_file", T.StringType()), T.StructField("line_no", T.LongType()),
-     T.StructField("loaded_at", T.TimestampType())]
-    + [T.StructField(n, t) for n, t in FLIGHT_FIELDS]
-    + [T.StructField("line", T.StringType()), T.StructField("reason", T.StringType()),
-       T.StructField("kind", T.StringType())])
-
+def write_by_kind(parsed: DataFrame, quarantine: str, run_id: str) -> DataFrame:
+    """Write good and bad lines in one pass; return the good rows.
 
-def parse_once(spark: SparkSession, lines: DataFrame, quarantine: str, run_id: str,
-               mode: str = "drop") -> DataFrame:
-    """Parse raw flight lines in one pass; return the typed good rows.
-
-    Good rows and bad lines are written together, partitioned by kind, to a
-    table in the work folder; the bad lines (rare) are then copied to the
-    quarantine, and the caller reads only the typed good rows back, pruned to
-    the columns it uses.
+    Both go to one table in the work folder, partitioned by kind. The bad lines
+    (rare) are then copied to the quarantine.
     """
-    path = scratch_path(spark, "parsed-flight-lines")
-    (raw_lines.flight_lines_by_kind(lines, mode)
-     .write.mode("errorifexists").partitionBy("kind").parquet(path))
-    parsed = spark.read.schema(_PARSED_SCHEMA).parquet(path)
-    write_quarantine(parsed.where(F.col("kind") == raw_lines.BAD)
-                     .select("source_file", "line_no", "line", "reason"), quarantine, run_id)
-    return (parsed.where(F.col("kind") == raw_lines.GOOD)
-            .select("source_file", "line_no", "loaded_at", *[n for n, _ in FLIGHT_FIELDS]))
+    spark = parsed.sparkSession
+    path = scratch_path(spark, "parsed-lines")
+    parsed.write.mode("errorifexists").partitionBy("kind").parquet(path)
+    written = spark.read.schema(parsed.schema).parquet(path)
+    file = parsed.columns[1]
+    write_quarantine(written.where(F.col("kind") == raw_lines.BAD)
+                     .select(file, "line_no", "line", "reason"), quarantine, run_id)
+    return written.where(F.col("kind") == raw_lines.GOOD).drop("kind", "line", "reason")
 
 
-_PARSED_DECK_SCHEMA = T.StructType([
-    T.StructField("deck_file", T.StringType()), T.StructField("line_no", T.IntegerType()),
-    T.StructField("suit", T.StringType()), T.StructField("card_rank", T.IntegerType()),
-    T.StructField("line", T.StringType()), T.StructField("reason", T.StringType()),
-    T.StructField("kind", T.StringType())])
+def parse_once(lines: DataFrame, quarantine: str, run_id: str, mode: str = "drop",
+               columns: Sequence[str] = FLIGHT_COLUMNS) -> DataFrame:
+    """Parse raw flight lines in one pass; return ``columns`` of the typed good rows."""
+    return write_by_kind(raw_lines.flight_lines_by_kind(lines, mode, columns), quarantine, run_id)
 
 
-def parse_decks_once(spark: SparkSession, lines: DataFrame, quarantine: str, run_id: str,
+def parse_decks_once(lines: DataFrame, quarantine: str, run_id: str,
                      mode: str = "drop") -> DataFrame:
-    """Parse raw card lines in one pass; return the typed good rows (see ``parse_once``)."""
-    path = scratch_path(spark, "parsed-deck-lines")
-    (raw_lines.deck_lines_by_kind(lines, mode)
-     .write.mode("errorifexists").partitionBy("kind").parquet(path))
-    parsed = spark.read.schema(_PARSED_DECK_SCHEMA).parquet(path)
-    write_quarantine(parsed.where(F.col("kind") == raw_lines.BAD)
-                     .select("deck_file", "line_no", "line", "reason"), quarantine, run_id)
-    return (parsed.where(F.col("kind") == raw_lines.GOOD)
-            .select("deck_file", "line_no", "suit", "card_rank"))
+    """Parse raw card lines in one pass; return the typed good rows."""
+    return write_by_kind(raw_lines.deck_lines_by_kind(lines, mode), quarantine, run_id)
 
 
 def _report_rows(section: str, typed: DataFrame) -> DataFrame:
@@ -114,9 +104,8 @@ def publish_flight_report(report: DataFrame, prefix: str, sections: list[str] |
     # The report is a small written table; rendering it again per output is
     # cheaper than writing the rendered lines once more.
     rendered = render_flight_report(report, k=k)
-    outputs = {prefix + SUFFIXES[s]: rendered.where(F.col("section") == s)
-               .orderBy("line_no").select("line") for s in sections}
-    return publish_outputs(report.sparkSession, outputs, prefix, run_id)
+    outputs = {prefix + SUFFIXES[s]: rendered.where(F.col("section") == s) for s in sections}
+    return publish_outputs(report.sparkSession, outputs, prefix, run_id, order_by="line_no")
 
 
 def run_flight_job(spark: SparkSession, lines: DataFrame, section: str, prefix: str,
@@ -125,7 +114,7 @@ def run_flight_job(spark: SparkSession, lines: DataFrame, section: str, prefix:
     """One of the three flight reports over raw lines; returns its typed rows."""
     work_dir(spark)
     run_id = new_run_id()
-    flights = parse_once(spark, lines, quarantine, run_id, mode)
+    flights = parse_once(lines, quarantine, run_id, mode, REPORT_COLUMNS[section])
     if section == fl.ON_TIME:
         typed = fl.carrier_on_time_extremes(flights, threshold, k)
     elif section == fl.TAXI:
@@ -143,7 +132,7 @@ def run_flight_workflow(spark: SparkSession, lines: DataFrame, prefix: str, quar
     """All three reports from one parse; the three outputs are committed together."""
     work_dir(spark)
     run_id = new_run_id()
-    flights = parse_once(spark, lines, quarantine, run_id, mode)
+    flights = parse_once(lines, quarantine, run_id, mode, ALL_REPORT_COLUMNS)
     # The ranked report is tiny; writing it once is cheaper than re-ranking
     # it for each output and for the caller.
     report = materialize(fl.flight_report(flights, threshold, k), "flight-report")
@@ -151,21 +140,29 @@ def run_flight_workflow(spark: SparkSession, lines: DataFrame, prefix: str, quar
     return report
 
 
-def run_progressive_flight_workflow(spark: SparkSession, lines: DataFrame, output: str,
-                                    quarantine: str, threshold: int = fl.DEFAULT_THRESHOLD,
-                                    k: int = fl.DEFAULT_K, mode: str = "drop") -> DataFrame:
-    """The flight report for every cumulative range of years, one folder per through_year."""
+def run_progressive_reports(spark: SparkSession, lines: DataFrame, output: str,
+                            quarantine: str, threshold: int = fl.DEFAULT_THRESHOLD,
+                            k: int = fl.DEFAULT_K, mode: str = "drop"
+                            ) -> tuple[DataFrame, DataFrame]:
+    """The three reports for every cumulative range of years, ranges without data included.
+
+    Publishes one text file per range and section, in folders
+    ``through_year=<year>/section=<section>`` of a new version of ``output``. Returns
+    the ranked rows and the lines of the reports (name and value).
+    """
     work_dir(spark)
     run_id = new_run_id()
-    flights = parse_once(spark, lines, quarantine, run_id, mode)
+    flights = parse_once(lines, quarantine, run_id, mode, ALL_REPORT_COLUMNS)
     report = materialize(fl.progressive_flight_report(flights, threshold, k),
                          "progressive-report")
-    rendered = render_flight_report(report, by=["through_year"], k=k)
-    (rendered.repartition("through_year")
-     .sortWithinPartitions("through_year", "section", "line_no")
-     .select("through_year", F.concat_ws("\t", "section", "line").alias("value"))
-     .write.mode("errorifexists").partitionBy("through_year").text(output))
-    return report
+    first, last = year_span(flights)
+    years = spark.range(first or 0, last + 1 if last is not None else 0).select(
+        F.col("id").cast("int").alias("through_year"))
+    written = materialize(report_lines(report, ["through_year"], k, years), "report-lines")
+    write_reports(written.withColumn("line", F.concat("name", F.lit("\t"), "value")),
+                  os.path.join(output, f"run={run_id}"), ["through_year", "section"], "line_no")
+    commit_run(spark, output, run_id, [output])
+    return report, written.withColumn("value", F.col("value").cast("double"))
 
 
 def run_missing_cards_job(spark: SparkSession, lines: DataFrame, output: str, quarantine: str,
@@ -179,7 +176,7 @@ def run_missing_cards_job(spark: SparkSession, lines: DataFrame, output: str, qu
     """
     work_dir(spark)
     run_id = new_run_id()
-    cards = parse_decks_once(spark, lines, quarantine, run_id, mode)
+    cards = parse_decks_once(lines, quarantine, run_id, mode)
     report = materialize(completeness.missing_cards_report(cards, deck="deck_file"),
                          "missing-cards")
     (report.orderBy("deck_file", "suit")
@@ -192,8 +189,7 @@ def run_load_flight_lines(spark: SparkSession, lines: DataFrame, table: str, qua
                           mode: str = "drop") -> DataFrame:
     """Parse raw flight lines into a typed Parquet flight table plus a quarantine."""
     run_id = new_run_id()
-    raw_lines.parse_flight_lines(lines, mode).write.mode("errorifexists").parquet(table)
-    write_quarantine(raw_lines.flight_line_rejects(lines), quarantine, run_id)
+    parse_once(lines, quarantine, run_id, mode).write.mode("errorifexists").parquet(table)
     return spark.read.parquet(table)
 
 
@@ -201,21 +197,24 @@ def run_load_deck_lines(spark: SparkSession, lines: DataFrame, table: str, quara
                         mode: str = "drop") -> DataFrame:
     """Parse raw card lines into a typed Parquet card table plus a quarantine."""
     run_id = new_run_id()
-    raw_lines.parse_deck_lines(lines, mode).write.mode("errorifexists").parquet(table)
-    write_quarantine(raw_lines.deck_line_rejects(lines), quarantine, run_id)
+    parse_decks_once(lines, quarantine, run_id, mode).write.mode("errorifexists").parquet(table)
     return spark.read.parquet(table)
 
 
 def run_word_pair_job(spark: SparkSession, docs: DataFrame, output: str,
                       candidates: int = word_pairs.DEFAULT_CANDIDATES,
                       k: int = word_pairs.DEFAULT_K) -> DataFrame:
-    """Top pairs by the odds-like score; writes 'score<TAB>word_a word_b' in rank order."""
+    """Top pairs by the odds-like score, with their position.
+
+    Writes 'score<TAB>word_a word_b' in that order; refuses an existing output folder.
+    """
     work_dir(spark)
-    top = materialize(word_pairs.top_word_pairs(docs, candidates, k), "top-word-pairs")
-    lines = (top.orderBy(F.col("score").desc(), "word_a", "word_b")
-             .select(F.concat(shortest_decimal(F.col("score"), float32=True), F.lit("\t"),
-                              F.col("word_a"), F.lit(" "), F.col("word_b")).alias("line")))
-    write_text_lines(lines, output, single_file=True)
+    order = Window.orderBy(F.col("score").desc(), "word_a", "word_b")  # of k rows
+    top = materialize(word_pairs.top_word_pairs(docs, candidates, k)
+                      .withColumn("position", F.row_number().over(order)), "top-word-pairs")
+    write_key_value(top.select("position", shortest_decimal(F.col("score"), float32=True).alias("score"),
+                               F.concat_ws(" ", "word_a", "word_b").alias("pair")),
+                    output, "score", "pair", order_by="position")
     return top
 
 
@@ -249,9 +248,10 @@ def flight_workflow(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def progressive_flight_workflow(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = scratch_path(spark, "progressive-workflow")
-    return run_progressive_flight_workflow(spark, read_ontime_lines(spark, tables_dir),
-                                           os.path.join(root, "reports"),
-                                           os.path.join(root, "quarantine"))
+    ranked, _ = run_progressive_reports(spark, read_ontime_lines(spark, tables_dir),
+                                        os.path.join(root, "reports"),
+                                        os.path.join(root, "quarantine"))
+    return ranked
 
 
 def missing_cards_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -274,7 +274,8 @@ def load_deck_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def word_pair_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = scratch_path(spark, "word-pairs")
-    return run_word_pair_job(spark, read_corpus(spark, tables_dir), os.path.join(root, "top100"))
+    top = run_word_pair_job(spark, read_corpus(spark, tables_dir), os.path.join(root, "top100"))
+    return top.drop("position")
 
 
 def rendered_flight_report(spark: SparkSession, tables_dir: str) -> DataFrame:

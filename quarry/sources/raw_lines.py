@@ -20,10 +20,12 @@ bad line it meets, naming its file and line number.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.sources.tables import FLIGHT_FIELDS, spread
+from quarry.sources.tables import FLIGHT_COLUMNS, FLIGHT_FIELDS, spread
 
 GOOD, BAD, BLANK, HEADER = "good", "bad", "blank", "header"
 FIELD_COUNT, BAD_INTEGER, BAD_RANK = "field_count", "bad_integer", "bad_rank"
@@ -167,8 +169,9 @@ def parse_flight_lines(lines: DataFrame, mode: str = "drop") -> DataFrame:
     return good.select("source_file", "line_no", "loaded_at", *_typed_flight_columns())
 
 
-def flight_lines_by_kind(lines: DataFrame, mode: str = "drop") -> DataFrame:
-    """kind ('good' | 'bad'), the typed columns (good lines), line and reason (bad lines).
+def flight_lines_by_kind(lines: DataFrame, mode: str = "drop",
+                         columns: Sequence[str] = FLIGHT_COLUMNS) -> DataFrame:
+    """kind ('good' | 'bad'), the typed ``columns`` (good lines), line and reason (bad lines).
 
     One pass over the lines yields both the typed rows and the quarantine;
     written partitioned by ``kind``, either side is read back alone.
@@ -179,7 +182,7 @@ def flight_lines_by_kind(lines: DataFrame, mode: str = "drop") -> DataFrame:
         classified = _fail_on_bad(classified, "source_file", "flight")
     good = F.col("kind") == GOOD
     cols = [F.when(good, c).alias(name)
-            for c, (name, _) in zip(_typed_flight_values(), FLIGHT_FIELDS)]
+            for c, name in zip(_typed_flight_values(), FLIGHT_COLUMNS) if name in columns]
     return (classified.where(F.col("kind").isin(GOOD, BAD))
             .select("kind", "source_file", "line_no", "loaded_at", *cols,
                     F.when(~good, F.col("line")).alias("line"), "reason"))

@@ -1,7 +1,7 @@
 """Writers for reports and tables.
 
-* ``write_text_lines`` / ``write_key_value``: one text file set per call,
-  refusing a folder that already exists (nothing is ever overwritten).
+* ``write_text_lines`` / ``write_key_value`` / ``write_reports``: one text file set
+  per call, refusing a folder that already exists (nothing is ever overwritten).
 * Published outputs: a job that "replaces" its outputs writes a new version
   ``<root>/run=<run_id>`` of each output and then commits the run with one
   marker folder ``<commits>/run=<run_id>``. Readers take, for every output,
@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -34,25 +35,34 @@ def read_if_present(reader: DataFrameReader, path: str) -> DataFrame | None:
         return None
 
 
-def write_text_lines(lines: DataFrame, path: str, column: str = "line",
-                     single_file: bool = False) -> None:
-    """Write one string column as text lines; fails if ``path`` exists.
+def write_text_lines(lines: DataFrame, path: str, order_by: str | None = None) -> None:
+    """Write the column ``line`` as text lines; fails if ``path`` exists.
 
-    ``single_file`` is for bounded reports only (a top-k list): it keeps the
-    rows in their current order in one file.
+    ``order_by`` is for bounded reports only (a top-k list): it puts all lines
+    in one file, in the order of that column.
     """
-    out = lines.select(F.col(column).alias("value"))
-    if single_file:
-        out = out.coalesce(1)
-    out.write.mode("errorifexists").text(path)
+    if order_by:
+        lines = lines.repartition(1).sortWithinPartitions(order_by)
+    lines.select(F.col("line").alias("value")).write.mode("errorifexists").text(path)
 
 
 def write_key_value(df: DataFrame, path: str, key: str, value: str,
-                    single_file: bool = False) -> None:
+                    order_by: str | None = None) -> None:
     """Write ``key<TAB>value`` lines; fails if ``path`` exists."""
-    lines = df.select(F.concat_ws("\t", F.col(key).cast("string"),
-                                  F.col(value).cast("string")).alias("line"))
-    write_text_lines(lines, path, single_file=single_file)
+    line = F.concat_ws("\t", F.col(key).cast("string"), F.col(value).cast("string"))
+    write_text_lines(df.withColumn("line", line), path, order_by)
+
+
+def write_reports(lines: DataFrame, path: str, keys: Sequence[str], order_by: str) -> None:
+    """Write one text file of ``line`` for each value of ``keys``, in the order of a column.
+
+    Files lie in folders ``<key>=<value>``; no key is null or empty. Fails if ``path`` exists.
+    """
+    # Without the coalesce, Spark sorts once more by the keys alone and may mix the lines.
+    named = lines.select(*[F.coalesce(F.col(k).cast("string"), F.lit("")).alias(k) for k in keys], order_by,
+                         F.coalesce("line", F.lit("")).alias("value"))
+    (named.repartition(*keys).sortWithinPartitions(*keys, order_by).drop(order_by)
+     .write.mode("errorifexists").partitionBy(*keys).text(path))
 
 
 def new_run_id() -> str:
@@ -62,12 +72,12 @@ def new_run_id() -> str:
 
 
 def publish_outputs(spark: SparkSession, outputs: dict[str, DataFrame], commit_root: str,
-                    run_id: str | None = None, single_file: bool = True,
+                    run_id: str | None = None, order_by: str | None = None,
                     fmt: str = "text") -> str:
     """Write each ``root -> frame`` as a new version, then commit them together.
 
-    ``fmt='text'`` writes a ``line`` column as text lines, ``'parquet'`` the
-    frame as is. Returns the run id. Each output is written by its own job,
+    ``fmt='text'`` writes a ``line`` column as text lines (see ``write_text_lines``),
+    ``'parquet'`` the frame as is. Returns the run id. Each output is written by its own job,
     so the frames should be cheap to compute (bounded reports or state).
     """
     run_id = run_id or new_run_id()
@@ -76,11 +86,16 @@ def publish_outputs(spark: SparkSession, outputs: dict[str, DataFrame], commit_r
         if fmt == "parquet":
             frame.write.mode("errorifexists").parquet(path)
         else:
-            write_text_lines(frame, path, single_file=single_file)
-    marker = spark.createDataFrame([(run_id, sorted(outputs))], "run_id string, outputs array<string>")
+            write_text_lines(frame, path, order_by)
+    commit_run(spark, commit_root, run_id, sorted(outputs))
+    return run_id
+
+
+def commit_run(spark: SparkSession, commit_root: str, run_id: str, outputs: list[str]) -> None:
+    """Make the versions that a run wrote of ``outputs`` the current ones."""
+    marker = spark.createDataFrame([(run_id, outputs)], "run_id string, outputs array<string>")
     marker.coalesce(1).write.mode("errorifexists").json(
         os.path.join(commit_root, COMMITS, f"run={run_id}"))
-    return run_id
 
 
 def latest_committed_run(spark: SparkSession, commit_root: str,
@@ -108,10 +123,7 @@ def publish_table(df: DataFrame, root: str, run_id: str | None = None) -> str:
     """Write ``df`` as Parquet version ``<root>/run=<run_id>`` and commit it."""
     run_id = run_id or new_run_id()
     df.write.mode("errorifexists").parquet(os.path.join(root, f"run={run_id}"))
-    marker = df.sparkSession.createDataFrame([(run_id, [root])],
-                                             "run_id string, outputs array<string>")
-    marker.coalesce(1).write.mode("errorifexists").json(
-        os.path.join(root, COMMITS, f"run={run_id}"))
+    commit_run(df.sparkSession, root, run_id, [root])
     return run_id
 
 

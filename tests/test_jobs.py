@@ -11,7 +11,7 @@ from quarry.operators.reports import render_flight_report
 from quarry.plans import jobs
 from quarry.sources import raw_lines
 from quarry.sources.sinks import read_published
-from quarry.sources.tables import read_corpus, read_deck_lines, read_ontime_lines
+from quarry.sources.tables import FLIGHT_COLUMNS, read_corpus, read_deck_lines, read_ontime_lines
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -105,8 +105,36 @@ def test_missing_cards_job_files(spark, sf001, scratch):
     out = os.path.join(scratch, "cards")
     report = jobs.run_missing_cards_job(spark, read_deck_lines(spark, sf001), out,
                                         os.path.join(scratch, "q"))
-    written = spark.read.text(out)
-    assert written.count() == report.count()
+    parts = sorted(name for name in os.listdir(out) if name.startswith("part-"))
+    written = [line for name in parts for line in open(os.path.join(out, name)).read().splitlines()]
+    assert written == sorted(f"{r.deck_file}\t{r.suit}\t{r.missing}" for r in report.collect())
+
+
+def test_progressive_reports_cover_years_without_data(spark, scratch):
+    # Made-up flights: 1999 has none of the values that a report needs, 2000 has no flight.
+    def flight(year, delay):
+        values = {"year": year, "unique_carrier": "AA", "arr_delay": delay, "cancelled": 0}
+        return ",".join(str(values.get(name, "NA")) for name in FLIGHT_COLUMNS)
+    lines = spark.createDataFrame([("f", 1, flight(1999, "NA")), ("f", 2, flight(2001, 9)), ("f", 3, "bad")],
+                                  "source_file string, line_no long, line string").withColumn(
+                                      "loaded_at", F.current_timestamp())
+    out = os.path.join(scratch, "reports")
+    for _ in range(2):
+        _, written = jobs.run_progressive_reports(spark, lines, out, os.path.join(scratch, "q"))
+    on_time = {year: [r.name for r in written.where(f"through_year = {year} and section = 'on_time'")
+                      .orderBy("line_no").collect()] for year in (1999, 2000, 2001)}
+    headings = ["Highest 3 Probability", "Lowest 3 Probability"]
+    assert on_time == {1999: headings, 2000: headings, 2001: [headings[0], "AA", headings[1], "AA"]}
+    files = read_published(spark, out, out)
+    assert files.select("through_year", "section").distinct().count() == 9
+    assert [r.value for r in files.where("through_year = 2001 and section = 'on_time'").collect()] == \
+        ["Highest 3 Probability\t0.0", "AA\t0.5", "Lowest 3 Probability\t0.0", "AA\t0.5"]
+
+
+def test_jobs_write_only_the_columns_they_use(spark, sf0001, scratch):
+    flights = jobs.parse_once(read_ontime_lines(spark, sf0001), scratch, "1",
+                              columns=jobs.REPORT_COLUMNS["on_time"])
+    assert flights.columns == ["source_file", "line_no", "loaded_at", "unique_carrier", "arr_delay"]
 
 
 def test_strict_card_job_fails_without_output(spark, sf0001, scratch):

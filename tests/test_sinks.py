@@ -13,8 +13,8 @@ def test_key_value_round_trip_and_refusal(spark, scratch):
     df = spark.createDataFrame([("CLUBS", "7  8 "), ("HEARTS", "None of the cards are missing")],
                                "suit string, missing string")
     path = os.path.join(scratch, "kv")
-    sinks.write_key_value(df, path, "suit", "missing", single_file=True)
-    lines = sorted(r.value for r in spark.read.text(path).collect())
+    sinks.write_key_value(df, path, "suit", "missing", order_by="suit")
+    lines = [r.value for r in spark.read.text(path).collect()]
     assert lines == ["CLUBS\t7  8 ", "HEARTS\tNone of the cards are missing"]
     with pytest.raises(Exception):
         sinks.write_key_value(df, path, "suit", "missing")
