@@ -3,9 +3,9 @@
 Both tables are folders of immutable runs plus commit markers, written with
 plain Spark writers:
 
-* ``append_new_files``: every run writes the parsed rows of the files not
-  yet loaded, the list of those files and their rejected lines, and then
-  one commit marker. Readers see only committed runs, and a file counts as
+* ``append_new_files``: every run parses the files not yet loaded, writes
+  their typed rows and rejected lines in one pass, then the list of those
+  files, and then one commit marker. Readers see only committed runs, and a file counts as
   loaded only through a committed run, so a run stopped midway leaves no
   trace: its files are offered again next time. Runs are sequential; two
   runs started at the same moment could both load a new file.
@@ -24,13 +24,20 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.operators import flights as fl
 from quarry.sources import raw_lines
 from quarry.sources.sinks import new_run_id, read_if_present
+from quarry.sources.tables import FLIGHT_FIELDS
 
 COMMITS = "_commits"
 MARKER_SCHEMA = "run_id string, kind string, key string"
+LINES_SCHEMA = T.StructType(
+    [T.StructField("source_file", T.StringType()), T.StructField("line_no", T.LongType()),
+     T.StructField("loaded_at", T.TimestampType())]
+    + [T.StructField(name, dtype) for name, dtype in FLIGHT_FIELDS]
+    + [T.StructField(name, T.StringType()) for name in ("line", "reason", "kind", "run")])
 
 
 def _commit(spark: SparkSession, root: str, run_id: str, kind: str, key: str = "") -> None:
@@ -44,11 +51,13 @@ def _commits(spark: SparkSession, root: str) -> DataFrame | None:
         spark.read.schema(MARKER_SCHEMA).option("recursiveFileLookup", "true"), path)
 
 
-def _committed_runs(spark: SparkSession, root: str) -> list[str]:
+def _committed(spark: SparkSession, root: str, part: str, schema: str | T.StructType) -> DataFrame | None:
+    """What committed runs wrote to the folder ``part`` of ``root``, or None before the first."""
     commits = _commits(spark, root)
     if commits is None:
-        return []
-    return sorted(r["run_id"] for r in commits.select("run_id").distinct().collect())
+        return None
+    written = spark.read.schema(schema).parquet(os.path.join(root, part))
+    return written.join(commits.select(F.col("run_id").alias("run")), "run", "left_semi").drop("run")
 
 
 # --------------------------------------------------------------------------
@@ -57,18 +66,20 @@ def _committed_runs(spark: SparkSession, root: str) -> list[str]:
 
 def loaded_files(spark: SparkSession, root: str) -> DataFrame | None:
     """source_file of every file loaded by a committed run."""
-    runs = _committed_runs(spark, root)
-    if not runs:
-        return None
-    return spark.read.parquet(*[os.path.join(root, "files", f"run-{r}") for r in runs])
+    return _committed(spark, root, "files", "source_file string, run string")
 
 
 def read_flight_table(spark: SparkSession, root: str) -> DataFrame | None:
     """The typed flight rows of every committed run."""
-    runs = _committed_runs(spark, root)
-    if not runs:
-        return None
-    return spark.read.parquet(*[os.path.join(root, "rows", f"run-{r}") for r in runs])
+    lines = _committed(spark, root, "lines", LINES_SCHEMA)
+    return None if lines is None else lines.where(F.col("kind") == raw_lines.GOOD).drop("kind", "line", "reason")
+
+
+def read_rejected_lines(spark: SparkSession, root: str) -> DataFrame | None:
+    """source_file, line_no, line, reason of the lines that committed runs could not parse."""
+    lines = _committed(spark, root, "lines", LINES_SCHEMA)
+    return None if lines is None else lines.where(F.col("kind") == raw_lines.BAD).select(
+        "source_file", "line_no", "line", "reason")
 
 
 def append_new_files(spark: SparkSession, lines: DataFrame, root: str,
@@ -81,12 +92,10 @@ def append_new_files(spark: SparkSession, lines: DataFrame, root: str,
     run_id = new_run_id()
     done = loaded_files(spark, root)
     new = lines.join(done, "source_file", "left_anti") if done is not None else lines
-    raw_lines.parse_flight_lines(new, mode).write.mode("errorifexists").parquet(
-        os.path.join(root, "rows", f"run-{run_id}"))
-    raw_lines.flight_line_rejects(new).write.mode("errorifexists").parquet(
-        os.path.join(root, "quarantine", f"run-{run_id}"))
+    raw_lines.flight_lines_by_kind(new, mode).write.mode("errorifexists").partitionBy("kind").parquet(
+        os.path.join(root, "lines", f"run={run_id}"))
     new.select("source_file").distinct().write.mode("errorifexists").parquet(
-        os.path.join(root, "files", f"run-{run_id}"))
+        os.path.join(root, "files", f"run={run_id}"))
     _commit(spark, root, run_id, "append")
     return run_id
 

@@ -196,7 +196,7 @@ def flight_line_rejects(lines: DataFrame) -> DataFrame:
 
 def flight_line_quality(lines: DataFrame) -> DataFrame:
     """Per delivered file: loaded_at, n_lines, n_blank, n_header, n_rows, n_rejected,
-    n_distinct_lines (distinct texts among good lines)."""
+    n_distinct_lines (distinct texts among good lines, one trailing CR aside)."""
     c = classify_flight_lines(lines)
     kind = F.col("kind")
     return c.groupBy("source_file").agg(
@@ -206,7 +206,7 @@ def flight_line_quality(lines: DataFrame) -> DataFrame:
         F.count_if(kind == HEADER).alias("n_header"),
         F.count_if(kind == GOOD).alias("n_rows"),
         F.count_if(kind == BAD).alias("n_rejected"),
-        F.count_distinct(F.when(kind == GOOD, F.col("line"))).alias("n_distinct_lines"))
+        F.count_distinct(F.when(kind == GOOD, strip_one_cr(F.col("line")))).alias("n_distinct_lines"))
 
 
 # --------------------------------------------------------------------------
@@ -315,7 +315,7 @@ SELECT source_file, max(loaded_at) AS loaded_at, CAST(count(*) AS BIGINT) AS n_l
        CAST(count(*) FILTER (WHERE kind = 'header') AS BIGINT) AS n_header,
        CAST(count(*) FILTER (WHERE kind = 'good') AS BIGINT) AS n_rows,
        CAST(count(*) FILTER (WHERE kind = 'bad') AS BIGINT) AS n_rejected,
-       CAST(count(DISTINCT line) FILTER (WHERE kind = 'good') AS BIGINT) AS n_distinct_lines
+       CAST(count(DISTINCT body) FILTER (WHERE kind = 'good') AS BIGINT) AS n_distinct_lines
 FROM k GROUP BY source_file"""
 
 _DECK_LINES_SQL = """b AS (

@@ -32,8 +32,8 @@ def test_append_in_groups_with_a_stopped_run(spark, sf001, scratch):
     group = F.abs(F.xxhash64("source_file")) % 3
     inc.append_new_files(spark, lines.where(group == 0), root)
     # A run that wrote rows but stopped before its commit: invisible afterwards.
-    stopped = raw_lines.parse_flight_lines(lines.where(group == 1))
-    stopped.write.parquet(os.path.join(root, "rows", "run-stopped"))
+    stopped = raw_lines.flight_lines_by_kind(lines.where(group == 1))
+    stopped.write.partitionBy("kind").parquet(os.path.join(root, "lines", "run=stopped"))
     inc.append_new_files(spark, lines.where(group <= 1), root)
     inc.append_new_files(spark, lines, root)
     inc.append_new_files(spark, lines, root)
@@ -42,6 +42,8 @@ def test_append_in_groups_with_a_stopped_run(spark, sf001, scratch):
     assert table.count() == expected.count()
     assert table.exceptAll(expected).count() == 0
     assert expected.exceptAll(table).count() == 0
+    assert sorted(inc.read_rejected_lines(spark, root).collect()) == \
+        sorted(raw_lines.flight_line_rejects(lines).collect())
 
 
 def test_rerunning_a_year_replaces_it(spark, sf001, scratch):
