@@ -33,17 +33,26 @@ def in_rank_range(rank: Column) -> Column:
     return rank.between(LOW_RANK, HIGH_RANK)
 
 
-def deck_groups(cards: DataFrame, deck: str = "deck_id") -> DataFrame:
-    """deck, suit: the four standard suits of every deck plus every suit it holds.
+def with_standard_suits(groups: DataFrame, deck: str = "deck_id") -> DataFrame:
+    """``groups``, one row per deck and suit, and a row for every standard suit a deck lacks.
 
-    Standard suits are generated per deck with ``explode`` (no join), then
-    unioned with the observed (deck, suit) pairs and de-duplicated.
+    Each row brings the four standard suits along without values, and a second
+    grouping merges them, so the cards are read once and nothing is joined. The
+    values of a suit that no card has are NULL.
     """
-    decks = cards.select(deck).distinct()
-    standard = decks.select(deck, F.explode(F.array(*[F.lit(s) for s in STANDARD_SUITS]))
-                            .alias("suit"))
-    observed = cards.select(deck, "suit")
-    return standard.unionByName(observed).distinct()
+    values = [f for f in groups.schema if f.name not in (deck, "suit")]
+    added = [F.struct(F.lit(suit).alias("suit"), *[F.lit(None).cast(f.dataType).alias(f.name) for f in values])
+             for suit in STANDARD_SUITS]
+    own = F.struct("suit", *[f.name for f in values])
+    return (groups.select(deck, F.inline(F.array(own, *added)))
+            .groupBy(deck, "suit").agg(*[F.max(f.name).alias(f.name) for f in values]))
+
+
+def held_mask() -> Column:
+    """Aggregate: the bits of all ranks held."""
+    bit = F.when(in_rank_range(F.col("card_rank")),
+                 F.call_function("shiftleft", F.lit(1), F.col("card_rank")))
+    return F.coalesce(F.bit_or(bit), F.lit(0))
 
 
 def suit_masks(cards: DataFrame, deck: str = "deck_id") -> DataFrame:
@@ -54,23 +63,19 @@ def suit_masks(cards: DataFrame, deck: str = "deck_id") -> DataFrame:
     state of a streaming aggregation. Other ranks and NULL set no bit but
     still make the suit a group of its deck.
     """
-    bit = F.when(in_rank_range(F.col("card_rank")),
-                 F.call_function("shiftleft", F.lit(1), F.col("card_rank")))
-    return cards.groupBy(deck, "suit").agg(F.coalesce(F.bit_or(bit), F.lit(0)).alias("mask"))
+    return cards.groupBy(deck, "suit").agg(held_mask().alias("mask"))
+
+
+def absent_ranks(mask: Column) -> Column:
+    """The ranks whose bits are not set, ascending; all of them for NULL."""
+    return F.filter(F.sequence(F.lit(LOW_RANK), F.lit(HIGH_RANK)), lambda r: F.call_function(
+        "shiftright", F.coalesce(mask, F.lit(0)), r).bitwiseAND(F.lit(1)) == 0)
 
 
 def missing_from_masks(masks: DataFrame, deck: str = "deck_id") -> DataFrame:
     """deck, suit, missing, n_missing for every group, from ``suit_masks`` rows."""
-    decks = masks.select(deck).distinct()
-    standard = decks.select(deck, F.explode(F.array(*[F.lit(s) for s in STANDARD_SUITS]))
-                            .alias("suit"))
-    groups = standard.unionByName(masks.select(deck, "suit")).distinct()
-    full = F.sequence(F.lit(LOW_RANK), F.lit(HIGH_RANK))
-    mask = F.coalesce(F.col("mask"), F.lit(0))
-    missing = F.filter(
-        full, lambda r: F.call_function("shiftright", mask, r).bitwiseAND(F.lit(1)) == 0)
-    return (groups.join(masks, [deck, "suit"], "left")
-            .select(deck, "suit", missing.alias("missing"))
+    return (with_standard_suits(masks, deck)
+            .select(deck, "suit", absent_ranks(F.col("mask")).alias("missing"))
             .withColumn("n_missing", F.size("missing")))
 
 
@@ -99,7 +104,7 @@ def report_from_masks(masks: DataFrame, deck: str = "deck_id") -> DataFrame:
 
 def expected_cards(cards: DataFrame, deck: str = "deck_id") -> DataFrame:
     """deck, suit, card_rank: 13 rows for every group of every deck."""
-    return deck_groups(cards, deck).select(
+    return with_standard_suits(suit_masks(cards, deck), deck).select(
         deck, "suit",
         F.explode(F.sequence(F.lit(LOW_RANK), F.lit(HIGH_RANK))).alias("card_rank"))
 
@@ -124,31 +129,24 @@ def suit_holdings(cards: DataFrame, deck: str = "deck_id") -> DataFrame:
                  .alias("rank_sum")))
 
 
+def rank_sums(cards: DataFrame, deck: str = "deck_id") -> DataFrame:
+    """deck, suit, rank_sum, checksum_complete (rank_sum > 90) and mask, for every group."""
+    sums = cards.groupBy(deck, "suit").agg(
+        F.sum(F.col("card_rank").cast("long")).alias("rank_sum"), held_mask().alias("mask"))
+    return (with_standard_suits(sums, deck)
+            .withColumn("rank_sum", F.coalesce("rank_sum", F.lit(0).cast("long")))
+            .withColumn("checksum_complete", F.col("rank_sum") > CHECKSUM_LIMIT))
+
+
 def suit_checksum(cards: DataFrame, deck: str = "deck_id") -> DataFrame:
     """deck, suit, rank_sum, checksum_complete (rank_sum > 90), for every group."""
-    sums = (cards.groupBy(deck, "suit")
-            .agg(F.sum(F.col("card_rank").cast("long")).alias("rank_sum")))
-    return (deck_groups(cards, deck).join(sums, [deck, "suit"], "left")
-            .select(deck, "suit",
-                    F.coalesce("rank_sum", F.lit(0).cast("long")).alias("rank_sum"))
-            .withColumn("checksum_complete", F.col("rank_sum") > CHECKSUM_LIMIT))
+    return rank_sums(cards, deck).select(deck, "suit", "rank_sum", "checksum_complete")
 
 
 def checksum_disagreements(cards: DataFrame, deck: str = "deck_id") -> DataFrame:
     """Groups whose sum verdict differs from the true set comparison."""
-    per_group = (cards.groupBy(deck, "suit")
-                 .agg(F.sum(F.col("card_rank").cast("long")).alias("rank_sum"),
-                      F.collect_set(F.when(in_rank_range(F.col("card_rank")),
-                                           F.col("card_rank"))).alias("held")))
-    full = F.sequence(F.lit(LOW_RANK), F.lit(HIGH_RANK))
-    joined = deck_groups(cards, deck).join(per_group, [deck, "suit"], "left")
-    out = joined.select(
-        deck, "suit",
-        F.coalesce("rank_sum", F.lit(0).cast("long")).alias("rank_sum"),
-        F.size(F.array_except(full, F.coalesce("held", F.array().cast("array<int>"))))
-        .alias("n_missing"))
-    out = out.withColumn("checksum_complete", F.col("rank_sum") > CHECKSUM_LIMIT)
-    return (out.where(F.col("checksum_complete") != (F.col("n_missing") == 0))
+    return (rank_sums(cards, deck).withColumn("n_missing", F.size(absent_ranks(F.col("mask"))))
+            .where(F.col("checksum_complete") != (F.col("n_missing") == 0))
             .select(deck, "suit", "rank_sum", "checksum_complete", "n_missing"))
 
 

@@ -1,91 +1,43 @@
 """Approximate most frequent adjacent pairs with a bounded, one-sided count error.
 
-For corpora whose exact pair table is too large to shuffle, each task counts
-its own pairs and ships only the *locally heavy* ones: a task holding N_p
-pair occurrences ships the pairs it saw more than t_p = floor(eps * N_p)
-times (at most 1 / eps of them), plus one marker row carrying t_p. The
-shuffle therefore carries at most 1 / eps rows per task, whatever the
-vocabulary.
-
-For a pair with exact count c, a task that did not ship it saw it at most
-t_p times, so
-
-    est = (sum of shipped local counts) + (sum of t_p over tasks that did not ship it)
-
-satisfies c <= est <= c + sum(t_p) <= c + eps * N. The n pairs with the
-largest estimates (ties by word_a, word_b) then include every pair with
-c >= T + 2e and no pair with c < T - 2e, where T is the n-th largest exact
-count and e = eps * N. When e < 1 every threshold is 0 and the counts are
-exact.
-
-Inside a task, pairs are keyed by a 64-bit hash computed in the JVM and
-counted with numpy; words are kept only for the distinct keys of the task.
+For corpora whose exact pair table is too large to shuffle. Every task keeps a
+frequent-items sketch of fixed size, and only the sketches are sent and merged,
+whatever the vocabulary. A sketch that tracks at least 3.5 / eps items
+overestimates a count by at most eps * N, N being all pair occurrences, and
+never underestimates it. The n pairs with the largest estimates then include
+every pair with a count c >= T + 2e and none with c < T - 2e, where T is the
+n-th largest exact count and e = eps * N. When e < 1 the sketch holds every pair
+and the counts are exact.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quarry.functions.text import adjacent_pair_structs, if_pairable
 from quarry.operators.word_pairs import DEFAULT_CANDIDATES, line_tokens
-from quarry.session import materialize
 
 DEFAULT_EPSILON = "0.0001"
 
-_LOCAL_SCHEMA = T.StructType([
-    T.StructField("word_a", T.StringType()),
-    T.StructField("word_b", T.StringType()),
-    T.StructField("c", T.LongType()),
-    T.StructField("t", T.LongType()),
-])
-
-
-def _local_heavy(num: int, den: int):
-    """Per-task kernel: exact local counts, shipped above floor(num / den * N_p)."""
-
-    def run(batches):
-        import numpy as np
-        import pandas as pd
-
-        keys, words, n = [], [], 0
-        for pdf in batches:
-            n += len(pdf)
-            keys.append(pdf["h"].to_numpy(dtype=np.int64))
-            words.append(pdf.drop_duplicates("h"))
-        threshold = (n * num) // den
-        if n:
-            uniq, counts = np.unique(np.concatenate(keys), return_counts=True)
-            heavy = pd.Series(counts[counts > threshold], index=uniq[counts > threshold])
-            if len(heavy):
-                named = (pd.concat(words).drop_duplicates("h").set_index("h")
-                         .loc[heavy.index, ["word_a", "word_b"]])
-                yield pd.DataFrame({"word_a": named["word_a"].to_numpy(),
-                                    "word_b": named["word_b"].to_numpy(),
-                                    "c": heavy.to_numpy(dtype=np.int64),
-                                    "t": np.full(len(heavy), threshold, dtype=np.int64)})
-        yield pd.DataFrame({"word_a": [None], "word_b": [None], "c": [0], "t": [threshold]})
-
-    return run
-
 
 def approx_top_pairs_by_count(docs: DataFrame, n: int = DEFAULT_CANDIDATES,
                               epsilon: str = DEFAULT_EPSILON) -> DataFrame:
-    """word_a, word_b, est_count: at most n pairs, estimates within [c, c + eps * N]."""
-    eps = Fraction(epsilon)
+    """word_a, word_b, est_count: at most n pairs, estimates within [c, c + eps * N].
+
+    Spark tracks at most a million items, which allows an ``epsilon`` down to 0.0000035.
+    """
+    tracked = max(math.ceil(Fraction("3.5") / Fraction(epsilon)), n)
     pairs = line_tokens(docs).select(
         F.inline(adjacent_pair_structs(if_pairable(F.col("tokens")))))
-    keyed = pairs.select("word_a", "word_b", F.xxhash64("word_a", "word_b").alias("h"))
-    local = materialize(keyed.mapInPandas(_local_heavy(eps.numerator, eps.denominator),
-                                          _LOCAL_SCHEMA), "local-heavy-pairs")
-    is_marker = F.col("word_a").isNull()
-    total_t = local.where(is_marker).agg(F.coalesce(F.sum("t"), F.lit(0))).first()[0]
-    merged = (local.where(~is_marker).groupBy("word_a", "word_b")
-              .agg(F.sum("c").alias("_c"), F.sum("t").alias("_t")))
-    est = (F.col("_c") + F.lit(total_t) - F.col("_t")).cast("double")
-    return (merged.select("word_a", "word_b", est.alias("est_count"))
+    # Words hold no spaces.
+    top = pairs.agg(F.call_function(
+        "approx_top_k", F.concat_ws(" ", "word_a", "word_b"), F.lit(tracked), F.lit(tracked)).alias("top"))
+    words = F.split("item", " ")
+    return (top.select(F.inline("top"))
+            .select(words[0].alias("word_a"), words[1].alias("word_b"), F.col("count").cast("double").alias("est_count"))
             .orderBy(F.col("est_count").desc(), "word_a", "word_b")
             .limit(n))

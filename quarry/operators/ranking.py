@@ -70,8 +70,7 @@ def sort_by_key(df: DataFrame, *keys: str) -> DataFrame:
 def year_span(df: DataFrame, year: str = "year") -> tuple[int | None, int | None]:
     """Smallest and largest year of a table, as plain integers.
 
-    One tiny global aggregate (Parquet serves it from column statistics); the
-    two numbers bound the cumulative grids below.
+    Reads the year column alone; the two numbers bound the running totals below.
     """
     row = df.agg(F.min(year).alias("lo"), F.max(year).alias("hi")).first()
     return (row["lo"], row["hi"]) if row else (None, None)
@@ -82,23 +81,19 @@ def cumulative_totals(partials: DataFrame, keys: Sequence[str], measures: Sequen
                       through: str = "through_year") -> DataFrame:
     """Running totals per key for every year from the key's first year to ``last_year``.
 
-    ``partials`` holds one row per key and year with additive measures. A key
-    is carried forward through years in which it has no rows, so a carrier
-    that stops flying keeps its totals. The grid is generated per key with
-    ``sequence`` (no join against a year table), left-joined to the partials on
-    (key, year), and summed over a per-key running window. After the yearly
-    pre-aggregation each key holds at most one row per year, so no window
+    ``partials`` holds one row per key and year with additive measures; rows
+    without a year belong to no range. A key is carried forward through years in
+    which it has no rows, so a carrier that stops flying keeps its totals: each
+    running sum is repeated until the key's next year, without a join. After the
+    yearly pre-aggregation each key holds at most one row per year, so no window
     partition grows with the data.
     """
     keys = list(keys)
-    firsts = partials.groupBy(*keys).agg(F.min(year).alias("_first"))
-    grid = firsts.select(
-        *keys,
-        F.explode(F.sequence(F.col("_first"), F.lit(last_year))).alias(year))
-    w = (Window.partitionBy(*keys).orderBy(year)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    joined = grid.join(partials, [*keys, year], "left")
-    return joined.select(
-        *keys,
-        F.col(year).cast("int").alias(through),
-        *[F.sum(F.coalesce(F.col(m), F.lit(0))).over(w).alias(m) for m in measures])
+    in_order = Window.partitionBy(*keys).orderBy(year)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = partials.where(F.col(year).isNotNull()).select(
+        *keys, year, F.lead(year, 1, last_year + 1).over(in_order).alias("_next"),
+        *[F.coalesce(F.sum(m).over(so_far), F.lit(0)).alias(m) for m in measures])
+    return running.select(
+        *keys, F.explode(F.sequence(F.col(year).cast("int"), F.col("_next").cast("int") - 1)).alias(through),
+        *measures)

@@ -72,3 +72,11 @@ def test_top_word_pairs_reads_the_written_pair_table_only(spark, sf0001):
     assert "corpus_docs.parquet" not in plan, plan
     assert "pair-tail-counts" in plan, plan
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan, plan
+
+
+@pytest.mark.parametrize("query", [cards.missing_cards_report, cards.suit_checksum, cards.checksum_disagreements,
+                                   flights.carrier_cumulative_totals, flights.airport_cumulative_totals],
+                         ids=lambda q: q.__name__)
+def test_groups_that_are_filled_up_need_one_scan(spark, sf0001, query):
+    plan = plan_of(query(spark, sf0001))
+    assert plan.count("FileScan parquet") == 1 and "Join" not in plan, plan
