@@ -1,11 +1,12 @@
 """Split a corpus into shards of nearly equal bytes by sampled splitters.
 
 A size-weighted sample of record keys gives quantile boundaries that cut the
-key space into many small ranges. The exact bytes and rows of every range are
-then counted, a range too large for one shard (one text copied very often) is
-subdivided by record id, and the ranges are packed onto the shards, largest
-first. The key is a hash of the text, so that equal texts share a shard unless
-their range had to be subdivided.
+key space into many ranges. A range that the sample shows to be overfull (one
+text copied very often, or a very large corpus) is subdivided by record id into
+as many cells as its bytes ask for. The exact bytes and rows of every cell are
+then counted and the cells are packed onto the shards, largest first. The key is
+a hash of the text, so that equal texts share a shard unless their range had to
+be subdivided.
 """
 
 from __future__ import annotations
@@ -19,9 +20,10 @@ from pyspark.sql import functions as F
 
 from quarry.llm import tables
 
-RANGES = 1024          # key ranges; the driver holds this many boundaries
+RANGES = 1024           # key ranges; the driver holds this many boundaries
 SAMPLES_PER_RANGE = 32  # expected sampled keys behind each boundary
-SUBRANGES = 64         # cells of a range, by record id
+CELLS_PER_SHARD = 64    # at least, so that packing comes out even
+CELL_BYTES = 1 << 28    # of text in a cell at most; one task numbers a cell's rows
 
 
 def record_bytes(text: Column) -> Column:
@@ -29,42 +31,44 @@ def record_bytes(text: Column) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1
 
 
-def sampled_splitters(records: DataFrame, ranges: int, samples: int) -> np.ndarray:
-    """Quantile boundaries of ``key``, each record drawn in proportion to ``size``.
+def sampled_splitters(records: DataFrame, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """Quantile boundaries of ``key``, and the number of cells of each range between them.
 
-    Draws about ``samples`` keys whatever the input's size. The draw depends
-    on key and id alone, so a rerun gives the same boundaries.
+    Records are drawn in proportion to ``size``, about ``RANGES * SAMPLES_PER_RANGE``
+    of them whatever the input's size. The draw depends on key and id alone, so a
+    rerun gives the same boundaries.
     """
     total = records.agg(F.sum("size")).first()[0] or 0
+    # What a record weighs in the sample; one of weight 1 or more is always drawn.
+    weight = F.col("size") * (RANGES * SAMPLES_PER_RANGE / max(total, 1))
     draw = F.pmod(F.xxhash64("key", "id", F.lit("draw")), F.lit(1 << 40)) / float(1 << 40)
-    drawn = records.where(draw * total < F.col("size") * samples).select("key").toPandas()
-    keys = np.sort(drawn["key"].to_numpy(dtype=np.int64))
-    if not len(keys):
-        return keys
-    return np.unique(keys[np.arange(1, ranges) * len(keys) // ranges])
+    drawn = records.where(draw < weight).select("key", F.greatest(weight, F.lit(1.0)).alias("weight")).toPandas()
+    if drawn.empty:
+        return np.zeros(0, np.int64), np.ones(1, np.int64)
+    drawn = drawn.sort_values("key", kind="stable")
+    keys, below = drawn["key"].to_numpy(), drawn["weight"].cumsum().to_numpy()
+    splitters = np.unique(keys[np.searchsorted(below, below[-1] * np.arange(1, RANGES) / RANGES)])
+    held = np.bincount(np.searchsorted(splitters, keys, side="right"), drawn["weight"], len(splitters) + 1)
+    cell_bytes = min(CELL_BYTES, total / (n_shards * CELLS_PER_SHARD))
+    # Half as much again is no reason to cut a range.
+    return splitters, np.maximum(np.rint(held / below[-1] * total / cell_bytes), 1).astype(np.int64)
 
 
 def pack_cells(cells: pd.DataFrame, n_shards: int) -> pd.DataFrame:
-    """Give every (range, subrange) cell its shard and the slot where its rows begin.
+    """Give every cell its shard and the slot where its rows begin.
 
-    A range travels whole unless it holds over a quarter of a shard's fair
-    share; then each of its subranges travels alone. Units go to the emptiest
-    shard, largest first.
+    Cells go to the emptiest shard, largest first.
     """
-    cells = cells.sort_values(["range", "subrange"]).reset_index(drop=True)
-    by_range = cells.groupby("range")["bytes"].transform("sum")
-    overfull = by_range > max(cells["bytes"].sum() / n_shards / 4, 1)
-    cells["unit"] = cells["range"] * SUBRANGES + np.where(overfull, cells["subrange"], 0)
-    units = cells.groupby("unit")["bytes"].sum().sort_values(ascending=False, kind="stable")
+    cells = cells.sort_values(["bytes", "cell"], ascending=[False, True])
     load = [(0, shard) for shard in range(n_shards)]
-    home = {}
-    for unit, size in units.items():
-        used, shard = heapq.heappop(load)
-        home[unit] = shard
-        heapq.heappush(load, (used + int(size), shard))
-    cells["shard"] = cells["unit"].map(home).astype("int32")
+    home = []
+    for size in cells["bytes"].tolist():
+        used, shard = load[0]
+        home.append(shard)
+        heapq.heapreplace(load, (used + size, shard))
+    cells["shard"] = np.array(home, np.int32)
     cells["first_slot"] = cells.groupby("shard")["rows"].cumsum() - cells["rows"]
-    return cells[["range", "subrange", "shard", "first_slot"]]
+    return cells[["cell", "shard", "first_slot"]]
 
 
 def shard_documents(docs: DataFrame, n_shards: int = 16, id_col: str = "doc_id",
@@ -81,25 +85,24 @@ def shard_documents(docs: DataFrame, n_shards: int = 16, id_col: str = "doc_id",
     record = F.struct(F.xxhash64(text_col).alias("key"), record_bytes(F.col(text_col)).alias("size"),
                       F.xxhash64(F.col(id_col)).alias("id"))
     slim = docs.select(record.alias("r")).select("r.*")
-    splitters = sampled_splitters(slim, RANGES, RANGES * SAMPLES_PER_RANGE)
+    splitters, cells = sampled_splitters(slim, n_shards)
+    first_cell = np.cumsum(cells) - cells
 
-    @F.pandas_udf("int")
-    def range_of(key: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(splitters, key.to_numpy(), side="right").astype("int32"))
+    @F.pandas_udf("long")
+    def cell_of(key: pd.Series, id_hash: pd.Series) -> pd.Series:
+        at = np.searchsorted(splitters, key.to_numpy(), side="right")
+        return pd.Series(first_cell[at] + id_hash.to_numpy() % cells[at])
 
-    subrange = F.pmod(F.xxhash64("id"), F.lit(SUBRANGES)).cast("int")
-    counted = (slim.withColumn("range", range_of("key")).withColumn("subrange", subrange)
-               .groupBy("range", "subrange")
+    counted = (slim.groupBy(cell_of("key", "id").alias("cell"))
                .agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")).toPandas())
-    # At most RANGES x SUBRANGES rows of four numbers: small enough to broadcast at any scale.
-    packed = pack_cells(counted, n_shards)
+    # Three numbers per CELL_BYTES of text, or some thousand rows: 10 MB for 100 TB.
     homes = F.broadcast(spark.createDataFrame(
-        packed, "range int, subrange int, shard int, first_slot long"))
-    cell = Window.partitionBy("range", "subrange").orderBy("key", "id")
+        pack_cells(counted, n_shards), "cell long, shard int, first_slot long"))
+    in_cell = Window.partitionBy("cell").orderBy("key", "id")
     placed = (docs.select(F.struct("*").alias("doc"), record.alias("r")).select("doc", "r.*")
-              .withColumn("range", range_of("key")).withColumn("subrange", subrange)
-              .withColumn("nth", F.row_number().over(cell) - 1)
-              .join(homes, ["range", "subrange"]))
+              .withColumn("cell", cell_of("key", "id"))
+              .withColumn("nth", F.row_number().over(in_cell) - 1)
+              .join(homes, "cell"))
     return placed.select("doc.*", "shard", (F.col("first_slot") + F.col("nth")).alias("slot"))
 
 

@@ -68,11 +68,17 @@ def test_shards_are_even_and_slots_gapless(docs, empty):
     assert sharding.shard_documents(empty).count() == 0
 
 
-def test_one_text_copied_very_often_is_subdivided(spark):
+def test_one_text_copied_very_often_is_subdivided(spark, monkeypatch):
     many = spark.range(4000).selectExpr("id as doc_id", "if(id % 3 = 0, 'the same text', concat('text ', id)) as text")
     sizes = [r["b"] for r in sharding.shard_documents(many, 16).groupBy("shard").agg({"text": "count"})
              .withColumnRenamed("count(text)", "b").collect()]
     assert len(sizes) == 16 and max(sizes) < 1.25 * min(sizes)
+    slim = many.selectExpr("xxhash64(text) as key", "bigint(length(text)) as size", "xxhash64(doc_id) as id")
+    # The copies hold over a third of all bytes and get that share of the cells.
+    _, cells = sharding.sampled_splitters(slim, 16)
+    assert cells.max() > 16 * sharding.CELLS_PER_SHARD / 4
+    monkeypatch.setattr(sharding, "CELL_BYTES", 10)
+    assert sharding.sampled_splitters(slim, 16)[1].sum() > slim.agg({"size": "sum"}).first()[0] / 20
 
 
 def test_water_filling():
