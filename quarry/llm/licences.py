@@ -46,20 +46,28 @@ def words(text: Column) -> Column:
     return F.array_remove(cut, "")
 
 
-def gram_hashes(of: str) -> Column:
-    """One hash per run of ``GRAM`` words of the array column ``of``, in order."""
-    starts = F.when(F.size(of) >= GRAM, F.sequence(F.lit(0), F.size(of) - GRAM))
-    return F.transform(starts, lambda i: F.xxhash64(*[F.get(F.col(of), i + k) for k in range(GRAM)]))
+def word_runs(rows: DataFrame) -> DataFrame:
+    """``rows`` once per word of its array ``words``: ``at``, and the hash of the run from there in ``gram``.
+
+    A run has ``GRAM`` words; the last words of a text begin none and have no hash.
+    A row without words stays, with ``at`` null too.
+    """
+    names = [f"w{k}" for k in range(GRAM)]
+    shifted = F.arrays_zip(*[F.slice("words", k + 1, F.size("words")) for k in range(GRAM)]).cast(
+        f"array<struct<{','.join(f'{n}:string' for n in names)}>>")
+    gram = F.when(F.col("run")[names[-1]].isNotNull(), F.xxhash64(*[F.col("run")[n] for n in names]))
+    others = [c for c in rows.columns if c != "words"]
+    return rows.select(*others, F.posexplode_outer(shifted).alias("at", "run")).select(*others, "at", gram.alias("gram"))
 
 
 def notice_grams(spark: SparkSession) -> DataFrame:
     """Word runs of the known texts: ``gram``, ``notice``, ``notice_at``, ``runs``, ``exact``."""
     known = [F.struct(F.lit(label).alias("notice"), F.lit(text).alias("text"), F.lit(exact).alias("exact"))
              for exact, texts in ((True, PHRASES), (False, NOTICES)) for label, text in texts.items()]
-    return (spark.range(1).select(F.inline(F.array(*known)))
-            .withColumn("words", words(F.col("text")))
-            .select("notice", "exact", (F.size("words") - GRAM + 1).alias("runs"),
-                    F.posexplode(gram_hashes("words")).alias("notice_at", "gram")))
+    texts = (spark.range(1).select(F.inline(F.array(*known)))
+             .select("notice", "exact", words(F.col("text")).alias("words"))
+             .withColumn("runs", F.size("words") - GRAM + 1))
+    return word_runs(texts).where("gram is not null").withColumnRenamed("at", "notice_at")
 
 
 def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -71,10 +79,9 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Rows that repeat an id, or have none, are scanned one by one; other columns
     are not read.
     """
-    grams = (docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
-                         words(F.col(text_col)).alias("words"))
-             .select("row", "id", F.size("words").cast("long").alias("n_words"),
-                     F.posexplode_outer(gram_hashes("words")).alias("at", "gram")))
+    grams = word_runs(docs.select(
+        F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), words(F.col(text_col)).alias("words"))
+        .withColumn("n_words", F.size("words").cast("long")))
     # The first run of each document stays even without a hit, so that no document is lost.
     # The notices are constants of this module, a few hundred rows.
     hits = (grams.join(F.broadcast(notice_grams(docs.sparkSession)), "gram", "left")
