@@ -45,10 +45,18 @@ def keep_rows(docs: DataFrame, decided: DataFrame) -> DataFrame:
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: null, empty, or without a letter."""
+    """Drop documents in which no language can be told: null, empty, or without a letter.
+
+    Without any labelled document there are no languages to choose from; every
+    text with a letter stays then too.
+    """
+    model = languages.fit(docs)
+    if not model[0]:
+        return docs.where(languages.has_letter(F.col("text")))
     plain, names = numbered(docs)
-    known = languages.predict_languages(plain, languages.fit(docs), names["text"])
-    return named(known.where(F.col("lang_pred") != languages.UNKNOWN), names)
+    known = languages.predict_languages(plain, model, names["text"])
+    # By the score, not the name: labels may themselves say "und".
+    return named(known.where("score > 0"), names)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

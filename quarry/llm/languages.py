@@ -104,6 +104,11 @@ def mixtures(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> tuple[
     return share, size
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter; null has none."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def predict_languages(docs: DataFrame, model: tuple[list[str], np.ndarray],
                       text_col: str = "text") -> DataFrame:
     """All rows and columns of ``docs`` with ``lang_pred``, ``score`` and ``lang_mix``.
@@ -132,13 +137,12 @@ def predict_languages(docs: DataFrame, model: tuple[list[str], np.ndarray],
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(mixes, kind)],
                                              names=[*batch.schema.names, "lang_mix"])
 
-    lettered = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
     if not names:
         mixed = docs.withColumn("lang_mix", F.array().cast(mix_type))
     else:
         fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
         mixed = docs.mapInArrow(predict, f"{fields}, lang_mix {mix_type}")
-    mixed = mixed.withColumn("lang_mix", F.when(lettered, F.col("lang_mix")).otherwise(F.array().cast(mix_type)))
+    mixed = mixed.withColumn("lang_mix", F.when(has_letter(F.col(text_col)), F.col("lang_mix")).otherwise(F.array().cast(mix_type)))
     top = F.get("lang_mix", F.lit(0))
     return (mixed.withColumn("lang_pred", F.coalesce(top["lang"], F.lit(UNKNOWN)))
             .withColumn("score", F.coalesce(top["share"], F.lit(0.0))))

@@ -10,6 +10,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quarry.llm import (embedding_copies, exact_copies, languages, licences, mixing, near_copies,
@@ -273,3 +274,12 @@ def test_pipeline_stages_on_odd_rows(spark, docs, empty):
     assert first.count() == docs.count() - 4
     second = corpus_pipeline.drop_exact_copies(spark, first, "")
     assert second.count() == len({lower(r["text"]) for r in first.collect()})
+
+
+@pytest.mark.parametrize("label", [None, "und"])
+def test_unlabelled_documents_stay_in_the_pipeline(spark, docs, label):
+    unlabelled = docs.withColumn("lang", F.lit(label).cast("string"))
+    kept = corpus_pipeline.identify_languages(spark, unlabelled, "")
+    assert kept.columns == docs.columns
+    assert sorted(r["text"] for r in kept.collect()) == sorted(
+        r["text"] for r in docs.collect() if re.search(r"[^\W\d_]", r["text"] or ""))
