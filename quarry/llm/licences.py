@@ -4,8 +4,8 @@ Every run of three words is hashed and joined to the same runs of known
 phrases and notices. A hit at word i of the text and word j of the notice votes
 for diagonal i - j, the place where the notice would begin. Neighbouring
 diagonals are merged, which lets a notice have words added or left out, and a
-place counts once enough of the notice has voted for it. All of it is built from
-Spark's own expressions.
+place counts once enough different runs of the notice have voted for it. All of
+it is built from Spark's own expressions.
 """
 
 from __future__ import annotations
@@ -87,16 +87,18 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     hits = (grams.join(F.broadcast(notice_grams(docs.sparkSession)), "gram", "left")
             .where(F.col("notice").isNotNull() | (F.coalesce("at", F.lit(0)) == 0))
             .repartition("row"))
-    diagonals = (hits.withColumn("start", F.col("at") - F.col("notice_at"))
-                 .groupBy("row", "id", "n_words", "notice", "exact", "runs", "start")
-                 .agg(F.count("*").alias("votes")))
     ordered = Window.partitionBy("row", "notice").orderBy("start")
-    apart = F.col("exact") | (F.col("start") - F.lag("start").over(ordered) > DRIFT)
-    spans = (diagonals.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int"))
+    drift = F.when(F.col("exact"), 0).otherwise(DRIFT)
+    apart = F.col("start") - F.lag("start").over(ordered) > drift
+    # A run of the notice counts once in a span, however often the text repeats it.
+    spans = (hits.withColumn("start", F.col("at") - F.col("notice_at"))
+             .withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int"))
              .withColumn("span", F.sum("apart").over(ordered))
+             .groupBy("row", "id", "n_words", "notice", "exact", "runs", "span", "notice_at")
+             .agg(F.min("start").alias("start"))
              .groupBy("row", "id", "n_words", "notice", "exact", "runs", "span")
-             .agg(F.min("start").alias("start"), F.sum("votes").alias("votes")))
-    covered = F.when(F.col("notice").isNotNull(), F.least(F.col("votes") / F.col("runs"), F.lit(1.0)))
+             .agg(F.min("start").alias("start"), F.count("*").alias("found")))
+    covered = F.when(F.col("notice").isNotNull(), F.col("found") / F.col("runs"))
     needed = F.when(F.col("exact"), 1.0).otherwise(MIN_COVERED)
     place = F.when(covered >= needed, F.struct(
         "notice", "exact", F.greatest("start", F.lit(0)).cast("long").alias("start"), covered.alias("covered")))

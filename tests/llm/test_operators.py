@@ -117,6 +117,14 @@ def test_licences(spark, empty):
     assert licences.scan_licences(empty).count() == 0
 
 
+def test_repeated_words_of_a_notice_count_once(spark):
+    texts = ["gnu general public " * 3, "licensed under the gnu general public gnu general public"]
+    got = {r["doc_id"]: r["places"] for r in licences.scan_licences(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert got[0] == []
+    assert [(p["notice"], p["start"], p["covered"]) for p in got[1]] == [("gpl", 0, 0.8)]
+
+
 def test_exact_copies(docs, empty):
     groups = collections.defaultdict(list)
     for r in docs.collect():
