@@ -1,9 +1,9 @@
-"""Join documents whose sets of five-word runs overlap, by a MinHash LSH forest.
+"""Join documents whose sets of five-word runs overlap, by MinHash and banded LSH.
 
-Every document gets a signature for each of several trees. Documents whose
-signatures share a prefix lie in one branch of that tree. The prefix is shortened
-from full length until a pair at the similarity threshold shares one in some tree
-with the wanted probability. Branches that overlap are joined to groups, and within a group
+Every document gets one key for each of several bands, made of a few MinHash
+values. All bands have the same number of values: the most with which a pair at
+the similarity threshold still shares a key with the wanted probability.
+Documents that share keys are joined to groups, and within a group
 every pair's Jaccard similarity is computed from the whole texts, in tiles of
 bounded size. A tile returns a count and a root per document, never its pairs.
 """
@@ -21,15 +21,15 @@ from quarry.llm import flat_text, links, tables
 from quarry.session import materialize
 
 RUN = 5            # words in a run
-TREES = 20
-FULL_PREFIX = 8    # hashes in a tree's whole signature
+TREES = 20         # bands
+FULL_PREFIX = 8    # hashes in a band at most
 RECALL = 0.999     # of a pair exactly at the threshold
 BLOCK = 512        # documents of one group compared in a tile
 STRIPE = 1 << 14   # distinct runs of a tile multiplied at a time
 
 
 def prefix_length(threshold: float, trees: int = TREES, recall: float = RECALL) -> int:
-    """Shorten the matched prefix until enough pairs at the threshold are found."""
+    """Hashes in a band: the most with which enough pairs at the threshold are found."""
     length = FULL_PREFIX
     while length > 1 and 1 - (1 - threshold ** length) ** trees < recall:
         length -= 1
@@ -55,7 +55,7 @@ def word_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def signatures(runs: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
-    """One prefix key per text and tree; all texts must have runs."""
+    """One key per text and band; all texts must have runs."""
     rng = np.random.default_rng(5)
     low = (runs >> np.uint64(32)).astype(np.uint32)
     keys = np.zeros((len(at) - 1, TREES), np.uint64)
@@ -70,7 +70,7 @@ def signatures(runs: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
 
 
 def sign(docs: DataFrame, length: int) -> DataFrame:
-    """``row``, ``id``, ``print`` with the hash of all runs in ``same`` and the prefix ``keys``."""
+    """``row``, ``id``, ``print`` with the hash of all runs in ``same`` and the band ``keys``."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, data, offsets in flat_text.chunks(batch["text"]):
