@@ -24,6 +24,7 @@ from quarry.llm import flat_text, tables
 
 NONE = np.int64(1 << 40)   # rank of a pair that never merges
 CACHE_WORDS = 1 << 20      # encoded pieces that a worker remembers
+CACHE_BYTES = 1 << 25      # and their length together
 LETTER, NUMBER, OTHER, SPACE = range(4)
 # Endings that are pieces of their own behind an apostrophe.
 CONTRACTIONS = ("s", "t", "m", "d", "re", "ve", "ll")
@@ -189,19 +190,40 @@ class Encoder:
         self.known = np.zeros(0, np.uint64)
         self.first, self.size = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.int32)
+        self.bytes, self.begin = np.zeros(0, np.uint8), np.zeros(0, np.int64)
+        self.length = np.zeros(0, np.int64)
+
+    def full(self) -> bool:
+        return len(self.known) > CACHE_WORDS or len(self.bytes) > CACHE_BYTES
+
+    def merge(self, data: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the pieces data[start:start + size] in a row, and how many each has."""
+        symbols = self.vocab.byte_ids[data[spread_slices(start, size)]]
+        ids, word = merge_rounds(self.vocab, symbols, np.repeat(np.arange(len(start)), size))
+        return ids.astype(np.int32), np.bincount(word, minlength=len(start))
 
     def learn(self, data: np.ndarray, hashes: np.ndarray, start: np.ndarray, size: np.ndarray) -> None:
         """Encode new pieces and add them to the memory."""
-        if len(self.known) > CACHE_WORDS:
+        if self.full():
             self.forget()
-        symbols = self.vocab.byte_ids[data[spread_slices(start, size)]]
-        ids, word = merge_rounds(self.vocab, symbols, np.repeat(np.arange(len(start)), size))
-        sizes = np.bincount(word, minlength=len(start))
+        ids, sizes = self.merge(data, start, size)
         place = np.searchsorted(self.known, hashes)
         self.first = np.insert(self.first, place, len(self.ids) + np.cumsum(sizes) - sizes)
         self.size = np.insert(self.size, place, sizes)
+        self.begin = np.insert(self.begin, place, len(self.bytes) + np.cumsum(size) - size)
+        self.length = np.insert(self.length, place, size)
         self.known = np.insert(self.known, place, hashes)
-        self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
+        self.ids = np.concatenate([self.ids, ids])
+        self.bytes = np.concatenate([self.bytes, data[spread_slices(start, size)]])
+
+    def strangers(self, data: np.ndarray, start: np.ndarray, length: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Pieces that differ from the remembered piece of the same hash."""
+        same = self.length[at] == length
+        alike, length = np.flatnonzero(same), length[same]
+        if len(alike):
+            equal = data[spread_slices(start[alike], length)] == self.bytes[spread_slices(self.begin[at[alike]], length)]
+            same[alike] = np.logical_and.reduceat(equal, np.cumsum(length) - length)
+        return np.flatnonzero(~same)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and each text's offsets into them."""
@@ -230,14 +252,18 @@ class Encoder:
         new = np.ones(len(distinct), bool)
         inside = at < len(self.known)
         new[inside] = self.known[at[inside]] != distinct[inside]
-        if len(self.known) > CACHE_WORDS and new.any():
+        if self.full() and new.any():
             new[:] = True  # the memory starts anew with this text's pieces
         if new.any():
             of = example[new]
             self.learn(data, distinct[new], start[of], end[of] - start[of])
         at = np.searchsorted(self.known, distinct)[piece]
-        first, size = self.first[at], self.size[at]
-        ids = self.ids[spread_slices(first, size)]
+        first, size, known = self.first[at], self.size[at], self.ids
+        if len(other := self.strangers(data, start, end - start, at)):
+            ids, size[other] = self.merge(data, start[other], (end - start)[other])
+            first[other] = len(known) + np.cumsum(size[other]) - size[other]
+            known = np.concatenate([known, ids])
+        ids = known[spread_slices(first, size)]
         before = np.append(0, np.cumsum(size))
         if special:
             place = np.searchsorted(start, [s for s, _ in special])

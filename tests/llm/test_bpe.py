@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quarry.llm import bpe
+from quarry.llm import bpe, flat_text
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 # Made-up texts with the characters that splitting and merging treat specially.
@@ -41,6 +41,17 @@ def test_matches_library_on_any_text(encoder, library, texts):
     assert encode(encoder, texts) == [library.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_pieces_of_equal_hash_keep_their_own_ids(encoder, library):
+    # A word that made-up texts repeat with its letters swapped: both have the same hash.
+    first = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    texts = [first, first.translate(str.maketrans("ab", "ba")), f"x {first}", "a b"]
+    data = np.frombuffer("".join(texts[:2]).encode(), np.uint8)
+    assert len(set(flat_text.span_hashes(data, np.array([0, 1024]), np.array([1024, 2048])))) == 1
+    want = [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert encode(encoder, texts) == want
+    assert [encode(encoder, [t])[0] for t in reversed(texts)] == want[::-1]
+
+
 def test_documents(spark, library):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(ODD)], "doc_id long, text string, token_ids string")
     rows = bpe.decode_documents(bpe.encode_documents(docs, FILE), FILE).collect()
