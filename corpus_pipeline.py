@@ -45,18 +45,23 @@ def keep_rows(docs: DataFrame, decided: DataFrame) -> DataFrame:
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: null, empty, or without a letter.
+    """Give every document its language; drop those in which none can be told.
 
+    Null, empty and letterless texts go. A ``lang`` that is missing, or that is
+    not among the languages found in the text, becomes the text's main one.
     Without any labelled document there are no languages to choose from; every
-    text with a letter stays then too.
+    text with a letter stays as it is then.
     """
     model = languages.fit(docs)
     if not model[0]:
         return docs.where(languages.has_letter(F.col("text")))
     plain, names = numbered(docs)
-    known = languages.predict_languages(plain, model, names["text"])
-    # By the score, not the name: labels may themselves say "und".
-    return named(known.where("score > 0"), names)
+    found = languages.predict_languages(plain, model, names["text"])
+    label = F.col(names["lang"])
+    fits = F.exists("lang_mix", lambda part: part["lang"] == label)
+    # Dropped by the score, not the name: labels may themselves say "und".
+    return named(found.where("score > 0").withColumn(
+        names["lang"], F.when(fits, label).otherwise(F.col("lang_pred"))), names)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
