@@ -291,3 +291,15 @@ def test_unlabelled_documents_stay_in_the_pipeline(spark, docs, label):
     assert kept.columns == docs.columns
     assert sorted(r["text"] for r in kept.collect()) == sorted(
         r["text"] for r in docs.collect() if re.search(r"[^\W\d_]", r["text"] or ""))
+
+
+def test_language_stage_labels_documents(spark, sf001):
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).where("length(text) > 200")
+    # Every tenth label is missing and every tenth wrong.
+    damaged = docs.withColumn("lang", F.when(docs["doc_id"] % 10 == 0, F.lit(None)).when(
+        docs["doc_id"] % 10 == 1, F.when(docs["lang"] == "en", "de").otherwise("en")).otherwise(docs["lang"]))
+    kept = {r["doc_id"]: r["lang"] for r in corpus_pipeline.identify_languages(spark, damaged, "").collect()}
+    right = [kept[r["doc_id"]] == r["lang"] for r in docs.collect()]
+    assert np.mean(right) > 0.99
+    tokens = corpus_pipeline.encode(spark, corpus_pipeline.identify_languages(spark, damaged, ""), "")
+    assert tokens.where("lang is null").isEmpty()
