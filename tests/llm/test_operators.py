@@ -69,17 +69,22 @@ def test_shards_are_even_and_slots_gapless(docs, empty):
     assert sharding.shard_documents(empty).count() == 0
 
 
-def test_one_text_copied_very_often_is_subdivided(spark, monkeypatch):
-    many = spark.range(4000).selectExpr("id as doc_id", "if(id % 3 = 0, 'the same text', concat('text ', id)) as text")
-    sizes = [r["b"] for r in sharding.shard_documents(many, 16).groupBy("shard").agg({"text": "count"})
-             .withColumnRenamed("count(text)", "b").collect()]
-    assert len(sizes) == 16 and max(sizes) < 1.25 * min(sizes)
+@pytest.mark.parametrize("share", [3, 40])
+def test_copies_share_a_shard_unless_they_overfill_it(spark, monkeypatch, share):
+    # One text with a third of all rows, or one with a fortieth; others come in pairs.
+    many = spark.range(8000).selectExpr("id as doc_id", f"if(id % {share} = 0, 'the same text', concat('text ', id div 2)) as text")
+    for cell_bytes in (sharding.CELL_BYTES, 200):
+        monkeypatch.setattr(sharding, "CELL_BYTES", cell_bytes)
+        out = sharding.shard_documents(many, 16).collect()
+        sizes = collections.Counter(r["shard"] for r in out)
+        assert len(sizes) == 16 and max(sizes.values()) < 1.25 * min(sizes.values())
+        homes = collections.defaultdict(set)
+        for r in out:
+            homes[r["text"]].add(r["shard"])
+        assert [t for t, h in homes.items() if len(h) > 1] == (["the same text"] if share == 3 else [])
     slim = many.selectExpr("xxhash64(text) as key", "bigint(length(text)) as size", "xxhash64(doc_id) as id")
-    # The copies hold over a third of all bytes and get that share of the cells.
-    _, cells = sharding.sampled_splitters(slim, 16)
-    assert cells.max() > 16 * sharding.CELLS_PER_SHARD / 4
-    monkeypatch.setattr(sharding, "CELL_BYTES", 10)
-    assert sharding.sampled_splitters(slim, 16)[1].sum() > slim.agg({"size": "sum"}).first()[0] / 20
+    _, parts = sharding.sampled_splitters(slim, 16)
+    assert parts.max() > 16 * sharding.CELLS_PER_SHARD / (2 * share)  # no task numbers all copies
 
 
 def test_water_filling():
