@@ -1,39 +1,49 @@
-"""Join documents whose sets of five-word runs overlap, by MinHash and banded LSH.
-
-Every document gets one key for each of several bands, made of a few MinHash
-values. All bands have the same number of values: the most with which a pair at
-the similarity threshold still shares a key with the wanted probability.
-Documents that share keys are joined to groups, and within a group
-every pair's Jaccard similarity is computed from the whole texts, in tiles of
-bounded size. A tile returns a count and a root per document, never its pairs.
+"""Join documents whose sets of five-word runs overlap, by a MinHash LSH forest.
+
+Every document has a label in each of several trees: a row of MinHash symbols.
+Sorted, the labels of a tree are a prefix trie, and documents below one node
+share a prefix. Documents are first compared where they share whole labels. Then
+the prefixes become shorter, one symbol at a time, for every document that may
+still lack more of its links than the target recall allows: a document with many
+links found stops early, one with few goes on until even a pair exactly at the
+threshold would have been found. Only documents that share a prefix are compared,
+each pair once, by the exact Jaccard similarity of their whole texts. A tile of
+comparisons returns a count and a root per document, never its pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import flat_text, links, tables
 from quarry.session import materialize
 
-RUN = 5            # words in a run
-TREES = 20         # bands
-FULL_PREFIX = 8    # hashes in a band at most
-RECALL = 0.999     # of a pair exactly at the threshold
-BLOCK = 512        # documents of one group compared in a tile
-STRIPE = 1 << 14   # distinct runs of a tile multiplied at a time
+RUN = 5                # words in a run
+TREES = 20
+SYMBOLS = 7            # MinHash symbols in a label
+BITS = 9               # of a symbol, so that a label is one number
+RECALL = 0.999         # of the links of a document
+BLOCK = 512            # documents below one node compared in a tile
+BLOCK_BYTES = 1 << 25  # and their text together, unless one is longer
+STRIPE = 1 << 14       # distinct runs of a tile multiplied at a time
+FOUND = links.FOUND + ", missed double"
+
 
+def hit_rate(similarity: np.ndarray | float, length: int) -> np.ndarray | float:
+    """How likely a pair of this similarity shares a prefix of this length in some tree."""
+    return 1 - (1 - similarity ** length) ** TREES
 
-def prefix_length(threshold: float, trees: int = TREES, recall: float = RECALL) -> int:
-    """Hashes in a band: the most with which enough pairs at the threshold are found."""
-    length = FULL_PREFIX
-    while length > 1 and 1 - (1 - threshold ** length) ** trees < recall:
-        length -= 1
-    return length
+
+def prefix_lengths(threshold: float) -> list[int]:
+    """Lengths to try, longest first, down to that at which pairs at the threshold reach the target recall."""
+    enough = next((k for k in range(SYMBOLS, 1, -1) if hit_rate(threshold, k) >= RECALL), 1)
+    return list(range(SYMBOLS, enough - 1, -1))
 
 
 def word_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -54,48 +64,46 @@ def word_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return flat_text.mix(runs[whole]), np.append(0, np.cumsum(whole))[at]
 
 
-def signatures(runs: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
-    """One key per text and band; all texts must have runs."""
+def tree_labels(runs: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """One label per text and tree; all texts must have runs."""
     rng = np.random.default_rng(5)
     low = (runs >> np.uint64(32)).astype(np.uint32)
-    keys = np.zeros((len(at) - 1, TREES), np.uint64)
+    labels = np.zeros((len(at) - 1, TREES), np.uint64)
     for tree in range(TREES):
-        key = np.full(len(at) - 1, tree + 1, np.uint64)
-        for _ in range(length):
+        for _ in range(SYMBOLS):
             factor, shift = rng.integers(0, 1 << 32, 2, dtype=np.uint32)
             least = np.minimum.reduceat(low * (factor | np.uint32(1)) + shift, at[:-1])
-            key = flat_text.mix(key + least)
-        keys[:, tree] = key
-    return keys.view(np.int64)
+            labels[:, tree] = labels[:, tree] << np.uint64(BITS) | flat_text.mix(least.astype(np.uint64)) >> np.uint64(64 - BITS)
+    return labels.view(np.int64)
 
 
-def sign(docs: DataFrame, length: int) -> DataFrame:
-    """``row``, ``id``, ``print`` with the hash of all runs in ``same`` and the band ``keys``."""
+def sign(docs: DataFrame) -> DataFrame:
+    """``row``, ``id``, ``print`` with the hash of all runs in ``same`` and ``same2``, and the ``labels``."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, data, offsets in flat_text.chunks(batch["text"]):
                 runs, at = word_runs(data, offsets)
                 some = np.flatnonzero(np.diff(at))
                 same = np.full((end - first, 2), None, object)
-                keys: list = [None] * (end - first)
+                labels: list = [None] * (end - first)
                 if len(some):
                     begins = at[:-1][some]
                     for k, spread in enumerate((runs, flat_text.mix(runs + np.uint64(1)))):
                         same[some, k] = np.add.reduceat(spread, begins).view(np.int64)
-                    for i, key in zip(some.tolist(), signatures(runs, np.append(begins, len(runs)), length)):
-                        keys[i] = key
+                    for i, own in zip(some.tolist(), tree_labels(runs, np.append(begins, len(runs)))):
+                        labels[i] = own
                 part = batch.slice(first, end - first)
                 yield pa.RecordBatch.from_arrays(
-                    [part["row"], part["id"], part["print"], pa.array(same[:, 0], pa.int64()),
-                     pa.array(same[:, 1], pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
-                    names=["row", "id", "print", "same", "same2", "keys"])
+                    [part["row"], part["id"], part["print"], pa.array(np.diff(offsets)), pa.array(same[:, 0], pa.int64()),
+                     pa.array(same[:, 1], pa.int64()), pa.array(labels, pa.list_(pa.int64()))],
+                    names=["row", "id", "print", "bytes", "same", "same2", "labels"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(work, f"row long, id {kind}, print long, same long, same2 long, keys array<long>")
+    return docs.mapInArrow(work, f"row long, id {kind}, print long, bytes long, same long, same2 long, labels array<long>")
 
 
-def jaccard_links(left: list[np.ndarray], right: list[np.ndarray], threshold: float) -> np.ndarray:
-    """Whether each pair of sets of runs has at least this Jaccard similarity."""
+def jaccard(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """The Jaccard similarity of each pair of sets of runs."""
     sets = left + right
     value, number = np.unique(np.concatenate(sets), return_inverse=True)
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
@@ -111,33 +119,99 @@ def jaccard_links(left: list[np.ndarray], right: list[np.ndarray], threshold: fl
         holds[owner[a:b], number[a:b] - first] = 1
         both += holds[:len(left)] @ holds[len(left):].T
     size = np.array([len(s) for s in sets])
-    return both / (size[:len(left), None] + size[len(left):] - both) >= threshold
+    return both / np.maximum(size[:len(left), None] + size[len(left):] - both, 1)
+
+
+def first_meeting(a: np.ndarray, b: np.ndarray, tree: int, length: int) -> np.ndarray:
+    """Pairs of rows of labels that meet at this node first.
+
+    Those met before share a longer prefix somewhere, or one of this length in
+    an earlier tree.
+    """
+    new = np.ones((len(a), len(b)), bool)
+    for k in range(TREES):
+        size = length if k < tree else length + 1
+        if size <= SYMBOLS:
+            shift = BITS * (SYMBOLS - size)
+            new &= (a[:, k, None] >> shift) != (b[:, k] >> shift)
+    return new
 
 
-def compare_texts(threshold: float):
-    """A tile's work: compare the documents of each of its groups by their whole texts."""
+def compare_texts(threshold: float, length: int):
+    """A tile's work: compare documents below each of its nodes by their whole texts."""
     def compare(tile: pa.Table) -> pa.Table:
-        _, own = np.unique(tile["row"].to_numpy(), return_index=True)  # a repeated row counts once
-        tile = tile.take(pa.array(own)).combine_chunks()
+        row, first, place = np.unique(tile["row"].to_numpy(), return_index=True, return_inverse=True)
+        texts = tile["text"].take(pa.array(first)).combine_chunks()
         sets: list[np.ndarray] = []
-        for _, _, data, offsets in flat_text.chunks(tile["text"].combine_chunks()):
+        for _, _, data, offsets in flat_text.chunks(texts):
             runs, at = word_runs(data, offsets)
             sets += [np.unique(runs[a:b]) for a, b in zip(at[:-1], at[1:])]
-        row, group, copies, block, low, high = (
-            tile[c].to_numpy() for c in ("row", "component", "copies", "block", "low", "high"))
-        order = np.argsort(group, kind="stable")
-        parts = []
-        for members in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
+        labels = tile["labels"].combine_chunks().flatten().to_numpy().reshape(-1, TREES)
+        tree, prefix, copies, block, low, high, open_ = (
+            tile[c].to_numpy() for c in ("tree", "prefix", "copies", "block", "low", "high", "open"))
+        order = np.lexsort((row[place], prefix, tree))
+        parts, missed = [], [np.zeros(0)]
+        for members in np.split(order, np.flatnonzero(np.diff(prefix[order]) | np.diff(tree[order])) + 1):
+            members = members[np.append(True, np.diff(place[members]) > 0)]  # a repeated row counts once
             same = low[members[0]] == high[members[0]]
             a = members if same else members[block[members] == low[members[0]]]
             b = members if same else members[block[members] != low[members[0]]]
-            if len(a) and len(b):
-                linked = jaccard_links([sets[i] for i in a], [sets[i] for i in b], threshold)
-                parts.append(links.tile_links(linked, row[a], row[b], copies[a], copies[b], same))
-        return links.found_table(parts)
+            new = first_meeting(labels[a], labels[b], tree[members[0]], length) & (open_[a][:, None] | open_[b])
+            if same:
+                np.fill_diagonal(new, False)
+            i, j = np.flatnonzero(new.any(axis=1)), np.flatnonzero(new.any(axis=0))
+            if not len(i):
+                continue
+            alike = np.zeros(new.shape)
+            alike[np.ix_(i, j)] = jaccard([sets[k] for k in place[a[i]]], [sets[k] for k in place[b[j]]])
+            linked = new & (alike >= threshold)
+            unseen = np.where(linked, 1 / hit_rate(np.maximum(alike, threshold), length) - 1, 0)
+            some = linked.any(axis=1), linked.any(axis=0)
+            parts.append(links.tile_links(linked, row[place[a]], row[place[b]], copies[a], copies[b], same))
+            missed.append((unseen @ copies[b])[some[0]])
+            if not same:
+                missed.append((copies[a] @ unseen)[some[1]])
+        return links.found_table(parts).append_column("missed", pa.array(np.concatenate(missed)))
     return compare
 
 
+def compare_nodes(documents: DataFrame, texts: DataFrame, threshold: float, length: int) -> DataFrame:
+    """Links between documents that meet first at a prefix of this length.
+
+    ``documents`` has ``row``, ``copies``, ``bytes``, ``labels`` and ``open``,
+    which one of two documents must be to be compared.
+    """
+    def prefix(label: Column, size: int) -> Column:
+        return F.shiftright(label, BITS * (SYMBOLS - size))
+
+    below = documents.select("row", "bytes", "labels", "open", F.posexplode("labels").alias("tree", "label"))
+    below = below.withColumn("prefix", prefix(F.col("label"), length))
+    # What the smallest and the largest label share, all labels between them share.
+    ends = [f(F.col("labels")[k]).alias(f"{name}{k}") for k in range(TREES) for name, f in (("least", F.min), ("most", F.max))]
+    nodes = below.groupBy("tree", "prefix").agg(
+        F.count("*").alias("n"), F.sum("bytes").alias("bytes"), F.max("open").alias("some_open"), *ends).where("n > 1 and some_open")
+    shared = lambda k, size: prefix(F.col(f"least{k}"), size) == prefix(F.col(f"most{k}"), size)
+    met = [shared(k, length) & (F.col("tree") > k) for k in range(TREES)]
+    if length < SYMBOLS:
+        met += [shared(k, length + 1) for k in range(TREES)]
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK, F.col("bytes") / BLOCK_BYTES)).cast("int")
+    nodes = materialize(nodes.where(~reduce(Column.__or__, met)).select("tree", "prefix", "n", "bytes", blocks.alias("blocks")), "crowded-nodes")
+    small = nodes.where("blocks = 1").agg(F.sum("n"), F.sum("bytes")).first()
+    tasks = 1 + max((small[0] or 0) // BLOCK, (small[1] or 0) // BLOCK_BYTES)
+    members = materialize(below.select("row", "open", "tree", "prefix").join(nodes.drop("n", "bytes"), ["tree", "prefix"]), "node-members")
+    # Small nodes share a task; a large one has a task for every two of its blocks.
+    # Whole texts meet their nodes by a shuffle at every size, so disk use follows the input.
+    tiles = (texts.join(members.hint("shuffle_hash"), "row")
+             .withColumn("block", F.pmod(F.xxhash64("row"), "blocks").cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+             .withColumn("task", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("tree", "prefix"), F.lit(tasks)))
+                         .otherwise(-1 - F.shiftright(F.xxhash64("tree", "prefix"), 1).bitwiseAND((1 << 62) - 1))))
+    return materialize(
+        tiles.select("task", "low", "high", "tree", "prefix", "row", "copies", "block", "open", "labels", "text")
+        .groupBy("task", "low", "high").applyInArrow(compare_texts(threshold, length), FOUND), "found-links")
+
+
 def join_near_copies(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: its id, ``n_links``, ``component_id`` and ``kept``.
@@ -151,34 +225,33 @@ def join_near_copies(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc
     """
     text = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
                        F.xxhash64(text_col).alias("print"), F.col(text_col).alias("text"))
-    signed = materialize(sign(text, prefix_length(threshold)), "signatures")
+    signed = materialize(sign(text), "labels")
     # Documents with the same runs are compared once, by the first of them.
     equal = ["same", "same2"]
     firsts = materialize(signed.where("same is not null").groupBy(*equal).agg(
-        F.min(F.struct("row", "id", "print", "keys")).alias("first"), F.count("*").alias("copies"))
+        F.min(F.struct("row", "id", "print", "bytes", "labels")).alias("first"), F.count("*").alias("copies"))
         .select(*equal, "first.*", "copies"), "distinct-documents")
-    branch = firsts.select("row", F.explode("keys").alias("key"))
-    crowded = materialize(branch.groupBy("key").agg(F.min("row").alias("root"), F.count("*").alias("n"))
-                          .where("n > 1").select("key", "root"), "branches")
-    groups = links.components(branch.join(crowded, "key").select(F.col("row").alias("a"), F.col("root").alias("b")))
-    sizes = materialize(groups.groupBy("component").agg(F.count("*").alias("size")), "group-sizes")
-    tasks = 1 + groups.count() // BLOCK
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    members = materialize(
-        groups.withColumnRenamed("node", "row").join(sizes, "component")
-        .join(firsts.select("row", "id", "print", "copies"), "row")
-        .withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("row"), "blocks").cast("int")), "group-members")
+    lengths = prefix_lengths(threshold)
+    # Only documents that share one of the shortest prefixes can meet at all.
+    below = firsts.select("row", F.posexplode("labels").alias("tree", "label")).select(
+        "row", "tree", F.shiftright("label", BITS * (SYMBOLS - lengths[-1])).alias("prefix"))
+    crowded = materialize(below.groupBy("tree", "prefix").count().where("count > 1").drop("count"), "shared-prefixes")
+    meeting = materialize(below.join(crowded, ["tree", "prefix"]).select("row").distinct()
+                          .join(firsts.drop(*equal), "row"), "meeting-documents")
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("print"), F.col(text_col).alias("text"))
-    # Small groups share a task; a large one has a task for every two of its blocks.
-    # Whole texts meet their group by a shuffle at every size, so disk use follows the input.
-    tiles = (texts.join(members.hint("shuffle_hash"), members["id"].eqNullSafe(texts["id"]) & (members["print"] == texts["print"]))
-             .select("component", "row", "copies", "blocks", "block", "text",
-                     F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-             .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
-             .withColumn("task", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(tasks)))
-                         .otherwise(-F.col("component") - 1)))
-    found = (tiles.select("task", "low", "high", "component", "row", "copies", "block", "text")
-             .groupBy("task", "low", "high").applyInArrow(compare_texts(threshold), links.FOUND))
+    texts = materialize(texts.join(
+        meeting.hint("shuffle_hash"), meeting["id"].eqNullSafe(texts["id"]) & (meeting["print"] == texts["print"]))
+        .select("row", "copies", "labels", "text"), "meeting-texts")
+    documents = meeting.select("row", "bytes", "labels", F.lit(True).alias("open"))
+    found = compare_nodes(documents, texts, threshold, lengths[0])
+    for before, length in zip(lengths, lengths[1:]):
+        # Links still missing: as many as those found stand for, and one at the threshold.
+        missing = F.sum("missed") + 1 - hit_rate(threshold, before)
+        closed = found.groupBy("row").agg((F.sum("links") >= RECALL * (F.sum("links") + missing)).alias("closed")).where("closed")
+        documents = materialize(meeting.select("row", "bytes", "labels").join(closed, "row", "left")
+                                .select("row", "bytes", "labels", F.col("closed").isNull().alias("open")), "open-documents")
+        found = found.unionByName(compare_nodes(documents, texts, threshold, length))
+    found = found.drop("missed")
     # Equal documents link to each other and share the links of their first.
     first_of = firsts.select(*equal, F.col("row").alias("first"), "copies")
     every = materialize(signed.select("row", "id", "print", *equal).join(first_of, equal, "left"), "documents-with-first")

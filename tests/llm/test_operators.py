@@ -173,10 +173,42 @@ def test_large_group_of_near_copies_is_compared_in_blocks(spark, monkeypatch):
 
 
 def test_prefixes_shorten_to_the_wanted_recall():
-    assert near_copies.prefix_length(0.99) == near_copies.FULL_PREFIX
-    length = near_copies.prefix_length(0.8)
-    assert 1 - (1 - 0.8 ** length) ** near_copies.TREES >= near_copies.RECALL
-    assert 1 - (1 - 0.8 ** (length + 1)) ** near_copies.TREES < near_copies.RECALL
+    assert near_copies.prefix_lengths(0.99) == [near_copies.SYMBOLS]
+    lengths = near_copies.prefix_lengths(0.8)
+    assert lengths == sorted(lengths, reverse=True)
+    rates = [near_copies.hit_rate(0.8, k) >= near_copies.RECALL for k in lengths]
+    assert rates == [False] * (len(lengths) - 1) + [True]
+
+
+def test_every_pair_meets_once():
+    # Labels of made-up documents over few symbols, so that many share prefixes of all lengths.
+    draw, trees, size = np.random.default_rng(3), near_copies.TREES, near_copies.SYMBOLS
+    symbols = draw.integers(0, 2, (40, trees, size))
+    labels = sum(symbols[:, :, k] << near_copies.BITS * (size - 1 - k) for k in range(size))
+    met = np.zeros((40, 40), int)
+    for length in (7, 6, 5):
+        for tree in range(trees):
+            below = labels[:, tree] >> near_copies.BITS * (size - length)
+            together = below[:, None] == below
+            met += together & near_copies.first_meeting(labels, labels, tree, length)
+    share = (symbols[:, None, :, :5] == symbols[None, :, :, :5]).all(axis=3).any(axis=2)
+    assert np.array_equal(met, share)
+
+
+def test_near_copies_recall_on_a_corpus(spark, sf001):
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "text")
+    sets = {r["doc_id"]: runs(r["text"]) for r in docs.collect()}
+    holders = collections.defaultdict(list)
+    for i, own in sets.items():
+        for run in own:
+            holders[run].append(i)
+    want = {}
+    for i, own in sets.items():
+        both = collections.Counter(j for run in own for j in holders[run])
+        want[i] = sum(n >= 0.8 * (len(own) + len(sets[j]) - n) for j, n in both.items() if j != i)
+    got = {r["doc_id"]: r["n_links"] for r in near_copies.join_near_copies(docs).collect()}
+    assert all(got[i] <= want[i] for i in want)
+    assert sum(got.values()) >= 0.995 * sum(want.values()) > 0
 
 
 def test_embeddings(spark, monkeypatch):
