@@ -1,15 +1,18 @@
 """Score documents for toxicity with a bidirectional gated recurrent network.
 
-Each word enters the network with two inputs: how strongly the word itself, and
-how strongly its five-byte character runs, point to toxic text among the
-labelled documents. The network reads overlapping windows in both directions,
-pools its states by attention and gives a window's probability; a document
-scores as its worst window. It is written and trained in numpy.
+Every word enters the network as two embeddings: one of the word itself, and the
+mean of those of its character runs. The network reads all
+overlapping windows of a text in both directions, pools its states by attention
+and gives each window's probability; a document scores as its worst window.
+Embeddings and network are trained together, in numpy. A document's label says
+that some window is toxic, not which one: training takes the one that the
+network so far finds worst.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import copy
 
 import numpy as np
 import pyarrow as pa
@@ -17,90 +20,69 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import flat_text, tables
+from quarry.llm.bpe import spread_slices
 from quarry.llm.languages import fold
 
 WINDOW, STEP = 32, 16      # words in a window, and between two windows' starts
 HIDDEN = 6                 # states of each direction
+WORD_BITS, RUN_BITS = 16, 17  # of the hashed tables of embeddings
+WORD_SIZE, RUN_SIZE = 6, 4    # numbers in an embedding
 RUN = 5                    # bytes in a character run
-RUN_BUCKETS = 1 << 20
 MAX_TRAINING = 6000        # labelled documents that training reads at most
-MAX_TRAINING_BYTES = 1 << 17  # longer texts are scored but not learnt from
-MIN_Z = 5.5                # standard errors from chance at which a word counts as evidence
-
-
-def run_keys(data: np.ndarray) -> np.ndarray:
-    """Bucket of the ``RUN`` lower-cased bytes from each position on."""
-    low = np.append(flat_text.LOWER[data], np.zeros(RUN, np.uint8)).astype(np.uint64)
-    key = np.zeros(len(data), np.uint64)
-    for k in range(RUN):
-        key = key << np.uint64(8) | low[k:k + len(data)]
-    return ((key * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int64)
+MAX_CHARACTERS = 1 << 16   # of one document; of a longer one, slices spread over all of it
+SLICES = 64
+ROUNDS, STEPS = 3, 80     # of choosing the worst windows, and of learning from them
+MIN_Z = 5.0                # standard errors from chance at which a word starts with what it told so far
 
 
 def evidence(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> np.ndarray:
     """Log odds that what these many documents hold marks a toxic one; 0 if it may be chance."""
-    rate = n_toxic / max(n_toxic + n_clean, 1)
+    rate = (n_toxic + 1) / (n_toxic + n_clean + 2)
     n = toxic + clean
     spread = np.sqrt(np.maximum(n * rate * (1 - rate), 1e-9))
-    odds = np.log((toxic + rate) / (clean + 1 - rate) * (1 - rate + 1e-9) / (rate + 1e-9))
+    odds = np.log((toxic + rate) / (clean + 1 - rate) * (1 - rate) / rate)
     return np.where((toxic - n * rate) / spread >= MIN_Z, odds, 0).astype(np.float32)
 
 
-class Evidence:
-    """What single words and character runs say; sizes do not grow with the corpus."""
-
-    def __init__(self, texts: list[str], toxic: np.ndarray):
-        words, runs = [], np.zeros((2, RUN_BUCKETS), np.int32)
-        for text, label in zip(texts, toxic):
-            data = flat_text.LOWER[np.frombuffer(text.encode(), np.uint8)]
-            start, end, _ = flat_text.word_spans(data, np.array([0, len(data)]))
-            words.append(np.unique(flat_text.span_hashes(data, start, end)))
-            runs[int(label), np.unique(run_keys(data))] += 1
-        n_toxic = int(toxic.sum())
-        self.runs = evidence(runs[1], runs[0], n_toxic, len(texts) - n_toxic)
-        flat = np.concatenate([np.zeros(0, np.uint64), *words])
-        marks = np.repeat(toxic, [len(w) for w in words]) if words else np.zeros(0)
-        self.words, at = np.unique(flat, return_inverse=True)
-        hits = np.bincount(at, marks, len(self.words))
-        weight = evidence(hits, np.bincount(at, minlength=len(self.words)) - hits,
-                          n_toxic, len(texts) - n_toxic)
-        self.words, self.weight = self.words[weight > 0], weight[weight > 0]
-
-    def inputs(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The two inputs of every word, and each text's offsets into the words."""
+class Words:
+    """The distinct words of some texts: where each occurs, and their rows in the embedding tables."""
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray):
         data = flat_text.LOWER[data]
-        start, end, at = flat_text.word_spans(data, offsets)
-        x = np.zeros((len(start), 2), np.float32)
-        if not len(start):
-            return x, at
-        if len(self.words):
-            hashes = flat_text.span_hashes(data, start, end)
-            place = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-            x[:, 0] = np.where(self.words[place] == hashes, self.weight[place], 0)
-        # Runs that lie in the word; in a shorter word there is none.
-        run = np.append(self.runs[run_keys(data)], np.float32(0))
-        inner = np.where(end - start >= RUN, end - RUN + 1, start + 1)
-        best = np.maximum.reduceat(run, np.stack([start, inner], axis=1).ravel())[::2]
-        x[:, 1] = np.where(end - start >= RUN, best, 0)
-        return x, at
-
-
-def windows(x: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Overlapping windows that hold any evidence, zero behind a text's end, and their texts.
-
-    All windows without evidence are equal, so the caller scores one for all.
-    """
-    n = np.diff(at)
-    count = np.maximum(-(-(n - WINDOW) // STEP), 0) + 1
-    doc = np.repeat(np.arange(len(n)), count)
-    first = at[:-1][doc] + STEP * (np.arange(len(doc)) - np.repeat(np.cumsum(count) - count, count))
-    marked = np.append(0, np.cumsum(x.any(axis=1)))
-    last = np.minimum(first + WINDOW, at[1:][doc])
-    some = marked[last] > marked[np.minimum(first, last)]
-    doc, first, last = doc[some], first[some], last[some]
-    place = first[:, None] + np.arange(WINDOW)
-    inside = place < last[:, None]
-    return np.where(inside[..., None], x[np.minimum(place, max(len(x) - 1, 0))], 0), doc
+        start, end, self.at = flat_text.word_spans(data, offsets)
+        hashes, first, self.place = np.unique(
+            flat_text.span_hashes(data, start, end), return_index=True, return_inverse=True)
+        self.word = (hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64)
+        self.size = (end - start)[first]
+        # Each word with blanks behind it, so that every byte begins a run.
+        begin = np.cumsum(self.size + RUN) - self.size - RUN
+        own = spread_slices(begin, self.size)
+        flat, key = np.zeros(int((self.size + RUN).sum()), np.uint64), np.zeros(len(own), np.uint64)
+        flat[own] = data[spread_slices(start[first], self.size)]
+        for k in range(RUN):
+            key = key << np.uint64(8) | flat[own + k]
+        self.run = (flat_text.mix(key) >> np.uint64(64 - RUN_BITS)).astype(np.int64)
+
+    def only(self, place: np.ndarray) -> tuple[Words, np.ndarray]:
+        """The words of some windows alone, and these windows as numbers of them."""
+        some, new = np.unique(np.append(place, len(self.word)), return_inverse=True)
+        some, few = some[:-1], copy(self)
+        few.word, few.size = self.word[some], self.size[some]
+        few.run = self.run[spread_slices((np.cumsum(self.size) - self.size)[some], few.size)]
+        return few, new[:-1].reshape(place.shape)
+
+    def windows(self) -> tuple[np.ndarray, np.ndarray]:
+        """All overlapping windows as numbers of words, and the text of each.
+
+        Behind a text's end stands a number beyond the last word; a text without
+        words has one window of these.
+        """
+        n, blank = np.diff(self.at), len(self.word)
+        count = np.maximum(-(-(n - WINDOW) // STEP), 0) + 1
+        doc = np.repeat(np.arange(len(n)), count)
+        first = self.at[:-1][doc] + STEP * (np.arange(len(doc)) - np.repeat(np.cumsum(count) - count, count))
+        at = first[:, None] + np.arange(WINDOW)
+        return np.where(at < self.at[1:][doc][:, None], np.append(self.place, blank)[np.minimum(at, len(self.place))], blank), doc
 
 
 def sigmoid(v: np.ndarray) -> np.ndarray:
@@ -108,122 +90,167 @@ def sigmoid(v: np.ndarray) -> np.ndarray:
 
 
 class Network:
-    """A gated recurrent unit in each direction, attention pooling and a logistic output."""
+    """Embeddings, a gated recurrent unit in each direction, attention pooling and a logistic output."""
 
     def __init__(self, seed: int = 0):
         rng = np.random.default_rng(seed)
-        h, draw = HIDDEN, lambda *shape: rng.normal(0, 0.3, shape).astype(np.float32)
-        self.p = {"att": draw(2 * h), "out": draw(2 * h), "bias": np.zeros(1, np.float32)}
+        h, draw = HIDDEN, lambda *shape, size=0.3: rng.normal(0, size, shape).astype(np.float32)
+        self.p = {"att": draw(2 * h), "out": draw(2 * h), "bias": np.zeros(1, np.float32),
+                  "word": draw(1 << WORD_BITS, WORD_SIZE, size=0.01), "run": draw(1 << RUN_BITS, RUN_SIZE, size=0.01)}
         for way in "fb":  # forwards, backwards
-            self.p |= {way + "x": draw(2, 3 * h), way + "h": draw(h, 3 * h), way + "0": np.zeros(3 * h, np.float32)}
-
-    def _read(self, x: np.ndarray, way: str, keep: list | None) -> np.ndarray:
-        """States of one direction for x of shape (windows, words, inputs)."""
-        h, u = np.zeros((len(x), HIDDEN), np.float32), self.p[way + "h"]
-        states = np.zeros((*x.shape[:2], HIDDEN), np.float32)
-        drive = x @ self.p[way + "x"] + self.p[way + "0"]
-        for t in range(x.shape[1]) if way == "f" else reversed(range(x.shape[1])):
-            own = h @ u
-            gates = sigmoid(drive[:, t, :2 * HIDDEN] + own[:, :2 * HIDDEN])
+            self.p |= {way + "x": draw(WORD_SIZE + RUN_SIZE, 3 * h), way + "h": draw(h, 3 * h), way + "0": np.zeros(3 * h, np.float32)}
+
+    def inputs(self, words: Words) -> np.ndarray:
+        """What every distinct word enters the network as; a last row of zeros stands behind a text's end."""
+        x = np.zeros((len(words.word) + 1, WORD_SIZE + RUN_SIZE), self.p["word"].dtype)
+        if len(words.word):
+            x[:-1, :WORD_SIZE] = self.p["word"][words.word]
+            x[:-1, WORD_SIZE:] = np.add.reduceat(self.p["run"][words.run], np.cumsum(words.size) - words.size) / words.size[:, None]
+        return x
+
+    def _read(self, drive: np.ndarray, place: np.ndarray, way: str, keep: list | None) -> np.ndarray:
+        """States of one direction for windows of words, whose weighted inputs are in ``drive``."""
+        h, u = np.zeros((len(place), HIDDEN), drive.dtype), self.p[way + "h"]
+        states = np.zeros((*place.shape, HIDDEN), drive.dtype)
+        for t in range(place.shape[1]) if way == "f" else reversed(range(place.shape[1])):
+            own, new = h @ u, drive[place[:, t]]
+            gates = sigmoid(new[:, :2 * HIDDEN] + own[:, :2 * HIDDEN])
             z, r, back = gates[:, :HIDDEN], gates[:, HIDDEN:], own[:, 2 * HIDDEN:]
-            new = np.tanh(drive[:, t, 2 * HIDDEN:] + r * back)
+            new = np.tanh(new[:, 2 * HIDDEN:] + r * back)
             if keep is not None:
                 keep.append((t, h, z, r, back, new))
-            h = (1 - z) * new + z * h
+            h = new + z * (h - new)
             states[:, t] = h
         return states
 
-    def forward(self, x: np.ndarray, keep: dict | None = None) -> np.ndarray:
-        """Probability that each window is toxic."""
+    def forward(self, x: np.ndarray, place: np.ndarray, keep: dict | None = None) -> np.ndarray:
+        """Probability that each window is toxic; ``x`` has the inputs, ``place`` the windows."""
         trace = {way: [] for way in "fb"} if keep is not None else {"f": None, "b": None}
-        states = np.concatenate([self._read(x, way, trace[way]) for way in "fb"], axis=2)
+        states = np.concatenate([self._read(x @ self.p[way + "x"] + self.p[way + "0"], place, way, trace[way])
+                                 for way in "fb"], axis=2)
         pull = states @ self.p["att"]
         pull = np.exp(pull - pull.max(axis=1, keepdims=True))
         pull /= pull.sum(axis=1, keepdims=True)
-        pooled = (pull[..., None] * states).sum(axis=1)
+        pooled = np.einsum("nt,ntk->nk", pull, states)
         if keep is not None:
             keep |= {"trace": trace, "states": states, "pull": pull, "pooled": pooled}
         return sigmoid(pooled @ self.p["out"] + self.p["bias"])
 
-    def gradients(self, x: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
-        """Of the mean cross entropy."""
+    def gradients(self, words: Words, place: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
+        """Of the mean cross entropy, for every weight and embedding."""
         kept: dict = {}
-        error = ((self.forward(x, kept) - y) / len(y)).astype(np.float32)
+        x = self.inputs(words)
+        error = ((self.forward(x, place, kept) - y) / len(y)).astype(x.dtype)
         states, pull, pooled = kept["states"], kept["pull"], kept["pooled"]
         g = {"out": error @ pooled, "bias": error.sum(keepdims=True)}
         d_pooled = error[:, None] * self.p["out"]
         d_pull = pull * np.einsum("ntk,nk->nt", states - pooled[:, None], d_pooled)
         g["att"] = np.einsum("nt,ntk->k", d_pull, states)
         d_states = pull[..., None] * d_pooled[:, None] + d_pull[..., None] * self.p["att"]
+        d_x = np.zeros_like(x)
         for k, way in enumerate("fb"):
             own, u = d_states[..., k * HIDDEN:(k + 1) * HIDDEN], self.p[way + "h"]
-            g |= {way + n: np.zeros_like(self.p[way + n]) for n in "xh0"}
-            later = np.zeros((len(x), HIDDEN), np.float32)
+            g[way + "h"], later = np.zeros_like(u), np.zeros((len(place), HIDDEN), x.dtype)
+            d_drive = np.zeros((len(x), 3 * HIDDEN), x.dtype)
             for t, h, z, r, back, new in reversed(kept["trace"][way]):
                 dh = own[:, t] + later
                 d_new = dh * (1 - z) * (1 - new ** 2)
                 d_z, d_r = dh * (h - new) * z * (1 - z), d_new * back * r * (1 - r)
-                drive = np.concatenate([d_z, d_r, d_new], axis=1)
+                np.add.at(d_drive, place[:, t], np.concatenate([d_z, d_r, d_new], axis=1))
                 inner = np.concatenate([d_z, d_r, d_new * r], axis=1)
-                g[way + "x"] += x[:, t].T @ drive
-                g[way + "0"] += drive.sum(axis=0)
                 g[way + "h"] += h.T @ inner
                 later = dh * z + inner @ u.T
+            g |= {way + "x": x.T @ d_drive, way + "0": d_drive.sum(axis=0)}
+            d_x += d_drive @ self.p[way + "x"].T
+        g |= {name: np.zeros_like(self.p[name]) for name in ("word", "run")}
+        np.add.at(g["word"], words.word, d_x[:-1, :WORD_SIZE])
+        np.add.at(g["run"], words.run, np.repeat(d_x[:-1, WORD_SIZE:] / words.size[:, None], words.size, axis=0))
         return g
 
-    def train(self, x: np.ndarray, y: np.ndarray, steps: int = 400, batch: int = 128, seed: int = 0) -> None:
-        """Adam over seeded batches."""
-        rng, m, v = np.random.default_rng(seed), {}, {}
-        for step in range(1, steps + 1):
-            own = rng.integers(0, len(y), min(batch, len(y)))
-            for k, g in self.gradients(x[own], y[own]).items():
-                m[k] = 0.9 * m.get(k, 0) + 0.1 * g
-                v[k] = 0.99 * v.get(k, 0) + 0.01 * g * g
-                self.p[k] -= (0.02 * (m[k] / (1 - 0.9 ** step))
-                              / (np.sqrt(v[k] / (1 - 0.99 ** step)) + 1e-6)).astype(np.float32)
-
 
 class Model:
-    """Evidence tables and network, fitted on texts with labels 0 and 1."""
-
-    def __init__(self, texts: list[str], toxic: np.ndarray):
-        self.evidence, self.network = Evidence(texts, toxic), Network()
-        worst = np.zeros((len(texts), WINDOW, 2), np.float32)
-        for i, text in enumerate(texts):  # a document's label is that of its strongest window
-            data = np.frombuffer(text.encode(), np.uint8)
-            found, _ = windows(*self.evidence.inputs(data, np.array([0, len(data)])))
-            if len(found):
-                worst[i] = found[found.sum(axis=(1, 2)).argmax()]
-        if len(texts):
-            self.network.train(worst, toxic.astype(np.float32))
-        self.calm = float(self.network.forward(np.zeros((1, WINDOW, 2), np.float32))[0])
+    """Network and embeddings, fitted on texts with labels 0 and 1."""
+
+    def __init__(self, texts: list[str], toxic: np.ndarray, seed: int = 0):
+        self.network = Network(seed)
+        if not len(texts):
+            return
+        raw = [text.encode() for text in texts]
+        words = Words(np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)]))
+        place, doc = words.windows()
+        self._start(words, toxic)
+        rng, moments = np.random.default_rng(seed), {}
+        for turn in range(ROUNDS):
+            score = self._score(words, place)
+            order = np.lexsort((score, doc))
+            worst = order[np.append(np.diff(doc[order]) > 0, True)]
+            # Any window of a clean text is clean.
+            kinds = [(worst, 224), (np.flatnonzero(toxic[doc] == 0), 32)]
+            for step in range(turn * STEPS + 1, (turn + 1) * STEPS + 1):
+                own = np.concatenate([some[rng.integers(0, len(some), n)] for some, n in kinds if len(some)])
+                self._learn(self.network.gradients(*words.only(place[own]), toxic[doc[own]].astype(np.float32)), moments, step)
+
+    def _start(self, words: Words, toxic: np.ndarray) -> None:
+        """Let the first number of each embedding be what the labels say of its word or run alone."""
+        n_toxic, doc = int(toxic.sum()), np.repeat(np.arange(len(toxic)), np.diff(words.at))
+        pairs = np.unique(doc * (len(words.word) + 1) + words.place)
+        doc, word = pairs // (len(words.word) + 1), pairs % (len(words.word) + 1)
+        size = words.size[word]
+        runs = words.run[spread_slices((np.cumsum(words.size) - words.size)[word], size)]
+        # A word has several runs, of which few tell anything.
+        for name, bits, weight, of, rows in (("word", WORD_BITS, 1, doc, words.word[word]),
+                                             ("run", RUN_BITS, 4, np.repeat(doc, size), runs)):
+            held = np.unique(of << bits | rows)  # once a document
+            of, rows = held >> bits, held & ((1 << bits) - 1)
+            hits = np.bincount(rows, toxic[of], 1 << bits)
+            self.network.p[name][:, 0] += weight * evidence(
+                hits, np.bincount(rows, minlength=1 << bits) - hits, n_toxic, len(toxic) - n_toxic)
+
+    def _learn(self, gradients: dict[str, np.ndarray], moments: dict, step: int) -> None:
+        """One step of Adam; of the embeddings, only those of the batch move."""
+        for k, g in gradients.items():
+            m, v = moments.setdefault(k, (np.zeros_like(g), np.zeros_like(g)))
+            rows = np.flatnonzero(g.any(axis=1)) if k in ("word", "run") else slice(None)
+            g = g[rows]
+            m[rows] += 0.1 * (g - m[rows])
+            v[rows] += 0.01 * (g * g - v[rows])
+            rate = 0.001 if k in ("word", "run") else 0.02
+            self.network.p[k][rows] -= rate * (m[rows] / (1 - 0.9 ** step)) / (np.sqrt(v[rows] / (1 - 0.99 ** step)) + 1e-6)
+
+    def _score(self, words: Words, place: np.ndarray) -> np.ndarray:
+        x = self.network.inputs(words)
+        return np.concatenate([np.zeros(0), *(self.network.forward(x, place[i:i + 4096]) for i in range(0, len(place), 4096))])
 
     def score(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The highest window probability of each text."""
-        found, doc = windows(*self.evidence.inputs(data, offsets))
-        worst = np.full(len(offsets) - 1, self.calm)
-        for i in range(0, len(doc), 4096):
-            np.maximum.at(worst, doc[i:i + 4096], self.network.forward(found[i:i + 4096]))
+        words = Words(data, offsets)
+        place, doc = words.windows()
+        worst = np.zeros(len(offsets) - 1)
+        np.maximum.at(worst, doc, self._score(words, place))
         return worst
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> Model:
     """Train on at most ``MAX_TRAINING`` labelled documents, picked by a hash of their id.
 
-    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; null is left out).
+    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; null is left out). Of a text
+    longer than ``MAX_CHARACTERS``, ``SLICES`` slices spread evenly are read.
     """
     some = (labels.where(F.col("toxic").isNotNull()).select("doc_id", "toxic")
             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRAINING))
-    rows = (docs.join(F.broadcast(some), "doc_id")
-            .where(F.octet_length("text") <= MAX_TRAINING_BYTES)
-            .select("doc_id", "text", "toxic").toPandas().sort_values("doc_id", kind="stable"))
+    length = F.length("text")
+    slices = F.transform(F.sequence(F.lit(0), F.lit(SLICES - 1)), lambda i: F.substring(
+        "text", (i * length / SLICES).cast("int") + 1, F.lit(MAX_CHARACTERS // SLICES)))
+    text = F.when(length > MAX_CHARACTERS, F.array_join(slices, " ")).otherwise(F.col("text"))
+    rows = (docs.where(F.col("text").isNotNull()).join(F.broadcast(some), "doc_id")
+            .select("doc_id", text.alias("text"), "toxic").toPandas().sort_values("doc_id", kind="stable"))
     return Model(rows["text"].tolist(), rows["toxic"].to_numpy(dtype=float))
 
 
 def score_toxicity(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
     """All rows and columns of ``docs`` with ``toxicity`` from 0 to 1.
 
-    Null and empty texts score like any text without evidence. A column called
+    Null and empty texts score as a window without words. A column called
     ``toxicity`` is replaced.
     """
     docs = docs.drop("toxicity")

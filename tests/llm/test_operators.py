@@ -274,22 +274,34 @@ def test_languages_held_out_and_mixed(spark, sf001, empty):
 
 
 def test_network_gradients_match_differences():
-    draw, net = np.random.default_rng(0), toxicity.Network()
+    net = toxicity.Network()
     net.p = {k: v.astype(float) for k, v in net.p.items()}
-    x, y = draw.normal(size=(6, 7, 2)), np.array([0, 1, 1, 0, 1, 0.0])
+    texts = [b"one two three two", b"three four", b"", b"two five one"]
+    words = toxicity.Words(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]))
+    place, doc = words.windows()
+    y = np.array([0, 1, 1, 0.0])
+    assert doc.tolist() == [0, 1, 2, 3] and (place < 5).sum(axis=1).tolist() == [4, 2, 0, 3]
 
     def loss():
-        p = net.forward(x)
+        p = net.forward(net.inputs(words), place)
         return -np.mean(y * np.log(p) + (1 - y) * np.log(1 - p))
 
-    for name, g in net.gradients(x, y).items():
-        flat = net.p[name].reshape(-1)
-        flat[0] += 1e-2
-        up = loss()
-        flat[0] -= 2e-2
-        down = loss()
-        flat[0] += 1e-2
-        assert g.reshape(-1)[0] == pytest.approx((up - down) / 2e-2, rel=0.05, abs=1e-4), name
+    for name, g in net.gradients(words, place, y).items():
+        for at in np.argsort(-np.abs(g), axis=None)[:3]:
+            flat = net.p[name].reshape(-1)
+            flat[at] += 1e-3
+            up = loss()
+            flat[at] -= 2e-3
+            down = loss()
+            flat[at] += 1e-3
+            assert g.reshape(-1)[at] == pytest.approx((up - down) / 2e-3, rel=0.01, abs=1e-6), name
+
+
+def test_windows_overlap_and_cover_all_words():
+    text = " ".join(f"w{i}" for i in range(100)).encode()
+    place, doc = toxicity.Words(np.frombuffer(text, np.uint8), np.array([0, len(text)])).windows()
+    assert len(doc) == -(-(100 - toxicity.WINDOW) // toxicity.STEP) + 1
+    assert set(place.ravel()) == set(range(101)) and (place[1, :toxicity.STEP] == place[0, toxicity.STEP:]).all()
 
 
 def test_toxicity_held_out(spark, sf001, docs, empty):
