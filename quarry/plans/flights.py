@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.operators import delays, forecast
+from quarry.operators import delays, forecast, knock_on
 from quarry.operators import flights as ops
 from quarry.sources.tables import FLIGHT_COLUMNS, read_ontime
 
@@ -111,3 +111,15 @@ def best_time_to_fly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_arrival_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.late_arrival_forecast(read_ontime(spark, tables_dir))
+
+
+def delay_propagation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return knock_on.delay_propagation(read_ontime(spark, tables_dir), FLIGHT_COLUMNS)
+
+
+def missed_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return knock_on.missed_connections(read_ontime(spark, tables_dir), FLIGHT_COLUMNS)
+
+
+def runway_congestion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return knock_on.runway_congestion(read_ontime(spark, tables_dir), FLIGHT_COLUMNS)

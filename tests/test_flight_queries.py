@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from quarry.operators import delays
+from quarry.operators import delays, knock_on
 from quarry.operators import flights as ops
 from quarry.plans import flights as plans
 from tests.oracle import assert_matches_sql
@@ -34,6 +34,9 @@ CASES = [
     (plans.carrier_delay_causes, delays.CARRIER_DELAY_CAUSES_SQL),
     (plans.route_on_time_ranking, delays.ROUTE_ON_TIME_RANKING_SQL),
     (plans.best_time_to_fly, delays.BEST_TIME_TO_FLY_SQL),
+    (plans.delay_propagation, knock_on.DELAY_PROPAGATION_SQL),
+    (plans.missed_connections, knock_on.MISSED_CONNECTIONS_SQL),
+    (plans.runway_congestion, knock_on.RUNWAY_CONGESTION_SQL),
 ]
 
 
