@@ -175,36 +175,40 @@ class Model:
         self.network = Network(seed)
         if not len(texts):
             return
-        raw = [text.encode() for text in texts]
-        words = Words(np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)]))
-        place, doc = words.windows()
-        self._start(words, toxic)
+        # A few MB of text at a time, as when scoring, so that memory stays small.
+        parts = [(Words(data, offsets), toxic[first:end].astype(np.float32))
+                 for first, end, data, offsets in flat_text.chunks(pa.array(texts))]
+        self._start(parts)
+        share = np.array([len(labels) for _, labels in parts]) / len(texts)
         rng, moments = np.random.default_rng(seed), {}
         for turn in range(ROUNDS):
-            score = self._score(words, place)
-            order = np.lexsort((score, doc))
-            worst = order[np.append(np.diff(doc[order]) > 0, True)]
-            # Any window of a clean text is clean.
-            kinds = [(worst, 224), (np.flatnonzero(toxic[doc] == 0), 32)]
+            drawn = []
+            for words, labels in parts:
+                place, doc = words.windows()
+                order = np.lexsort((self._score(words, place), doc))
+                worst = order[np.append(np.diff(doc[order]) > 0, True)]
+                # Any window of a clean text is clean.
+                clean = rng.permutation(np.flatnonzero(labels[doc] == 0))[:len(worst)]
+                drawn.append([(place[own], labels[doc[own]]) for own in (worst, clean)])
             for step in range(turn * STEPS + 1, (turn + 1) * STEPS + 1):
-                own = np.concatenate([some[rng.integers(0, len(some), n)] for some, n in kinds if len(some)])
-                self._learn(self.network.gradients(*words.only(place[own]), toxic[doc[own]].astype(np.float32)), moments, step)
+                part = rng.choice(len(parts), p=share)
+                picks = [(rng.integers(0, len(y), n), place, y) for n, (place, y) in zip((224, 32), drawn[part]) if len(y)]
+                place, y = (np.concatenate([pick[k][pick[0]] for pick in picks]) for k in (1, 2))
+                self._learn(self.network.gradients(*parts[part][0].only(place), y), moments, step)
 
-    def _start(self, words: Words, toxic: np.ndarray) -> None:
+    def _start(self, parts: list[tuple[Words, np.ndarray]]) -> None:
         """Let the first number of each embedding be what the labels say of its word or run alone."""
-        n_toxic, doc = int(toxic.sum()), np.repeat(np.arange(len(toxic)), np.diff(words.at))
-        pairs = np.unique(doc * (len(words.word) + 1) + words.place)
-        doc, word = pairs // (len(words.word) + 1), pairs % (len(words.word) + 1)
-        size = words.size[word]
-        runs = words.run[spread_slices((np.cumsum(words.size) - words.size)[word], size)]
+        sums = {name: np.zeros((2, 1 << bits)) for name, bits in (("word", WORD_BITS), ("run", RUN_BITS))}
+        for words, labels in parts:
+            first = np.cumsum(words.size) - words.size
+            for label, start, end in zip(labels.astype(int), words.at, words.at[1:]):
+                own = np.unique(words.place[start:end])
+                sums["word"][label, np.unique(words.word[own])] += 1
+                sums["run"][label, np.unique(words.run[spread_slices(first[own], words.size[own])])] += 1
+        toxic = np.concatenate([labels for _, labels in parts])
         # A word has several runs, of which few tell anything.
-        for name, bits, weight, of, rows in (("word", WORD_BITS, 1, doc, words.word[word]),
-                                             ("run", RUN_BITS, 4, np.repeat(doc, size), runs)):
-            held = np.unique(of << bits | rows)  # once a document
-            of, rows = held >> bits, held & ((1 << bits) - 1)
-            hits = np.bincount(rows, toxic[of], 1 << bits)
-            self.network.p[name][:, 0] += weight * evidence(
-                hits, np.bincount(rows, minlength=1 << bits) - hits, n_toxic, len(toxic) - n_toxic)
+        for name, weight in (("word", 1), ("run", 4)):
+            self.network.p[name][:, 0] += weight * evidence(*sums[name][::-1], int(toxic.sum()), int((1 - toxic).sum()))
 
     def _learn(self, gradients: dict[str, np.ndarray], moments: dict, step: int) -> None:
         """One step of Adam; of the embeddings, only those of the batch move."""
