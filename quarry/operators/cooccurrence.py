@@ -258,3 +258,33 @@ def approx_document_pair_counts(docs: DataFrame, min_docs: int | None = None) ->
     """
     counts = document_pair_counts(docs, min_docs)
     return counts.select("word_a", "word_b", F.col("pair_count").cast("double").alias("est_docs"))
+
+
+def document_keywords(docs: DataFrame, min_docs: int = 5, k: int = 10) -> DataFrame:
+    """doc_id, position, word, tf, df, score: the k words that set each document apart.
+
+    The score is a word's occurrences in the document times the logarithm of how
+    rare it is among the documents that hold any word. Only words found in at
+    least ``min_docs`` documents are listed.
+    """
+    tokens = F.flatten(F.transform(split_lines(F.col("text")), lambda line: tokenize(clean_line(line))))
+    counts = materialize(spread(docs).select("doc_id", F.explode(tokens).alias("word"))
+                         .groupBy("doc_id", "word").agg(F.count("*").alias("tf")), "document-word-counts")
+    total = counts.select("doc_id").distinct().count()
+    held = counts.groupBy("word").agg(F.count("*").alias("df")).where(F.col("df") >= min_docs)
+    best = Window.partitionBy("doc_id").orderBy(F.desc("score"), "word")
+    return (counts.join(held, "word")
+            .withColumn("score", F.round(F.col("tf") * F.log(F.lit(total) / F.col("df")), 6)).where("score > 0")
+            .withColumn("position", F.row_number().over(best)).where(F.col("position") <= k)
+            .select("doc_id", "position", "word", "tf", "df", "score"))
+
+
+DOCUMENT_KEYWORDS_SQL = f"""WITH {_DOC_WORDS_SQL}, tfs AS (
+  SELECT doc_id, word, CAST(count(*) AS BIGINT) AS tf FROM toks GROUP BY doc_id, word),
+scored AS (
+  SELECT doc_id, word, tf, n_docs AS df, round(tf * ln((SELECT count(*) FROM sizes) / n_docs), 6) AS score
+  FROM tfs JOIN wdc USING (word) WHERE n_docs >= 5)
+SELECT doc_id, CAST(row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, word) AS INT) AS position,
+       word, tf, df, score
+FROM scored WHERE score > 0
+QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, word) <= 10"""

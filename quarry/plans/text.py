@@ -84,3 +84,7 @@ def approx_top_pairs_by_count(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def approx_document_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cooc.approx_document_pair_counts(read_corpus(spark, tables_dir))
+
+
+def document_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cooc.document_keywords(read_corpus(spark, tables_dir))

@@ -13,6 +13,7 @@ from quarry.plans import text as plans
 from tests.oracle import assert_matches_sql
 
 CASES = [
+    (plans.document_keywords, ops.DOCUMENT_KEYWORDS_SQL),
     (plans.word_document_counts, ops.WORD_DOCUMENT_COUNTS_SQL),
     (plans.document_pair_counts, ops.DOCUMENT_PAIR_COUNTS_SQL),
     (plans.top_document_pairs, ops.TOP_DOCUMENT_PAIRS_SQL),
