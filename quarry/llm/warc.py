@@ -4,14 +4,12 @@ Pages become HTTP responses in chunked transfer framing. A response longer than
 a segment is split over continuation records; reading groups these by the
 origin's record id, orders them by segment number, checks the total length and
 undoes the framing. A page whose payload was seen before is a revisit record
-without payload. Files are written and listed by Spark, so they may lie in any store
-it reaches, and each is small enough for one task.
+without payload. Spark writes and reads the files, so they may lie in any store it
+reaches; compressed ones are read as a stream, whatever their size.
 """
 
 from __future__ import annotations
 
-import gzip
-import io
 import re
 import uuid
 from collections.abc import Iterator
@@ -27,6 +25,7 @@ from quarry.session import materialize, scratch_path
 CHUNK = 8192               # bytes in a chunk of the transfer framing
 SEGMENT = 32768            # bytes of a response that one record holds
 RECORDS_PER_FILE = 4000
+BATCH_BYTES = 1 << 24      # bytes of records that reading hands on at a time
 REVISIT_FROM = 1000        # payload bytes from which an equal payload is not stored again
 
 RECORD = ("page_id long, url string, record_type string, refers_to long, digest string, bytes long, "
@@ -77,16 +76,22 @@ def record(fields: dict[str, object], block: bytes) -> str:
     return f"WARC/1.1\r\n{head}Content-Length: {len(block)}\r\n\r\n{block.decode()}\r\n"
 
 
-def page_records(page_id, url, html, digest, refers_to, date: str) -> Iterator[str]:
-    """The records of one page; ``refers_to`` makes it a revisit of that page."""
+def target_uri(url: str | None) -> str | None:
+    """``url`` with spaces and control characters escaped, so that it fits in a header."""
+    return None if url is None else re.sub(r"[\x00-\x20\x7f]", "%20", url)
+
+
+def page_records(page_id, url, html, digest, refers_to, refers_url, date: str) -> Iterator[str]:
+    """The records of one page; ``refers_to`` makes it a revisit of that page, found at ``refers_url``."""
     payload, name = (html or "").encode(), f"<urn:uuid:{uuid.uuid4()}>"
     fields = {"WARC-Type": "response", "WARC-Record-ID": name, "WARC-Date": date,
-              "WARC-Target-URI": None if url is None else re.sub(r"[\x00-\x20\x7f]", "%20", url),
+              "WARC-Target-URI": target_uri(url),
               "WARC-Payload-Digest": f"sha1:{digest}", "Page-ID": page_id,
               "Content-Type": "application/http;msgtype=response"}
     head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
     if refers_to is not None:
         fields |= {"WARC-Type": "revisit", "Refers-To-Page": refers_to,
+                   "WARC-Refers-To-Target-URI": target_uri(refers_url), "WARC-Refers-To-Date": date,
                    "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"}
         yield record(fields, head + b"Content-Length: %d\r\n\r\n" % len(payload))
         return
@@ -116,9 +121,12 @@ def write_archives(pages: DataFrame, path: str) -> None:
     # Only payloads that repeat, without their text.
     stored = materialize(
         pages.where(F.octet_length("html") >= REVISIT_FROM).groupBy("digest")
-        .agg(F.max("page_id").alias("stored"), F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-payloads")
+        .agg(F.max(F.struct("page_id", "url")).alias("stored"), F.count("*").alias("n")).where("n > 1").drop("n"),
+        "repeated-payloads")
+    revisits = F.col("stored.page_id") != F.col("page_id")
     planned = pages.join(stored, "digest", "left").select(
-        "page_id", "url", "html", "digest", F.when(F.col("stored") != F.col("page_id"), F.col("stored")).alias("refers_to"))
+        "page_id", "url", "html", "digest", F.when(revisits, F.col("stored.page_id")).alias("refers_to"),
+        F.when(revisits, F.col("stored.url")).alias("refers_url"))
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,62 +140,76 @@ def write_archives(pages: DataFrame, path: str) -> None:
      .option("zlib.compress.level", "BEST_SPEED").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
 
 
-def parse_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers, in lower case, and block of every record of a plain or gzipped WARC file."""
-    file = io.BytesIO(content)
-    stream = io.BufferedReader(gzip.GzipFile(fileobj=file), 1 << 16) if content[:2] == b"\x1f\x8b" else file
-    while line := stream.readline():
+def parse_records(lines: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Headers, in lower case, and block of every record in the lines of WARC files.
+
+    Lines are what lies between two ``\\r\\n``. A block is followed by a line
+    break, so it always ends where a line ends.
+    """
+    for line in lines:
         if not line.strip():
             continue
         if not line.startswith(b"WARC/"):
             raise ValueError(f"no WARC record begins with {line[:40]!r}")
         fields: dict[str, str] = {}
-        while (line := stream.readline()).strip():
+        while (line := next(lines, b"")).strip():
             name, _, value = line.decode("utf-8", "replace").partition(":")
             fields[name.strip().lower()] = value.strip()
-        size = int(fields["content-length"])
-        block = stream.read(size)
-        if len(block) < size:
-            raise ValueError("a WARC record ends early")
-        yield fields, block
+        left, parts = int(fields["content-length"]) + 2, []
+        while left > 0 and (line := next(lines, None)) is not None:
+            parts.append(line)
+            left -= len(line) + 2
+        if left:
+            raise ValueError("a WARC record ends early or late")
+        yield fields, b"\r\n".join(parts)
+
+
+def archive_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``value``: the lines of all WARC files below ``path``, those of a file in order in one task.
+
+    Spark never cuts a gzipped file, so its lines stream through the task. It
+    would cut a plain one, which therefore comes as one value.
+    """
+    packed = spark.read.option("lineSep", "\r\n").option("pathGlobFilter", "*.gz").text(path)
+    plain = spark.read.format("binaryFile").option("pathGlobFilter", "*[!z]").load(path)
+    return packed.select(F.col("value").cast("binary")).union(plain.select("content"))
 
 
 def _number(value: str | None) -> int | None:
     return None if value is None else int(value)
 
 
-def read_records(spark: SparkSession, path: str, segmented: bool) -> DataFrame:
-    """Responses, revisits and continuations below ``path``: only segmented ones, or only whole ones."""
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Responses, revisits and continuations of all WARC files below ``path``."""
     names = [f.split()[0] for f in RECORD.split(", ")]
     types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(),
              pa.string(), pa.int32(), pa.int64(), pa.binary()]
-    schema = pa.schema(list(zip(names, types)))
 
-    def rows(content: bytes) -> Iterator[tuple]:
-        for f, block in parse_records(content):
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lines = (line for batch in batches for value in batch["value"] for line in value.as_py().split(b"\r\n"))
+        some: list[tuple] = []
+        held = 0
+
+        def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
+
+        for f, block in parse_records(lines):
             kind = f.get("warc-type")
-            if kind not in ("response", "revisit", "continuation") or ("warc-segment-number" in f) != segmented:
+            if kind not in ("response", "revisit", "continuation"):
                 continue
             length = re.search(rb"(?im)^content-length:\s*(\d+)", block) if kind == "revisit" else None
-            yield (_number(f.get("page-id")), f.get("warc-target-uri"), kind, _number(f.get("refers-to-page")),
-                   f.get("warc-payload-digest", "").removeprefix("sha1:"), int(length[1]) if length else None,
-                   f.get("warc-segment-origin-id", f.get("warc-record-id")), _number(f.get("warc-segment-number")),
-                   _number(f.get("warc-segment-total-length")), block)
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for content in batch["content"]:
-                some: list[tuple] = []
-                for row in rows(content.as_py()):
-                    some.append(row)
-                    if len(some) == 500:
-                        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some), types)], schema=schema)
-                        some = []
-                if some:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some), types)], schema=schema)
+            some.append((_number(f.get("page-id")), f.get("warc-target-uri"), kind, _number(f.get("refers-to-page")),
+                         f.get("warc-payload-digest", "").removeprefix("sha1:"), int(length[1]) if length else None,
+                         f.get("warc-segment-origin-id", f.get("warc-record-id")), _number(f.get("warc-segment-number")),
+                         _number(f.get("warc-segment-total-length")), block))
+            held += len(block)
+            if held >= BATCH_BYTES or len(some) == 1000:
+                yield batch_of(some)
+                some, held = [], 0
+        if some:
+            yield batch_of(some)
 
-    files = spark.read.format("binaryFile").load(path).select("content")
-    return files.mapInArrow(work, RECORD)
+    return archive_lines(spark, path).mapInArrow(work, RECORD)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -198,10 +220,11 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     length of the page that they repeat, and its id in ``refers_to``.
     """
     kept = ["page_id", "url", "record_type", "refers_to", "digest", "bytes"]
-    whole = read_records(spark, path, segmented=False).select(*kept, F.array("block").alias("blocks"), "total")
+    records = materialize(read_records(spark, path), "records")  # so that each archive is unpacked once
+    whole = records.where("segment is null").select(*kept, F.array("block").alias("blocks"), "total")
     # One group is one page, however many pages there are.
     first = F.min(F.when(F.col("segment") == 1, F.struct(*kept)))
-    joined = (read_records(spark, path, segmented=True).groupBy("origin")
+    joined = (records.where("segment is not null").groupBy("origin")
               .agg(first.alias("page"), F.sort_array(F.collect_list(F.struct("segment", "block"))).alias("parts"),
                    F.max("total").alias("total"))
               .withColumn("complete", F.transform("parts", lambda p: p["segment"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import gzip
 import hashlib
 import os
 import random
@@ -233,6 +234,20 @@ def test_embeddings(spark, monkeypatch):
     assert embedding_copies.link_embeddings(none).count() == 0
 
 
+def test_far_blocks_are_not_compared(spark, monkeypatch):
+    monkeypatch.setattr(embedding_copies, "BLOCK", 50)
+    draw = np.random.default_rng(2)
+    value = np.eye(16)[draw.integers(0, 16, 1600)] + draw.normal(size=(1600, 16)) * 0.05
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(value.tolist())], "row long, vector array<double>")
+    dealt = embedding_copies.deal(rows, 0.9)
+    sent = collections.defaultdict(set)
+    for r in dealt.collect():
+        sent[r["row"]].add((r["low"], r["high"]))
+    unit = value / np.linalg.norm(value, axis=1, keepdims=True)
+    assert all(sent[i] & sent[j] for i, j in np.argwhere(unit @ unit.T >= 0.9)[::7])
+    assert sum(map(len, sent.values())) < 1600 * 32 / 3  # each would go to all 32 blocks
+
+
 def test_archives(spark, scratch, monkeypatch):
     monkeypatch.setattr(warc, "SEGMENT", 5000)
     html = ["", None, "short", "short", "é" * 9000, "é" * 9000, "WARC/1.1\r\n\r\n" * 300, "x" * 999, "x" * 999, "y" * 1000]
@@ -255,7 +270,30 @@ def test_damaged_archives_fail():
     with pytest.raises(ValueError, match="ends early"):
         warc.http_payload(b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n5\r\nab")
     with pytest.raises(ValueError, match="ends early"):
-        list(warc.parse_records(b"WARC/1.1\r\nContent-Length: 9\r\n\r\nab"))
+        list(warc.parse_records(iter(b"WARC/1.1\r\nContent-Length: 9\r\n\r\nab".split(b"\r\n"))))
+    with pytest.raises(ValueError, match="late"):
+        list(warc.parse_records(iter(b"WARC/1.1\r\nContent-Length: 1\r\n\r\nab\r\n\r\n".split(b"\r\n"))))
+
+
+def test_archives_of_others(spark, scratch):
+    # Made-up archives: bytes that are no UTF-8, blocks that end in or consist of line breaks, segments in two files.
+    def record(block, **fields):
+        head = "".join(f"{k.replace('_', '-')}: {v}\r\n" for k, v in fields.items())
+        return b"WARC/1.0\r\n%bContent-Length: %d\r\n\r\n%b\r\n\r\n" % (head.encode(), len(block), block)
+
+    http = b"HTTP/1.1 200 OK\r\n\r\n"
+    bodies = [b"", b"\r", b"\r\n", b"\r\n\r\nWARC/1.0\r\n\r\n", b"\xff\x00\n\xfe\r\r\n", bytes(range(256)) * 500]
+    whole = [record(http + b, WARC_Type="response", WARC_Record_ID=f"<{i}>", Page_ID=i) for i, b in enumerate(bodies)]
+    first = record(http + b"one ", WARC_Type="response", WARC_Record_ID="<s>", Page_ID=9, WARC_Segment_Number=1)
+    second = record(b"two", WARC_Type="continuation", WARC_Record_ID="<t>", WARC_Segment_Origin_ID="<s>",
+                    WARC_Segment_Number=2, WARC_Segment_Total_Length=len(http) + 7)
+    info = record(b"software: x", WARC_Type="warcinfo")
+    with open(os.path.join(scratch, "a.warc.gz"), "wb") as f:  # every record compressed by itself
+        f.write(b"".join(gzip.compress(r) for r in [info, *whole[:4], second]))
+    with open(os.path.join(scratch, "b.warc"), "wb") as f:
+        f.write(b"".join([info, first, *whole[4:]]))
+    out = {r["page_id"]: r["payload"] for r in warc.read_archives(spark, scratch).collect()}
+    assert out == dict(enumerate(bodies)) | {9: b"one two"}
 
 
 def test_languages_held_out_and_mixed(spark, sf001, empty):
