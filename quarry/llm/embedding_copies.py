@@ -1,7 +1,8 @@
 """Link embeddings of high cosine similarity by int8 tile products.
 
-Vectors are dealt into blocks, and each pair of blocks is one task: a tile. It
-multiplies 8-bit roundings of the vectors, whose error is bounded by each
+Vectors are dealt into blocks of near neighbours, and each pair of blocks is one
+task: a tile. A vector goes only to blocks that can hold a partner of it, by the
+triangle inequality over angles to a few pivot vectors. A tile multiplies 8-bit roundings of the vectors, whose error is bounded by each
 vector's own rounding error. Only pairs that the bound leaves open are computed
 again in double precision, so the result is exact. A tile returns a count and a
 root per linked vector, never its pairs.
@@ -9,6 +10,8 @@ root per linked vector, never its pairs.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +23,8 @@ from quarry.session import materialize
 BLOCK = 4096       # vectors in a block
 STRIPE = 512       # rows of a tile multiplied at a time
 OPEN_PAIRS = 1 << 16  # pairs computed again at a time
+PIVOTS = 1024      # vectors around which the others are gathered, at most
+SLACK = 1e-6       # radians, above the rounding error of an angle
 
 
 def quantise(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -58,6 +63,98 @@ def cosine_links(a: np.ndarray, b: np.ndarray, threshold: float) -> np.ndarray:
     return out
 
 
+def unit_vectors(column: pa.ListArray, width: int) -> np.ndarray:
+    """The vectors of ``column``, all ``width`` long, scaled to length 1."""
+    value = column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, width)
+    value /= np.abs(value).max(axis=1, keepdims=True)  # so that no square overflows
+    return value / np.linalg.norm(value, axis=1, keepdims=True)
+
+
+def by_width(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch, np.ndarray]]:
+    """Slices of ``batch`` whose vectors have one width, with that width and the unit vectors."""
+    widths = batch["width"].to_numpy()
+    for width in np.unique(widths):
+        at = np.flatnonzero(widths == width)
+        for i in range(0, len(at), STRIPE):
+            part = batch.take(pa.array(at[i:i + STRIPE]))
+            yield int(width), part, unit_vectors(part["vector"], width)
+
+
+def chain(pivots: np.ndarray) -> np.ndarray:
+    """``pivots`` in an order in which each follows one that is near."""
+    near, order = pivots @ pivots.T, [0]
+    left = np.ones(len(pivots), bool)
+    for _ in pivots[1:]:
+        left[order[-1]] = False
+        order.append(int(np.where(left, near[order[-1]], -np.inf).argmax()))
+    return pivots[order]
+
+
+def deal(rows: DataFrame, threshold: float) -> DataFrame:
+    """``rows`` (``row``, ``vector``) with the tiles (``width``, ``low``, ``high``) that each takes part in.
+
+    Every vector joins the cell of its nearest pivot, and the cells, in a chain
+    of near neighbours, are cut into blocks of about ``BLOCK`` vectors, so that
+    many equal vectors fill several blocks. If two vectors link, the angle of
+    one to the other's pivot is at most the link's angle plus the radius of that
+    cell; blocks without such a cell are left out. Vectors that share no
+    neighbourhood structure still meet in every pair of blocks.
+    """
+    rows = rows.select("row", F.size("vector").alias("width"), "vector")
+    wanted = min(PIVOTS, 1 + 4 * rows.count() // BLOCK)
+    pivots: dict[int, np.ndarray] = {}
+    for batch in rows.orderBy(F.xxhash64("row")).limit(wanted).toArrow().to_batches():
+        for width, _, unit in by_width(batch):
+            pivots[width] = np.unique(np.concatenate([pivots.get(width, unit), unit]), axis=0)
+    pivots = {width: chain(unit) for width, unit in pivots.items()}
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for width, part, unit in by_width(batch):
+                # Without a pivot of their width, vectors form one cell that is near everything.
+                near = unit @ pivots[width].T if width in pivots else np.full((len(unit), 1), -1.0)
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, pa.array(near.argmax(axis=1), pa.int32()),
+                     pa.array(np.arccos(np.clip(near.max(axis=1), -1, 1)))], names=[*part.schema.names, "cell", "angle"])
+
+    item = rows.schema["vector"].dataType.simpleString()
+    gathered = materialize(rows.mapInArrow(gather, f"row long, width int, vector {item}, cell int, angle double"), "cells")
+    # One row per cell: at most one for each pivot and for each width without any.
+    cells = gathered.groupBy("width", "cell").agg(F.count("*").alias("n"), F.max("angle").alias("radius")).toPandas()
+    link = np.arccos(np.clip(threshold, -1, 1)) + SLACK
+    plan = {}
+    for width, group in cells.sort_values("cell").groupby("width"):
+        end = group["n"].cumsum().to_numpy()
+        reach = group["radius"].to_numpy() + link
+        plan[int(width)] = (group["cell"].to_numpy(), end - group["n"].to_numpy(), end,
+                            np.where(reach < np.pi, np.cos(np.minimum(reach, np.pi)), -2.0))
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for width, part, unit in by_width(batch):
+                cell, start, end, least = plan[width]
+                own = np.searchsorted(cell, part["cell"].to_numpy())
+                block = (start[own] + part["hash"].to_numpy() % (end - start)[own]) // BLOCK
+                near = unit @ pivots[width][cell].T if width in pivots else np.ones((len(unit), 1))
+                # Blocks from the first to the last of every cell in reach, by steps up and down.
+                steps = np.zeros((len(unit), end[-1] // BLOCK + 2), np.int32)
+                for k in range(len(cell)):
+                    reached = near[:, k] >= least[k]
+                    steps[reached, start[k] // BLOCK] += 1
+                    steps[reached, (end[k] - 1) // BLOCK + 1] -= 1
+                r, other = np.nonzero(steps.cumsum(axis=1))
+                others = pa.ListArray.from_arrays(
+                    pa.array(np.searchsorted(r, np.arange(len(unit) + 1)), pa.int32()), pa.array(other, pa.int32()))
+                yield pa.RecordBatch.from_arrays([part["row"], part["width"], part["vector"], pa.array(block, pa.int32()), others],
+                                                 names=["row", "width", "vector", "block", "others"])
+
+    hashed = gathered.withColumn("hash", F.xxhash64("row"))
+    return (hashed.mapInArrow(assign, f"row long, width int, vector {item}, block int, others array<int>")
+            .select("width", "block", "row", "vector", F.explode("others").alias("other"))
+            .select("width", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                    "block", "row", "vector"))
+
+
 def link_embeddings(vectors: DataFrame, threshold: float = 0.9, id_col: str = "vec_id",
                     vector_col: str = "embedding") -> DataFrame:
     """One row per row of ``vectors``: its id, ``n_links``, ``component_id`` and ``kept``.
@@ -73,23 +170,15 @@ def link_embeddings(vectors: DataFrame, threshold: float = 0.9, id_col: str = "v
     rows = materialize(vectors.select(
         F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
         F.when(usable, F.col(vector_col)).alias("vector")), "vectors")
-    blocks = 1 + rows.where("vector is not null").count() // BLOCK
-    # Each vector goes to every tile of its block: the work of comparing all pairs is quadratic
-    # in any case, and blocks keep what is sent to one part in BLOCK of it.
-    block = F.pmod(F.xxhash64("row"), F.lit(blocks)).cast("int")
-    dealt = (rows.where("vector is not null")
-             .select("row", "vector", F.size("vector").alias("width"), block.alias("block"),
-                     F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other"))
-             .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
-             .select("width", "low", "high", "block", "row", "vector"))
+    dealt = deal(rows.where("vector is not null"), threshold)
 
     def compare(tile: pa.Table) -> pa.Table:
         width, low, high = (tile[c][0].as_py() for c in ("width", "low", "high"))
-        value = tile["vector"].combine_chunks().flatten().to_numpy().astype(float).reshape(-1, width)
-        value /= np.abs(value).max(axis=1, keepdims=True)  # so that no square overflows
-        value /= np.linalg.norm(value, axis=1, keepdims=True)
+        value = unit_vectors(tile["vector"].combine_chunks(), width)
         row, left = tile["row"].to_numpy(), tile["block"].to_numpy() == low
         right = left if low == high else ~left
+        if not (left.any() and right.any()):
+            return links.found_table([])
         linked = cosine_links(value[left], value[right], threshold)
         ones = [np.ones(side.sum(), np.int64) for side in (left, right)]
         return links.found_table([links.tile_links(linked, row[left], row[right], *ones, low == high)])
