@@ -43,6 +43,7 @@ from quarry.sources.tables import spread
 DEFAULT_DOC_SHARE = 0.1
 DEFAULT_BLOCK_SIZE = 512
 DEFAULT_K = 100
+DEFAULT_ERROR = 0.1
 
 
 def document_words(docs: DataFrame) -> DataFrame:
@@ -250,14 +251,24 @@ FROM dpc d JOIN wdc w ON w.word = d.word_a
 ORDER BY rel_freq DESC, d.word_a, d.word_b LIMIT 100"""
 
 
-def approx_document_pair_counts(docs: DataFrame, min_docs: int | None = None) -> DataFrame:
-    """word_a, word_b, est_docs for ordered pairs of frequent words.
+def approx_document_pair_counts(docs: DataFrame, min_docs: int | None = None,
+                                error: float = DEFAULT_ERROR) -> DataFrame:
+    """word_a, word_b, est_docs for ordered pairs of words estimated to share ``min_docs`` documents.
 
-    Counts all documents by the block products of ``document_pair_counts``,
-    which never list a document's pairs, so the estimate has no error.
+    Pairs are counted in a random share of the documents, drawn by a hash of
+    their ids. The share is so large that ``error``, relative to the true count,
+    is at least six standard deviations for every pair in 0.8 x ``min_docs``
+    documents or more. The pairs to count thus depend on ``error`` and on how
+    frequent a pair must be, not on the size of the corpus; a corpus too small
+    to draw from is counted whole. The default ``min_docs`` counts all documents.
     """
-    counts = document_pair_counts(docs, min_docs)
-    return counts.select("word_a", "word_b", F.col("pair_count").cast("double").alias("est_docs"))
+    if min_docs is None:
+        min_docs = default_min_docs(docs)
+    min_docs = max(int(min_docs), 1)
+    share = min(1.0, (6 / error) ** 2 / (0.8 * min_docs))
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < int(share * (1 << 40))
+    counts = document_pair_counts(docs.where(drawn), math.ceil(share * min_docs))
+    return counts.select("word_a", "word_b", (F.col("pair_count") / share).alias("est_docs"))
 
 
 def document_keywords(docs: DataFrame, min_docs: int = 5, k: int = 10) -> DataFrame:

@@ -6,6 +6,7 @@ import itertools
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators import cooccurrence as ops
@@ -75,6 +76,20 @@ def test_approx_document_pairs_bounds(spark, sf001):
             assert pair in got
 
 
+def test_sampled_document_pairs_keep_their_bounds(spark):
+    # Made-up documents: the k-th word is in k fifths of them, drawn apart from the other words.
+    names = ["ab", "cd", "ef", "gh", "ij"]
+    docs = spark.range(60000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", *(
+        F.when(F.xxhash64("id", F.lit(k)) % 10 < 2 * k, name) for k, name in enumerate(names, 1))).alias("text"))
+    exact = {(r["word_a"], r["word_b"]): r["pair_count"]
+             for r in ops.document_pair_counts(docs, min_docs=1).collect()}
+    got = {(r["word_a"], r["word_b"]): r["est_docs"]
+           for r in ops.approx_document_pair_counts(docs, min_docs=30000, error=0.1).collect()}
+    assert {p for p, n in exact.items() if n >= 36000} <= set(got) <= {p for p, n in exact.items() if n >= 24000}
+    assert got and all(abs(n - exact[p]) <= 0.1 * exact[p] and got[p[::-1]] == n for p, n in got.items())
+    assert any(n != exact[p] for p, n in got.items())
+
+
 def test_block_size_does_not_change_counts(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/corpus_docs.parquet")
     whole = ops.document_pair_counts(docs, min_docs=20)
