@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators import percentiles
 from quarry.session import scratch_path
 from quarry.sources import incremental as inc
 from quarry.sources.tables import read_ontime, read_ontime_lines
@@ -20,9 +21,15 @@ def append_flight_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def yearly_totals_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert every year once, newest first, then rerun the newest year."""
-    root = scratch_path(spark, "yearly-totals")
-    flights = read_ontime(spark, tables_dir)
+    """Upsert every year once, newest first, then rerun the newest year.
+
+    The table is first dealt into one folder a year, so that each run reads the
+    flights of its own year only.
+    """
+    root, deliveries = scratch_path(spark, "yearly-totals"), scratch_path(spark, "flights-by-year")
+    needed = read_ontime(spark, tables_dir).select("unique_carrier", "arr_delay", "cancelled", "year")
+    needed.write.partitionBy("year").parquet(deliveries)
+    flights = spark.read.schema(needed.schema).parquet(deliveries)
     years = [r["year"] for r in flights.select("year").distinct()
              .where(F.col("year").isNotNull()).orderBy(F.col("year").desc()).collect()]
     for year in years:
@@ -30,3 +37,17 @@ def yearly_totals_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     if years:
         inc.upsert_year_totals(spark, flights, years[0], root)
     return inc.read_year_totals(spark, root)
+
+
+def delay_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summarise all months but the newest, add the newest by itself, and answer from the summaries."""
+    root = scratch_path(spark, "delay-counts")
+    flights = read_ontime(spark, tables_dir)
+    month = F.struct("year", "month")
+    newest = flights.agg(F.max(month).alias("m")).first()["m"]
+    if newest is None:
+        return percentiles.delay_percentiles(percentiles.delay_counts(flights))
+    is_newest = (F.col("year") == newest["year"]) & (F.col("month") == newest["month"])
+    inc.add_delay_counts(spark, flights.where(~is_newest), root)
+    inc.add_delay_counts(spark, flights.where(is_newest), root)
+    return percentiles.delay_percentiles(inc.read_delay_counts(spark, root))

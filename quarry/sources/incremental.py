@@ -1,6 +1,6 @@
-"""Incremental tables: load each delivered file once; upsert yearly totals.
+"""Incremental tables: load each delivered file once; upsert yearly totals and monthly delay counts.
 
-Both tables are folders of immutable runs plus commit markers, written with
+All are folders of immutable runs plus commit markers, written with
 plain Spark writers:
 
 * ``append_new_files``: every run parses the files not yet loaded, writes
@@ -13,6 +13,8 @@ plain Spark writers:
   version of that year and commits it; readers take the newest committed
   version of each year, so rerunning a year replaces its rows and never
   adds any.
+* ``add_delay_counts``: every run writes the delay counts of the months it is
+  given; readers take each month from the newest committed run that holds it.
 
 Nothing is ever deleted or overwritten; retiring superseded versions is an
 operator's task.
@@ -27,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators import flights as fl
+from quarry.operators import percentiles
 from quarry.sources import raw_lines
 from quarry.sources.sinks import new_run_id, read_if_present
 from quarry.sources.tables import FLIGHT_FIELDS
@@ -138,6 +141,29 @@ def read_year_totals(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.parquet(*paths)
 
 
+# --------------------------------------------------------------------------
+# Delay counts, added month by month
+# --------------------------------------------------------------------------
+
+def add_delay_counts(spark: SparkSession, flights: DataFrame, root: str) -> str:
+    """Store the delay counts of the whole months in ``flights``, replacing earlier ones of these months."""
+    run_id = new_run_id()
+    percentiles.delay_counts(flights).write.mode("errorifexists").parquet(os.path.join(root, "counts", f"run={run_id}"))
+    _commit(spark, root, run_id, "delays")
+    return run_id
+
+
+def read_delay_counts(spark: SparkSession, root: str) -> DataFrame | None:
+    """The newest committed delay counts of every month."""
+    commits = _commits(spark, root)
+    if commits is None:
+        return None
+    counts = (spark.read.schema(f"{percentiles.DELAY_COUNTS}, run string").parquet(os.path.join(root, "counts"))
+              .join(commits.select(F.col("run_id").alias("run")), "run", "left_semi"))
+    newest = counts.groupBy("flight_month").agg(F.max("run").alias("run"))
+    return counts.join(newest, ["flight_month", "run"], "left_semi").drop("run")
+
+
 YEARLY_TOTALS_SQL = """
 SELECT year, unique_carrier AS carrier, CAST(count(*) AS BIGINT) AS n_rows,
        CAST(count(arr_delay) AS BIGINT) AS n_flights,

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from quarry.operators import percentiles
 from quarry.plans import incremental as plans
 from quarry.sources import incremental as inc
 from quarry.sources import raw_lines
@@ -56,3 +57,19 @@ def test_rerunning_a_year_replaces_it(spark, sf001, scratch):
     exp = inc.year_totals(flights.where(F.col("year").isin(2001, 2002)))
     assert out.count() == exp.count()
     assert out.exceptAll(exp.select(*out.columns)).count() == 0
+
+
+def test_delay_percentiles_match_sql(spark, sf001, odd):
+    for tables in (sf001, odd):
+        assert_matches_sql(plans.delay_percentiles(spark, tables), percentiles.DELAY_PERCENTILES_SQL, tables)
+
+
+def test_rerunning_a_month_replaces_its_delay_counts(spark, sf001, scratch):
+    root = os.path.join(scratch, "delays")
+    flights = read_ontime(spark, sf001)
+    inc.add_delay_counts(spark, flights, root)
+    inc.add_delay_counts(spark, flights.where("month = 3"), root)
+    # A run that stopped before its commit: invisible.
+    percentiles.delay_counts(flights).write.parquet(os.path.join(root, "counts", "run=stopped"))
+    out, expected = inc.read_delay_counts(spark, root), percentiles.delay_counts(flights)
+    assert out.count() == expected.count() and out.exceptAll(expected.select(*out.columns)).count() == 0
