@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.operators import delays, forecast, knock_on
+from quarry.operators import breaks, delays, forecast, knock_on
 from quarry.operators import flights as ops
 from quarry.sources.tables import FLIGHT_COLUMNS, read_ontime
 
@@ -123,3 +123,7 @@ def missed_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def runway_congestion(spark: SparkSession, tables_dir: str) -> DataFrame:
     return knock_on.runway_congestion(read_ontime(spark, tables_dir), FLIGHT_COLUMNS)
+
+
+def punctuality_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return breaks.punctuality_breaks(read_ontime(spark, tables_dir))
