@@ -10,6 +10,8 @@ it is built from Spark's own expressions.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,8 +43,9 @@ NOTICES = {
 
 
 def words(text: Column) -> Column:
-    """Lower-cased words: runs of letters, digits and non-ASCII characters; null has none."""
-    cut = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+    """Runs of letters, digits and non-ASCII characters, with A-Z lower-cased; null has none."""
+    lower = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    cut = F.split(lower, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     return F.array_remove(cut, "")
 
 

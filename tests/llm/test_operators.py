@@ -123,6 +123,11 @@ def test_licences(spark, empty):
     assert licences.scan_licences(empty).count() == 0
 
 
+def test_licence_words_lower_case_only_ascii(spark):
+    texts = spark.createDataFrame([("MIT \u212a \u00c4B",)], "text string")
+    assert texts.select(licences.words(texts["text"])).first()[0] == ["mit", "\u212a", "\u00c4b"]
+
+
 def test_repeated_words_of_a_notice_count_once(spark):
     texts = ["gnu general public " * 3, "licensed under the gnu general public gnu general public"]
     got = {r["doc_id"]: r["places"] for r in licences.scan_licences(
