@@ -42,8 +42,8 @@ def _norm(v):
         return v.to_pydatetime()
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    if v is pd.NaT:
-        return None
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime.combine(v, dt.time())
     return v
 
 
