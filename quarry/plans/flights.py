@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.operators import breaks, delays, forecast, knock_on
+from quarry.operators import breaks, delays, forecast, itineraries, knock_on
 from quarry.operators import flights as ops
 from quarry.sources.tables import FLIGHT_COLUMNS, read_ontime
 
@@ -127,3 +127,7 @@ def runway_congestion(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def punctuality_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return breaks.punctuality_breaks(read_ontime(spark, tables_dir))
+
+
+def fastest_itineraries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return itineraries.fastest_itineraries(read_ontime(spark, tables_dir))
