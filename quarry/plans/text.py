@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import cooccurrence as cooc
 from quarry.operators import heavy_hitters as heavy
+from quarry.operators import related_words as related
 from quarry.operators import word_pairs as ops
 from quarry.sources.tables import read_corpus
 
@@ -88,3 +89,7 @@ def approx_document_pair_counts(spark: SparkSession, tables_dir: str) -> DataFra
 
 def document_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cooc.document_keywords(read_corpus(spark, tables_dir))
+
+
+def related_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return related.related_words(read_corpus(spark, tables_dir))
