@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.text import adjacent_pair_structs, if_pairable
 from quarry.operators import word_pairs as wp
 from quarry.session import materialize
 
@@ -31,11 +32,10 @@ def neighbour_counts(docs: DataFrame) -> DataFrame:
 
     A word next to itself counts twice, once from either side.
     """
-    def side(word: str, context: str):
-        return F.struct(F.col(word).alias("word"), F.col(context).alias("context"), F.col("pair_count").alias("n"))
-
-    both = F.array(side("word_a", "word_b"), side("word_b", "word_a"))
-    return wp.pair_counts(docs).select(F.inline(both)).groupBy("word", "context").agg(F.sum("n").alias("n"))
+    pairs = adjacent_pair_structs(if_pairable(F.col("tokens")))
+    turned = F.transform(pairs, lambda p: F.struct(p["word_b"].alias("word_a"), p["word_a"].alias("word_b")))
+    return (wp.line_tokens(docs).select(F.inline(F.concat(pairs, turned)).alias("word", "context"))
+            .groupBy("word", "context").agg(F.count("*").alias("n")))
 
 
 def context_weights(docs: DataFrame, min_neighbours: int = MIN_NEIGHBOURS) -> DataFrame:
