@@ -3,8 +3,10 @@
 A word is described by its neighbours, each weighted by how much more often it
 stands there than chance would have it. Two words are compared by the cosine of
 these weights. Common words are dealt into blocks of bounded size, and two
-blocks meet in one matrix that adds up neighbour by neighbour, so that neither
-pairs of words nor a frequent neighbour's words are ever listed as rows.
+blocks meet in one task, so that neither pairs of words nor a frequent
+neighbour's words are ever listed as rows. Neighbours of many words are
+multiplied as matrices; for the others, which are nearly all, only the words
+that have them are visited.
 """
 
 from __future__ import annotations
@@ -23,8 +25,13 @@ from quarry.session import materialize
 
 MIN_NEIGHBOURS = 200
 DEFAULT_K = 10
-BLOCK_WORDS = 1024      # common words in a block, about
+BLOCK_WORDS = 8192      # common words in a block, at most about
+SMALL_BLOCK = 1024      # fewer words are not split, unless for BLOCK_WORDS
+LEAST_BLOCKS = 8        # for enough tasks, if blocks stay above SMALL_BLOCK
+STRIP = 512             # words of a block compared with another block at a time
 CONTEXTS_AT_ONCE = 512  # neighbours turned into matrix rows together
+CROWDED = 0.01          # share of two blocks' pairs from which a neighbour is worth a matrix row
+DIGITS = 10 ** 6        # similarities are rounded to 1 / DIGITS
 
 
 def neighbour_counts(docs: DataFrame) -> DataFrame:
@@ -50,13 +57,52 @@ def context_weights(docs: DataFrame, min_neighbours: int = MIN_NEIGHBOURS) -> Da
             .where("weight > 0"))
 
 
-def as_matrix(items: pa.Array, width: int) -> np.ndarray:
-    """One row per list of (at, weight)."""
-    row = np.repeat(np.arange(len(items)), items.value_lengths().to_numpy())
-    at, weight = (part.to_numpy() for part in items.flatten().flatten())
-    out = np.zeros((len(items), width))
-    out[row, at] = weight
-    return out
+class Side:
+    """A block's words by neighbour: ``at`` and ``weight`` of neighbour i lie from ``first[i]`` on."""
+
+    def __init__(self, at: pa.ChunkedArray, weight: pa.ChunkedArray):
+        at, weight = at.combine_chunks(), weight.combine_chunks()
+        self.n = at.value_lengths().to_numpy().astype(np.int64)
+        self.first = np.cumsum(self.n) - self.n
+        self.at, self.weight = at.flatten().to_numpy().astype(np.int64), weight.flatten().to_numpy()
+
+    def places(self, contexts: np.ndarray) -> np.ndarray:
+        """Where the words of these neighbours lie, one neighbour after the other."""
+        n = self.n[contexts]
+        return np.repeat(self.first[contexts] - np.cumsum(n) + n, n) + np.arange(n.sum())
+
+    def as_matrix(self, contexts: np.ndarray, width: int) -> np.ndarray:
+        """One row per neighbour."""
+        out, places = np.zeros((len(contexts), width)), self.places(contexts)
+        out[np.repeat(np.arange(len(contexts)), self.n[contexts]), self.at[places]] = self.weight[places]
+        return out
+
+
+def similarities(one: Side, other: Side, width: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The similarity of each word of one block to each of another: first word and matrix, strip by strip."""
+    crowded = one.n * other.n > CROWDED * width * width
+    many = np.flatnonzero(crowded)
+    context = np.repeat(np.arange(len(one.n)), one.n)
+    rare = np.flatnonzero(~crowded[context])
+    rare = rare[np.argsort(one.at[rare], kind="stable")]
+    context, weight = context[rare], one.weight[rare]
+    ends = np.searchsorted(one.at[rare], np.arange(width + 1))
+    for start in range(0, width, STRIP):
+        alike = np.zeros((min(STRIP, width - start), width))
+        for k in range(0, len(many), CONTEXTS_AT_ONCE):
+            some = many[k:k + CONTEXTS_AT_ONCE]
+            alike += one.as_matrix(some, width)[:, start:start + STRIP].T @ other.as_matrix(some, width)
+        for i, row in enumerate(alike, start):
+            own = slice(ends[i], ends[i + 1])
+            places = other.places(context[own])
+            row += np.bincount(other.at[places], other.weight[places] * np.repeat(weight[own], other.n[context[own]]),
+                               minlength=width)
+        yield start, alike
+
+
+def largest(keys: np.ndarray, k: int) -> np.ndarray:
+    """The ``k`` largest numbers of each row, in no order."""
+    return np.partition(keys, -k, axis=1)[:, -k:] if keys.shape[1] > k else keys
 
 
 def related_words(docs: DataFrame, min_neighbours: int = MIN_NEIGHBOURS, k: int = DEFAULT_K,
@@ -68,40 +114,45 @@ def related_words(docs: DataFrame, min_neighbours: int = MIN_NEIGHBOURS, k: int
     """
     weights = materialize(context_weights(docs, min_neighbours), "context-weights")
     words = materialize(weights.groupBy("word").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm")), "common-words")
-    blocks = max(1, math.ceil(words.count() / block_words))
+    n_words = words.count()
+    blocks = max(1, math.ceil(n_words / block_words), min(LEAST_BLOCKS, n_words // SMALL_BLOCK))
     words = materialize(
         words.withColumn("block", F.pmod(F.xxhash64("word"), F.lit(blocks)).cast("int"))
         .withColumn("at", F.row_number().over(Window.partitionBy("block").orderBy("word")) - 1), "word-blocks")
     width = (words.agg(F.max("at")).first()[0] or 0) + 1
 
-    def closest(likeness: np.ndarray, block: int, other: int) -> pa.RecordBatch:
-        best = np.argsort(-likeness, axis=1, kind="stable")[:, :k]
-        found = np.take_along_axis(likeness, best, axis=1)
-        at, place = np.nonzero(found > 0)
+    def ranked(alike: np.ndarray, first: int) -> np.ndarray:
+        """Numbers that order each row by similarity and then by word, the closest word having the largest."""
+        return (np.rint(alike * DIGITS).astype(np.int64) * width
+                + (width - 1 - first - np.arange(alike.shape[1])))
+
+    def listed(keys: np.ndarray, first: int, block: int, other: int) -> pa.RecordBatch:
+        at, place = np.nonzero(keys >= width)
+        found = keys[at, place]
         return pa.RecordBatch.from_pydict({
-            "block": pa.array(np.full(len(at), block), pa.int32()), "at": pa.array(at, pa.int32()),
+            "block": pa.array(np.full(len(at), block), pa.int32()), "at": pa.array(at + first, pa.int32()),
             "other": pa.array(np.full(len(at), other), pa.int32()),
-            "other_at": pa.array(best[at, place], pa.int32()), "similarity": found[at, place]})
+            "other_at": pa.array(width - 1 - found % width, pa.int32()), "similarity": found // width / DIGITS})
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        likeness = np.zeros((width, width))
-        for batch in batches:
-            block, other = batch["block"][0].as_py(), batch["other"][0].as_py()
-            for start in range(0, len(batch), CONTEXTS_AT_ONCE):
-                part = batch.slice(start, CONTEXTS_AT_ONCE)
-                likeness += as_matrix(part["items"], width).T @ as_matrix(part["other_items"], width)
-        likeness = likeness.round(6)
-        if block == other:
-            np.fill_diagonal(likeness, 0)
-        else:
-            yield closest(likeness.T, other, block)
-        yield closest(likeness, block, other)
+        met = pa.Table.from_batches(batches)
+        block, other = met["block"][0].as_py(), met["other"][0].as_py()
+        sides = Side(met["at"], met["weight"]), Side(met["other_at"], met["other_weight"])
+        turned = np.zeros((width, 0), np.int64)
+        for start, alike in similarities(*sides, width):
+            if block == other:
+                np.fill_diagonal(alike[:, start:], 0)
+            else:
+                turned = largest(np.hstack([turned, ranked(alike.T, start)]), k)
+            yield listed(largest(ranked(alike, 0), k), start, block, other)
+        yield listed(turned, 0, other, block)
 
     item = F.struct("at", (F.col("weight") / F.col("norm")).alias("weight"))
     # One row per neighbour and block: at most a block's words in a list.
     sides = materialize(weights.join(words, "word").groupBy("context", "block")
-                        .agg(F.collect_list(item).alias("items")), "block-contexts")
-    others = sides.select("context", F.col("block").alias("other"), F.col("items").alias("other_items"))
+                        .agg(F.collect_list(item).alias("items"))
+                        .select("context", "block", "items.at", "items.weight"), "block-contexts")
+    others = sides.toDF("context", "other", "other_at", "other_weight")
     near = (sides.join(others, "context").where("block <= other").drop("context").groupBy("block", "other")
             .applyInArrow(compare, "block int, at int, other int, other_at int, similarity double"))
     names = words.select("block", "at", "word")

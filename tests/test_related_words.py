@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from quarry.operators import related_words as ops
@@ -29,3 +31,17 @@ def test_words_with_the_same_neighbours(spark):
     assert got["tea", "coffee"]["similarity"] == 1.0 and got["tea", "coffee"]["position"] == 1
     assert ("tea", "wall") not in got and ("tea", "tea") not in got
     assert ops.related_words(docs).count() == ops.related_words(docs.limit(0)).count() == 0
+
+
+def test_rare_neighbours_take_no_matrix_rows(monkeypatch):
+    # Made-up weights: two neighbours of every word, and 3000 neighbours of two words each.
+    rng, width = np.random.default_rng(1), 600
+    lists = [np.arange(width)] * 2 + [rng.choice(width, 2, replace=False) for _ in range(3000)]
+    weights = [rng.random(len(at)) for at in lists]
+    side = ops.Side(pa.chunked_array([pa.array(lists)]), pa.chunked_array([pa.array(weights)]))
+    plain, rows = side.as_matrix(np.arange(len(lists)), width), []
+    as_matrix = ops.Side.as_matrix
+    monkeypatch.setattr(ops.Side, "as_matrix", lambda self, some, width: rows.extend(some) or as_matrix(self, some, width))
+    found = np.vstack([alike for _, alike in ops.similarities(side, side, width)])
+    assert np.allclose(found, plain.T @ plain, atol=1e-12)
+    assert set(rows) == {0, 1}
